@@ -26,17 +26,18 @@ def job_rows(lines: DataFrame) -> DataFrame:
     Carries ``n_fields`` and ``n_header`` so callers can tell short and over-long lines.
     """
     rows = data_lines(lines)
-    keep = ["file_name", "line_no", "n_fields", "n_header"]
-    # Staged projections: each step references the previous one's columns, which keeps
-    # the generated code small and evaluates every regular expression once per field.
-    raw = rows.select("file_name", "line_no", "n_fields", F.size("header_names").alias("n_header"),
-                      *[field_by_name(c).alias(f"__r_{c}") for c in JOB_COLUMNS])
-    trimmed = raw.select(*keep, *[jvm_trim(f"__r_{c}").alias(f"__t_{c}") for c in JOB_COLUMNS])
-    text = trimmed.select(*keep, *[F.nullif(jvm_trim(unquote(F.col(f"__t_{c}"))), F.lit("")).alias(c)
-                                   for c in JOB_COLUMNS])
-    return text.select("file_name", "line_no",
-                       *[(parse_decimal(c) if c in JOB_NUMERIC_COLUMNS else F.col(c)).alias(c) for c in JOB_COLUMNS],
-                       "n_fields", "n_header")
+    # Clean every field once, element by element (trim, unquote, trim, empty -> NULL),
+    # then bind by header position; each column is a cheap array lookup.
+    trimmed = F.transform("fields", lambda x: jvm_trim(x))
+    unquoted = F.transform(trimmed, lambda x: unquote(x))
+    values = F.transform(unquoted, lambda x: F.nullif(jvm_trim(x), F.lit("")))
+    cleaned = rows.select("file_name", "line_no", "n_fields", F.size("header_names").alias("n_header"),
+                          "header_names", values.alias("__values"))
+    cols = []
+    for c in JOB_COLUMNS:
+        text = field_by_name(c, "__values")
+        cols.append((parse_decimal(text) if c in JOB_NUMERIC_COLUMNS else text).alias(c))
+    return cleaned.select("file_name", "line_no", *cols, "n_fields", "n_header")
 
 
 def parse_job_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
