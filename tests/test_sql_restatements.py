@@ -4,7 +4,7 @@ import pytest
 
 from tests.conftest import data_dir, duck_for
 from tests.support import assert_same_rows
-from wagegrid.plans import cleaning, postings_reports as pr, profile_reports as pp
+from wagegrid.plans import cleaning, postings_reports as pr, profile_reports as pp, streaming_jobs as sj
 
 CASES = {
     "fill_defaults": (cleaning.fill_defaults, cleaning.FILL_DEFAULTS_SQL),
@@ -49,6 +49,10 @@ CASES = {
     "top_skill_tokens": (pp.top_skill_tokens, pp.TOP_SKILL_TOKENS_SQL),
     "check_work_type_twin": (pp.check_work_type_twin, pp.CHECK_WORK_TYPE_TWIN_SQL),
     "check_normalized_salary": (pp.check_normalized_salary, pp.CHECK_NORMALIZED_SALARY_SQL),
+    "stream_ingest_postings": (sj.stream_ingest_postings, sj.STREAM_INGEST_POSTINGS_SQL),
+    "stream_salary_by_experience": (sj.stream_salary_by_experience, sj.STREAM_SALARY_BY_EXPERIENCE_SQL),
+    "stream_daily_listings": (sj.stream_daily_listings, sj.STREAM_DAILY_LISTINGS_SQL),
+    "upsert_posting_counters": (sj.upsert_posting_counters, sj.UPSERT_POSTING_COUNTERS_SQL),
 }
 
 # Reports whose row order is part of the result.
