@@ -5,8 +5,9 @@ Design notes for large inputs:
 * Exact quantiles never gather a group's rows. Rows are first reduced to
   (group, value, count) with a map-side combine; only the distinct values of a group are
   then sorted, in a spillable window, to find the nearest-rank value.
-* Top-k uses ``row_number() <= k`` so Spark plans a ``WindowGroupLimit`` that keeps k rows
-  per partition before the single-partition step.
+* Top-k uses ``row_number() <= k``: Spark turns it into a limit (``TakeOrderedAndProject``,
+  k rows per partition, then k overall) and a per-group ``WindowGroupLimit`` for top-k per
+  group, so no full sort happens before the single-partition step.
 * Ranking a table that may be large uses a range-partitioned sort and per-partition offsets
   instead of a single-partition window.
 """
@@ -70,9 +71,8 @@ def nearest_rank_quantiles(
     values <= v (p = 0.5 is the lower median). Repeated rows count. Groups without a
     non-NULL value do not appear.
 
-    With ``extra_stats`` the result also carries rows, avg_salary-style ``__sum`` based mean
-    (``mean``), ``min`` and ``max`` computed from the same (value, count) table, so a caller
-    that needs both needs no second pass over the rows.
+    With ``extra_stats`` the result also carries ``rows``, ``mean``, ``min`` and ``max``,
+    computed from the same (value, count) table, so no second pass over the rows is needed.
     """
     names = list(names) if names is not None else [f"q{i}" for i in range(len(probs))]
     counts = value_counts(df, keys, value)
@@ -141,8 +141,8 @@ def salaried_stats(df: DataFrame, keys: Sequence[str], value: str = "normalized_
 def top_k(df: DataFrame, order: Sequence[ColumnOrName], k: int, rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows by ``order``, numbered 1..k in ``rank_col``.
 
-    ``order`` must be a total order for a deterministic answer. Planned as a
-    ``WindowGroupLimit``: each partition keeps k rows before the final ranking.
+    ``order`` must be a total order for a deterministic answer. Spark plans it as a
+    ``TakeOrderedAndProject``: each partition keeps k rows before the final ranking.
     """
     w = Window.orderBy(*_cols(order))
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
