@@ -133,17 +133,33 @@ def listing_timestamps(df: DataFrame) -> DataFrame:
     )
 
 
-def clean_rows(postings: DataFrame, lo: float = SALARY_BOUNDS[0], hi: float = SALARY_BOUNDS[1]) -> DataFrame:
+def current_rows(postings: DataFrame) -> DataFrame:
+    """The latest row per job_id, only the columns the cleaned table needs."""
+    return dedupe_latest(postings.select("job_id", "title", "formatted_work_type", "remote_allowed", LEVEL,
+                                         SALARY, "location", *CURRENCY_ORDER))
+
+
+def clean_rows(postings: DataFrame, lo: float = SALARY_BOUNDS[0], hi: float = SALARY_BOUNDS[1],
+               current: DataFrame | None = None, median: float | None = None) -> DataFrame:
     """Latest row per job_id, outliers dropped, salaries imputed, defaults filled, state
-    derived; codes not yet assigned."""
-    current = dedupe_latest(postings.select("job_id", "title", "formatted_work_type", "remote_allowed", LEVEL,
-                                            SALARY, "location", *CURRENCY_ORDER))
+    derived; codes not yet assigned.
+
+    ``current`` (deduplicated rows) and ``median`` (of the kept salaries) may be passed in
+    when already computed; the median then enters the plan as a literal.
+    """
+    current = current if current is not None else current_rows(postings)
     kept = drop_salary_outliers(current, lo, hi)
-    return (kept.transform(impute_salary)
-                .transform(fill_defaults)
-                .transform(add_state)
-                .select("job_id", "title", "formatted_work_type", "remote_allowed", LEVEL, SALARY,
-                        "salary_source", "state"))
+    if median is None:
+        imputed = kept.transform(impute_salary)
+    else:
+        imputed = kept.withColumns({
+            "salary_source": F.when(F.col(SALARY).isNull(), F.lit("Imputed")).otherwise(F.lit("Original")),
+            SALARY: F.coalesce(F.col(SALARY), F.lit(median).cast("double")),
+        })
+    return (imputed.transform(fill_defaults)
+                   .transform(add_state)
+                   .select("job_id", "title", "formatted_work_type", "remote_allowed", LEVEL, SALARY,
+                           "salary_source", "state"))
 
 
 def assign_codes(clean: DataFrame, top_n: int = TOP_TITLES) -> DataFrame:

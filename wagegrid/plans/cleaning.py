@@ -138,17 +138,32 @@ def listing_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare.listing_timestamps(read_postings(spark, data_dir))
 
 
-def cleaned_rows(spark: SparkSession, data_dir: str, lo: float = 10000.0, hi: float = 160000.0) -> DataFrame:
-    """Deduplicated, outlier-free, imputed and defaulted rows, checkpointed to the shared
-    folder so the code tables and the final join read them without recomputing."""
+def cleaned_rows(spark: SparkSession, data_dir: str, lo: float = 10000.0, hi: float = 160000.0,
+                 report: bool = False) -> DataFrame:
+    """Deduplicated, outlier-free, imputed and defaulted rows.
+
+    The deduplicated rows are checkpointed to the shared folder, so the median, the row
+    counts, the code tables and the final join all start from them without repeating the
+    deduplication. The median is one number and enters the plan as a literal. With
+    ``report`` the kept, dropped and imputed counts are logged (one pass).
+    """
     shared_dir(spark)
-    return prepare.clean_rows(read_postings(spark, data_dir), lo, hi).checkpoint(eager=True)
+    current = prepare.current_rows(read_postings(spark, data_dir)).checkpoint(eager=True)
+    kept = prepare.drop_salary_outliers(current, lo, hi)
+    median = prepare.salary_median(kept).first()["median"]
+    if report:
+        keep = prepare.salary_outlier_condition(lo, hi)
+        counts = current.agg(F.count_if(keep).alias("kept"), F.count_if(~keep).alias("dropped"),
+                             F.count_if(keep & F.col(SALARY).isNull()).alias("imputed")).first()
+        log.info("prepare_jobs: kept %d, dropped %d as salary outliers, imputed %d (median %s)",
+                 counts["kept"], counts["dropped"], counts["imputed"], median)
+    return prepare.clean_rows(None, lo, hi, current=current, median=median)
 
 
 def build_jobs(spark: SparkSession, data_dir: str, lo: float = 10000.0, hi: float = 160000.0,
-               top_n: int = 50) -> DataFrame:
+               top_n: int = 50, report: bool = False) -> DataFrame:
     """The cleaned jobs table (job_id plus the 12 cleaned columns), not yet written."""
-    return prepare.assign_codes(cleaned_rows(spark, data_dir, lo, hi), top_n)
+    return prepare.assign_codes(cleaned_rows(spark, data_dir, lo, hi, report), top_n)
 
 
 def prepare_jobs(spark: SparkSession, data_dir: str, lo: float = 10000.0, hi: float = 160000.0,
@@ -158,15 +173,8 @@ def prepare_jobs(spark: SparkSession, data_dir: str, lo: float = 10000.0, hi: fl
     Logs the kept, dropped and imputed row counts. Returns the table read back from the
     written CSV with its typed schema.
     """
-    postings = read_postings(spark, data_dir)
-    clean = cleaned_rows(spark, data_dir, lo, hi)
-    jobs = prepare.assign_codes(clean, top_n)
+    jobs = build_jobs(spark, data_dir, lo, hi, top_n, report=True)
     path = write_csv(jobs, output_path(spark, "prepare_jobs", "jobs_csv"), header=True)
-    stats = clean.agg(F.count(F.lit(1)).alias("kept"),
-                      F.count_if(F.col("salary_source") == "Imputed").alias("imputed")).first()
-    distinct_ids = postings.select("job_id").distinct().count()
-    log.info("prepare_jobs: kept %d, dropped %d as salary outliers, imputed %d",
-             stats["kept"], distinct_ids - stats["kept"], stats["imputed"])
     return (spark.read.options(quote='"', escape='"').option("header", "true").option("multiLine", "true")
                  .schema(CLEAN_JOBS_DDL).csv(path))
 
