@@ -34,6 +34,8 @@ CASES = {
     "title_summary": (pr.title_summary, pr.TITLE_SUMMARY_SQL),
     "max_salary_record": (pr.max_salary_record, pr.MAX_SALARY_RECORD_SQL),
     "remote_share": (pr.remote_share, pr.REMOTE_SHARE_SQL),
+    "outliers_by_pay_period": (pr.outliers_by_pay_period, pr.OUTLIERS_BY_PAY_PERIOD_SQL),
+    "remote_share_by_state": (pr.remote_share_by_state, pr.REMOTE_SHARE_BY_STATE_SQL),
     "table_overview": (pp.table_overview, pp.TABLE_OVERVIEW_SQL),
     "missing_values": (pp.missing_values, pp.MISSING_VALUES_SQL),
     "duplicate_job_ids": (pp.duplicate_job_ids, pp.DUPLICATE_JOB_IDS_SQL),

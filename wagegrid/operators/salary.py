@@ -235,3 +235,23 @@ def first_remote_job(postings: DataFrame) -> DataFrame:
     as_text = first.select(*[F.col(c).cast("string").alias(c) for c in FIRST_REMOTE_COLUMNS])
     return as_text.unpivot([], FIRST_REMOTE_COLUMNS, "column", "value")
 
+
+
+def outliers_by_pay_period(postings: DataFrame, lo: float = 10000.0, hi: float = 160000.0) -> DataFrame:
+    """Per pay period (NULL a group) over salaried rows: salaried, below ``lo``, above
+    ``hi`` (NaN counts as above). Salaries given in the wrong unit show up here."""
+    s = F.col(SALARY)
+    return (postings.where(s.isNotNull())
+                    .groupBy("pay_period")
+                    .agg(F.count(F.lit(1)).alias("salaried"),
+                         F.count_if(s < F.lit(lo)).alias("below"),
+                         F.count_if((s > F.lit(hi)) | F.isnan(s)).alias("above")))
+
+
+def remote_share_by_state(postings: DataFrame) -> DataFrame:
+    """Per state: postings, remote postings (flag equal to 1.0) and remote percentage."""
+    counts = (with_state(postings)
+              .groupBy("state")
+              .agg(F.count(F.lit(1)).alias("postings"),
+                   F.count_if(F.col("remote_allowed") == F.lit(1.0)).alias("remote")))
+    return counts.withColumn("pct", percent_of("remote", "postings"))

@@ -271,3 +271,28 @@ FROM postings
 def first_remote_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first remote posting as (column, value) pairs, to check the remote filter."""
     return salary.first_remote_job(read_postings(spark, data_dir))
+
+
+def outliers_by_pay_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Salaried postings per pay period with how many fall below 10,000 or above 160,000."""
+    return salary.outliers_by_pay_period(read_postings(spark, data_dir), 10000.0, 160000.0)
+
+
+OUTLIERS_BY_PAY_PERIOD_SQL = """
+SELECT pay_period, count(*) AS salaried,
+       count(*) FILTER (WHERE normalized_salary < 10000) AS below,
+       count(*) FILTER (WHERE normalized_salary > 160000 OR isnan(normalized_salary)) AS above
+FROM postings WHERE normalized_salary IS NOT NULL GROUP BY 1
+"""
+
+
+def remote_share_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Postings, remote postings and remote percentage per state."""
+    return salary.remote_share_by_state(read_postings(spark, data_dir))
+
+
+REMOTE_SHARE_BY_STATE_SQL = f"""
+SELECT {_STATE_EXPR} AS state, count(*) AS postings, count(*) FILTER (WHERE remote_allowed = 1.0) AS remote,
+       count(*) FILTER (WHERE remote_allowed = 1.0) * 100.0 / count(*) AS pct
+FROM postings GROUP BY 1
+"""
