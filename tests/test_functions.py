@@ -180,3 +180,23 @@ def test_results_survive_repartitioning(spark, partitions):
     got = sorted(map(tuple, salary.rank_states(df).collect()))
     ref = sorted(map(tuple, salary.rank_states(df.coalesce(1)).collect()))
     assert got == ref
+
+
+def test_quantiles_of_a_hot_group_spread_over_partitions(spark):
+    # One key holds most rows with many distinct values, so its range spans partitions.
+    rows = [("hot", float(i % 997)) for i in range(6000)] + [("cold", float(i)) for i in range(7)] + [(None, 3.0)]
+    df = spark.createDataFrame(rows, "k string, v double")
+    got = {r["k"]: (r["p50"], r["p90"], r["rows"]) for r in
+           nearest_rank_quantiles(df, ["k"], "v", [0.5, 0.9], ["p50", "p90"], extra_stats=True).collect()}
+
+    def nearest(values, p):
+        values = sorted(values)
+        return values[math.ceil(p * len(values)) - 1]
+
+    for key in ["hot", "cold", None]:
+        vals = [v for k, v in rows if k == key]
+        assert got[key] == (nearest(vals, 0.5), nearest(vals, 0.9), len(vals))
+    counts = df.groupBy("k", "v").count()
+    pids = counts.repartitionByRange(8, "k", "v").where(F.col("k") == "hot") \
+        .select(F.spark_partition_id().alias("p")).distinct().count()
+    assert pids > 1

@@ -3,8 +3,8 @@
 Design notes for large inputs:
 
 * Exact quantiles never gather a group's rows. Rows are first reduced to
-  (group, value, count) with a map-side combine; only the distinct values of a group are
-  then sorted, in a spillable window, to find the nearest-rank value.
+  (group, value, count) with a map-side combine; the distinct values are then sorted by
+  range across partitions, with per-partition offsets, so even a hot group is spread.
 * Top-k uses ``row_number() <= k``: Spark turns it into a limit (``TakeOrderedAndProject``,
   k rows per partition, then k overall) and a per-group ``WindowGroupLimit`` for top-k per
   group, so no full sort happens before the single-partition step.
@@ -65,27 +65,43 @@ def nearest_rank_quantiles(
     names: Sequence[str] | None = None,
     extra_stats: bool = False,
 ) -> DataFrame:
-    """Exact nearest-rank quantiles of ``value`` per group of ``keys``.
+    """Exact nearest-rank quantiles of ``value`` per group of ``keys`` (none: whole table).
 
     For each p the result is the smallest v with at least p of the group's non-NULL
     values <= v (p = 0.5 is the lower median). Repeated rows count. Groups without a
-    non-NULL value do not appear.
+    non-NULL value do not appear (with no keys: one row of NULLs).
+
+    Rows are reduced to (keys, value, count) with a map-side combine. The distinct values
+    are then range-partitioned on (keys, value), so one group may span several partitions:
+    each partition keeps running counts of its own slice, and a small table of per-
+    partition group sizes supplies the offset of every slice. A group holding a third of
+    the rows is spread over many tasks like any other range of values.
 
     With ``extra_stats`` the result also carries ``rows``, ``mean``, ``min`` and ``max``,
     computed from the same (value, count) table, so no second pass over the rows is needed.
     """
+    keys = list(keys)
     names = list(names) if names is not None else [f"q{i}" for i in range(len(probs))]
     counts = value_counts(df, keys, value)
-    running = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*keys)
-    ranked = (counts
-              .withColumn("__cum", F.sum("__n").over(running))
-              .withColumn("__total", F.sum("__n").over(whole)))
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (counts.repartitionByRange(n, *[F.col(k) for k in keys], F.col(value))
+                    .withColumn("__pid", F.spark_partition_id()))
+    slice_running = (Window.partitionBy("__pid", *keys).orderBy(value)
+                     .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    local = ranged.withColumn("__local", F.sum("__n").over(slice_running))
+    sizes = local.groupBy("__pid", *keys).agg(F.sum("__n").alias("__size"))
+    earlier = Window.partitionBy(*keys).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (sizes
+               .withColumn("__offset", F.coalesce(F.sum("__size").over(earlier), F.lit(0)))
+               .withColumn("__total", F.sum("__size").over(Window.partitionBy(*keys)))
+               .drop("__size"))
+    ranked = null_safe_join(local, offsets, ["__pid", *keys])
+    cum = F.col("__offset") + F.col("__local")
     aggs = []
     for p, name in zip(probs, names):
         # cum >= p * total, in exact decimal arithmetic.
         threshold = F.lit(Decimal(str(p))) * F.col("__total")
-        aggs.append(F.min(F.when(F.col("__cum") >= threshold, F.col(value))).alias(name))
+        aggs.append(F.min(F.when(cum >= threshold, F.col(value))).alias(name))
     if extra_stats:
         aggs += [
             F.sum("__n").alias("rows"),
@@ -98,31 +114,9 @@ def nearest_rank_quantiles(
 
 def global_nearest_rank(df: DataFrame, value: str, probs: Sequence[float],
                         names: Sequence[str] | None = None) -> DataFrame:
-    """Exact nearest-rank quantiles of ``value`` over the whole table, as one row.
-
-    The distinct values are range-partitioned and summed per partition; each partition's
-    running count is shifted by the counts of all earlier partitions. No task ever holds
-    more than one range of distinct values. NULL results when there are no values.
-    """
-    names = list(names) if names is not None else [f"q{i}" for i in range(len(probs))]
-    counts = value_counts(df, [], value)
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = counts.repartitionByRange(n, F.col(value)).withColumn("__pid", F.spark_partition_id())
-    local = ranged.withColumn(
-        "__local",
-        F.sum("__n").over(Window.partitionBy("__pid").orderBy(value)
-                          .rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    sizes = local.groupBy("__pid").agg(F.sum("__n").alias("__size"))
-    offsets = (sizes
-               .withColumn("__offset", F.coalesce(
-                   F.sum("__size").over(Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)))
-               .withColumn("__total", F.sum("__size").over(Window.partitionBy())))
-    cum = local.join(F.broadcast(offsets.select("__pid", "__offset", "__total")), "__pid")
-    aggs = [F.min(F.when(F.col("__offset") + F.col("__local") >= F.lit(Decimal(str(p))) * F.col("__total"),
-                         F.col(value))).alias(name)
-            for p, name in zip(probs, names)]
-    return cum.agg(*aggs)
+    """Exact nearest-rank quantiles of ``value`` over the whole table, as one row (NULLs
+    when there are no values)."""
+    return nearest_rank_quantiles(df, [], value, probs, names)
 
 
 def lower_median(df: DataFrame, keys: Sequence[str], value: str, name: str = "median") -> DataFrame:
