@@ -89,7 +89,8 @@ def nearest_rank_quantiles(
     slice_running = (Window.partitionBy("__pid", *keys).orderBy(value)
                      .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = ranged.withColumn("__local", F.sum("__n").over(slice_running))
-    sizes = local.groupBy("__pid", *keys).agg(F.sum("__n").alias("__size"))
+    # Slice sizes come from the same windowed table, so Spark reuses its exchanges.
+    sizes = local.groupBy("__pid", *keys).agg(F.max("__local").alias("__size"))
     earlier = Window.partitionBy(*keys).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (sizes
                .withColumn("__offset", F.coalesce(F.sum("__size").over(earlier), F.lit(0)))

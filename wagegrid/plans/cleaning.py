@@ -192,14 +192,14 @@ def jobs_snapshot_csv(spark: SparkSession, data_dir: str, n: int = 20) -> DataFr
 def prepared_experience_salary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagship report: clean and impute, then average salary per experience level for
     levels with more than 100 jobs, highest average first."""
-    clean = prepare.clean_rows(read_postings(spark, data_dir))
+    clean = cleaned_rows(spark, data_dir)
     return salary.avg_salary_by_experience(clean, min_count=100)
 
 
 def prepared_state_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean and impute, rank states by average salary (imputed included), and write the
     ranked ``state,avg`` lines, highest first."""
-    clean = prepare.clean_rows(read_postings(spark, data_dir))
+    clean = cleaned_rows(spark, data_dir)
     per_state = clean.groupBy("state").agg(F.avg(SALARY).alias("avg_salary"),
                                            F.count(F.lit(1)).alias("jobs"))
     ranked = global_row_number(per_state, [F.desc("avg_salary"), F.asc("state")], "rank")
