@@ -200,3 +200,19 @@ def test_quantiles_of_a_hot_group_spread_over_partitions(spark):
     pids = counts.repartitionByRange(8, "k", "v").where(F.col("k") == "hot") \
         .select(F.spark_partition_id().alias("p")).distinct().count()
     assert pids > 1
+
+
+def test_basics(spark):
+    from wagegrid.operators import basics
+    text = one_col(spark, ["1.0", "1", "true", "", None], "remote_allowed string")
+    assert basics.filter_remote(text).count() == 1
+    assert basics.filter_remote(text.select(F.lit(1).alias("x"))).count() == 0
+    nums = basics.cast_numeric(one_col(spark, ["abc", "2.5", None]), ["v"])
+    assert [r[0] for r in nums.collect()] == [None, 2.5, None]
+    labelled = basics.label_nulls(spark.createDataFrame([(None, None)], "k string, a double"),
+                                  {"k": "Unknown", "a": "N/A"}).first()
+    assert (labelled["k"], labelled["a"]) == ("Unknown", "N/A")
+    assert basics.row_count(nums).first()["rows"] == 3
+    assert basics.sql_over(nums, "SELECT count(v) AS n FROM {rows}").first()["n"] == 1
+    parts = basics.random_split(spark.range(1000), (0.8, 0.2), 42)
+    assert sum(p.count() for p in parts) == 1000

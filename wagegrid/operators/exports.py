@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wagegrid.functions import UNKNOWN, jvm_trim, parse_decimal, round_money, strip_quotes
+from wagegrid.functions import UNKNOWN, jvm_trim, parse_decimal, strip_quotes
+from wagegrid.operators.basics import sql_over
 from wagegrid.operators.stats import global_row_number
 from wagegrid.sources.line_csv import (
     assemble_records,
@@ -92,12 +93,19 @@ def state_salaries(lines: DataFrame) -> DataFrame:
 def experience_salary(lines: DataFrame, min_count: int = 100) -> DataFrame:
     """Per experience level of the export: rounded mean salary and line count, for levels
     with more than ``min_count`` lines, highest average first (NULLs last)."""
-    rows = job_rows(lines)
-    return (rows.groupBy(F.col("formatted_experience_level").alias("experience_level"))
-                .agg(round_money(F.avg("normalized_salary")).alias("avg_salary"),
-                     F.count(F.lit(1)).alias("job_count"))
-                .where(F.col("job_count") > min_count)
-                .orderBy(F.desc_nulls_last("avg_salary"), F.asc("experience_level")))
+    return sql_over(job_rows(lines), EXPERIENCE_SALARY_SPARK_SQL.format(min_count=int(min_count)), "jobs")
+
+
+# The report as Spark SQL over the parsed export rows ({{jobs}} is bound to the DataFrame).
+EXPERIENCE_SALARY_SPARK_SQL = """
+SELECT formatted_experience_level AS experience_level,
+       ROUND(AVG(normalized_salary), 2) AS avg_salary,
+       COUNT(*) AS job_count
+FROM {{jobs}}
+GROUP BY formatted_experience_level
+HAVING COUNT(*) > {min_count}
+ORDER BY avg_salary DESC NULLS LAST, experience_level
+"""
 
 
 def ingest_postings(lines: DataFrame, expected_fields: int = len(POSTINGS_FIELDS)) -> DataFrame:
