@@ -45,17 +45,21 @@ def build_session(
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, taken from the session.
 
-    Only when the session names none (a local run, a test) is a private folder created
-    and registered as the checkpoint folder.
+    ``spark.checkpoint.dir`` wins; it is also registered with the SparkContext when the
+    context was started without it, so ``DataFrame.checkpoint`` writes there. Only when the
+    session names no folder at all (a local run, a test) is a private one created.
     """
+    context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
+        if not context.getCheckpointDir():
+            context.setCheckpointDir(configured)
         return configured.rstrip("/")
-    existing = spark.sparkContext.getCheckpointDir()
+    existing = context.getCheckpointDir()
     if existing:
         return existing.rstrip("/")
     local = tempfile.mkdtemp(prefix="wagegrid-checkpoints-")
-    spark.sparkContext.setCheckpointDir(local)
+    context.setCheckpointDir(local)
     spark.conf.set("spark.checkpoint.dir", local)
     return local
 
