@@ -7,19 +7,15 @@ run. They return the typed result.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagegrid.operators import prepare, salary
 from wagegrid.operators.stats import global_row_number, top_k
-from wagegrid.session import output_path, shared_dir
+from wagegrid.session import output_path, record_counts, shared_dir
 from wagegrid.sources.files import write_csv, write_key_amount_lines, write_parquet
 from wagegrid.sources.tables import POSTINGS_SCHEMA, read_postings
 
-log = logging.getLogger(__name__)
-
 SALARY = "normalized_salary"
 LEVEL = "formatted_experience_level"
 CLEAN_JOBS_DDL = ("job_id bigint, title string, formatted_work_type string, remote_allowed double, "
@@ -60,7 +56,7 @@ def drop_salary_outliers(spark: SparkSession, data_dir: str, lo: float = 10000.0
     """Postings without a salary or with one inside [lo, hi]; logs how many rows were dropped."""
     postings = read_postings(spark, data_dir)
     counts = postings.agg(F.count_if(~prepare.salary_outlier_condition(lo, hi)).alias("dropped")).first()
-    log.info("drop_salary_outliers: %d rows dropped outside [%s, %s]", counts["dropped"], lo, hi)
+    record_counts(spark, "drop_salary_outliers", {"dropped": counts["dropped"]})
     return prepare.drop_salary_outliers(postings, lo, hi)
 
 
@@ -155,8 +151,8 @@ def cleaned_rows(spark: SparkSession, data_dir: str, lo: float = 10000.0, hi: fl
         keep = prepare.salary_outlier_condition(lo, hi)
         counts = current.agg(F.count_if(keep).alias("kept"), F.count_if(~keep).alias("dropped"),
                              F.count_if(keep & F.col(SALARY).isNull()).alias("imputed")).first()
-        log.info("prepare_jobs: kept %d, dropped %d as salary outliers, imputed %d (median %s)",
-                 counts["kept"], counts["dropped"], counts["imputed"], median)
+        record_counts(spark, "prepare_jobs", {"kept": counts["kept"], "dropped": counts["dropped"],
+                                              "imputed": counts["imputed"], "median": median})
     return prepare.clean_rows(None, lo, hi, current=current, median=median)
 
 

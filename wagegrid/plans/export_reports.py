@@ -6,17 +6,13 @@ folder named after the job; a rerun replaces them.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from wagegrid.operators import exports
-from wagegrid.session import output_path
+from wagegrid.session import output_path, record_counts
 from wagegrid.sources.files import write_key_amount_lines, write_parquet
 from wagegrid.sources.tables import read_job_lines, read_posting_lines
 
-log = logging.getLogger(__name__)
-
 
 def ingest_posting_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the raw-postings CSV export into the 31-column typed table; malformed records
@@ -27,8 +23,7 @@ def ingest_posting_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     path = output_path(spark, "ingest_posting_csv", "records")
     records.write.mode("overwrite").partitionBy("status").parquet(path)
     good, bad = exports.split_ingested(spark.read.parquet(path))
-    bad_count = bad.count()
-    log.info("ingest_posting_csv: %d records quarantined", bad_count)
+    record_counts(spark, "ingest_posting_csv", {"quarantined": bad.count()})
     return good
 
 
@@ -37,7 +32,8 @@ def parse_job_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     header; lines with more fields than their header go to a quarantine table."""
     good, bad = exports.parse_job_lines(read_job_lines(spark, data_dir))
     table = write_parquet(good, output_path(spark, "parse_job_lines", "jobs"))
-    write_parquet(bad, output_path(spark, "parse_job_lines", "quarantine"))
+    quarantine = write_parquet(bad, output_path(spark, "parse_job_lines", "quarantine"))
+    record_counts(spark, "parse_job_lines", {"quarantined": spark.read.parquet(quarantine).count()})
     return spark.read.parquet(table)
 
 

@@ -6,19 +6,15 @@ five features. Fitted models and scored rows are written under the session's out
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagegrid.operators import ml
 from wagegrid.operators.exports import job_rows
-from wagegrid.session import output_path, shared_dir
+from wagegrid.session import output_path, record_counts, shared_dir
 from wagegrid.sources.files import write_parquet
 from wagegrid.sources.tables import read_job_lines
 
-log = logging.getLogger(__name__)
-
 
 def _jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed export rows, checkpointed to the shared folder: model fitting makes several
@@ -70,7 +66,7 @@ def train_salary_model(spark: SparkSession, data_dir: str) -> DataFrame:
     train = rows.where(F.col("split") == "train").persist()
     test = rows.where(F.col("split") == "test")
     train_rows, test_rows = train.count(), test.count()
-    log.info("train_salary_model: %d training rows, %d test rows", train_rows, test_rows)
+    record_counts(spark, "train_salary_model", {"train_rows": train_rows, "test_rows": test_rows})
     model = ml.fit_salary_model(train)
     model.write().overwrite().save(output_path(spark, "train_salary_model", "model"))
     rmse, r2 = ml.regression_metrics(model.transform(ml.unseen_as_invalid(test)))

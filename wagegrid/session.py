@@ -16,6 +16,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    # Remove a lineage checkpoint's files once nothing refers to it any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 OUTPUT_DIR_CONF = "wagegrid.output.dir"
@@ -102,3 +104,13 @@ def is_local_path(path: str) -> bool:
 def table_path(data_dir: str, name: str) -> str:
     """Location of one parquet table inside a data folder."""
     return os.path.join(data_dir, f"{name}.parquet") if is_local_path(data_dir) else f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
+def record_counts(spark: SparkSession, job: str, counts: dict[str, int | float | str | None]) -> None:
+    """Log a job's row counts and keep them as one JSON line in ``<job>/counts`` under the
+    output root, replacing the previous run's."""
+    import logging
+
+    logging.getLogger(f"wagegrid.{job}").info("%s: %s", job, counts)
+    row = spark.createDataFrame([tuple(counts.values())], list(counts.keys()))
+    row.coalesce(1).write.mode("overwrite").json(output_path(spark, job, "counts"))
