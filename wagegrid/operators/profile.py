@@ -1,7 +1,9 @@
 """Data-quality profiling of a raw table.
 
 Per-column measures are computed in one aggregation pass and turned into rows with
-``inline`` over an array of structs, so a 31-column profile is a single scan.
+``inline`` over an array of structs, so a 31-column profile is a single scan. The fused
+profile goes further: all single-row measures share one pass, and all value-frequency
+sections share another.
 """
 
 from __future__ import annotations
@@ -271,3 +273,103 @@ def approx_distinct_by(df: DataFrame, key: str = "formatted_experience_level", v
     return (df.groupBy(F.col(key).alias("experience_level"))
               .agg(F.count(F.lit(1)).alias("rows"),
                    F.approx_count_distinct(value, rsd).alias("n_titles")))
+
+
+# ---------------------------------------------------------------------------------------
+# Fused profile: the single-row measures in one pass, the value frequencies in another.
+
+
+def _long_row(section: str, item: Column | str, metric: str, value: Column) -> Column:
+    item_col = item if isinstance(item, Column) else F.lit(item)
+    return F.struct(F.lit(section).alias("section"), item_col.cast("string").alias("item"),
+                    F.lit(metric).alias("metric"), value.cast("string").alias("value"))
+
+
+def scalar_profile(df: DataFrame, numeric: Sequence[str] = NUMERIC_COLUMNS, text: str = "skills_desc") -> DataFrame:
+    """Overview, schema, missing values, numeric summary, range violations and text length
+    statistics from a single aggregation pass, as (section, item, metric, value) rows."""
+    fields = df.schema.fields
+    aggs = [F.count(F.lit(1)).alias("__rows")]
+    aggs += [F.count(F.col(f.name)).alias(f"__nn{i}") for i, f in enumerate(fields)]
+    for i, c in enumerate(numeric):
+        aggs += [F.avg(c).alias(f"__a{i}"), F.stddev_samp(c).alias(f"__s{i}"),
+                 F.min(c).alias(f"__lo{i}"), F.max(c).alias(f"__hi{i}")]
+    aggs += [F.count_if(F.col("min_salary") > F.col("max_salary")).alias("__viol"),
+             F.avg(F.char_length(text)).alias("__tavg"), F.max(F.char_length(text)).alias("__tmax")]
+    one = df.agg(*aggs)
+    rows = F.col("__rows")
+    out = [
+        _long_row("overview", "", "rows", rows),
+        _long_row("overview", "", "n_columns", F.lit(len(fields))),
+        _long_row("overview", "", "names", F.to_json(F.array(*[F.lit(n) for n in sorted(df.columns)]))),
+        _long_row("salary_range_violations", "", "violations", F.col("__viol")),
+    ]
+    position = {f.name: i for i, f in enumerate(fields)}
+    for i, f in enumerate(fields):
+        nn = F.col(f"__nn{i}")
+        missing = rows - nn
+        out += [
+            _long_row("schema", f.name, "position", F.lit(i + 1)),
+            _long_row("schema", f.name, "type", F.lit(f.dataType.simpleString())),
+            _long_row("schema", f.name, "nullable", F.lit(f.nullable)),
+            _long_row("schema", f.name, "non_null", nn),
+            _long_row("missing_values", f.name, "missing", missing),
+            _long_row("missing_values", f.name, "pct",
+                      F.coalesce(F.try_divide(missing, rows) * F.lit(100.0), F.lit(0.0))),
+        ]
+    for i, c in enumerate(numeric):
+        out += [
+            _long_row("numeric_summary", c, "count", F.col(f"__nn{position[c]}")),
+            _long_row("numeric_summary", c, "mean", F.col(f"__a{i}")),
+            _long_row("numeric_summary", c, "stddev", F.col(f"__s{i}")),
+            _long_row("numeric_summary", c, "min", F.col(f"__lo{i}")),
+            _long_row("numeric_summary", c, "max", F.col(f"__hi{i}")),
+        ]
+    out += [
+        _long_row("skills_text", "", "non_null", F.col(f"__nn{position[text]}")),
+        _long_row("skills_text", "", "avg_length", F.col("__tavg")),
+        _long_row("skills_text", "", "max_length", F.col("__tmax")),
+    ]
+    return one.select(F.inline(F.array(*out)))
+
+
+# Frequency sections: ranked ones keep their top k per column, full ones every value.
+RANKED_SECTIONS = {"top_values": TOP_VALUE_COLUMNS, "top_entities": {c: 20 for c in ENTITY_COLUMNS},
+                   "skill_tokens": {"skill_token": 30}}
+FULL_SECTIONS = ["pay_periods_with_salary", "posts_by_month", "remote_flag"]
+
+
+def frequency_profile(df: DataFrame) -> DataFrame:
+    """Top values, top entities, skill tokens, pay periods of salaried rows, months and the
+    remote flag from one pass: every row emits its (section, column, value) triples, which
+    are counted once (combined map-side) and then ranked or kept whole per section."""
+    def triple(section: str, column: str, value: Column) -> Column:
+        return F.struct(F.lit(section).alias("section"), F.lit(column).alias("column"),
+                        value.cast("string").alias("value"))
+
+    fixed = [triple("top_values", c, F.col(c)) for c in TOP_VALUE_COLUMNS]
+    fixed += [triple("top_entities", c, F.col(c)) for c in ENTITY_COLUMNS]
+    fixed += [triple("posts_by_month", "listed_month", month_key("listed_time")),
+              triple("remote_flag", "remote_allowed", F.col("remote_allowed"))]
+    salaried = F.filter(F.array(triple("pay_periods_with_salary", "pay_period", F.col("pay_period"))),
+                        lambda _: F.col(SALARY).isNotNull())
+    tokens = F.transform(F.coalesce(split_tokens("skills_desc"), F.array().cast("array<string>")),
+                         lambda t: triple("skill_tokens", "skill_token", t))
+    triples = df.select(F.explode(F.concat(F.array(*fixed), salaried, tokens)).alias("__t")).select("__t.*")
+    counts = triples.groupBy("section", "column", "value").agg(F.count(F.lit(1)).alias("count"))
+
+    limits = F.create_map(*[x for sec, cols in RANKED_SECTIONS.items() for c, k in cols.items()
+                            for x in (F.lit(f"{sec}/{c}"), F.lit(k))])
+    kmax = max(k for cols in RANKED_SECTIONS.values() for k in cols.values())
+    ranked = top_k_per_group(counts.where(F.col("section").isin(*RANKED_SECTIONS)), ["section", "column"],
+                             [F.desc("count"), F.asc_nulls_first("value")], kmax)
+    ranked = ranked.where(F.col("rank") <= F.element_at(limits, F.concat_ws("/", "section", "column")))
+    ranked_rows = ranked.select(F.explode(F.array(
+        _long_row("", F.lit(""), "value", F.col("value")), _long_row("", F.lit(""), "count", F.col("count")))
+    ).alias("__r"), "section", "column", "rank").select(
+        "section", F.concat_ws(" / ", "column", F.col("rank").cast("string")).alias("item"),
+        "__r.metric", "__r.value")
+    full_rows = counts.where(F.col("section").isin(*FULL_SECTIONS)).select(
+        "section", F.coalesce(F.col("value"), F.lit("NULL")).alias("item"), F.lit("count").alias("metric"),
+        F.col("count").cast("string").alias("value"))
+    return ranked_rows.unionByName(full_rows)

@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wagegrid.operators import profile
+from wagegrid.operators import profile, salary
 from wagegrid.plans.postings_reports import MONTH_SQL, jvm_trim_sql
 from wagegrid.sources.tables import POSTINGS_COLUMNS, read_postings
 
@@ -237,36 +237,28 @@ def approx_distinct_titles_by_experience(spark: SparkSession, data_dir: str) ->
 
 
 def profile_sections(postings: DataFrame) -> dict[str, DataFrame]:
-    """Every section of the data-quality profile, by name."""
+    """The profile sections that need their own pass, by name. The single-row measures and
+    the value frequencies come from ``profile.scalar_profile`` and
+    ``profile.frequency_profile``, one pass each."""
     return {
-        "overview": profile.table_overview(postings),
-        "schema": profile.column_profile(postings),
-        "missing_values": profile.missing_values(postings),
         "duplicate_keys": profile.duplicate_keys(postings, "job_id"),
         "duplicate_company_names": profile.duplicate_keys(postings.select("company_name"), "company_name"),
         "sample_rows": profile.preview_rows(postings),
-        "top_values": profile.top_values(postings),
-        "top_entities": profile.top_entities(postings),
-        "numeric_summary": profile.numeric_summary(postings),
-        "salary_range_violations": profile.range_violations(postings),
-        "pay_periods_with_salary": profile.counts_where_present(postings),
-        "salary_by_work_type": profile.approx_median_by(postings),
+        "salary_by_work_type": salary.salary_by_work_type(postings),
+        "top_locations_by_salary": salary.top_locations_by_salary(postings, min_rows=200, k=20),
         "percentiles": profile.percentiles(postings),
-        "posts_by_month": profile.posts_by_month(postings),
-        "remote_flag": profile.flag_distribution(postings),
-        "skills_text": profile.text_length_stats(postings),
-        "skill_tokens": profile.top_tokens(postings),
     }
 
 
 def profile_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole data-quality profile as one long table: section, item, metric, value.
 
-    Each section is flattened to (item, metric, value) text triples: ``item`` names the
-    row within the section (a column name, a value, a month), ``metric`` the measure.
+    ``item`` names the row within a section (a column name, a value, a month, a rank),
+    ``metric`` the measure; values are text. The table is read in seven passes: one for all
+    single-row measures, one for all value frequencies, and one per remaining section.
     """
     postings = read_postings(spark, data_dir)
-    frames = []
+    frames = [profile.scalar_profile(postings), profile.frequency_profile(postings)]
     for section, df in profile_sections(postings).items():
         frames.append(_flatten_section(section, df))
     return reduce(DataFrame.unionByName, frames)
@@ -277,6 +269,7 @@ _SECTION_ITEM_COLUMNS = {
     "schema": ["column"],
     "missing_values": ["column"],
     "sample_rows": ["job_id"],
+    "top_locations_by_salary": ["rank"],
     "top_values": ["column", "rank"],
     "top_entities": ["column", "rank"],
     "numeric_summary": ["column"],
