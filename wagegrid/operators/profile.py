@@ -285,52 +285,62 @@ def _long_row(section: str, item: Column | str, metric: str, value: Column) -> C
                     F.lit(metric).alias("metric"), value.cast("string").alias("value"))
 
 
+def _sql_text(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _sql_row(section: str, item: str, metric: str, value_sql: str) -> str:
+    return (f"named_struct('section', {_sql_text(section)}, 'item', {_sql_text(item)}, "
+            f"'metric', {_sql_text(metric)}, 'value', CAST({value_sql} AS STRING))")
+
+
 def scalar_profile(df: DataFrame, numeric: Sequence[str] = NUMERIC_COLUMNS, text: str = "skills_desc") -> DataFrame:
     """Overview, schema, missing values, numeric summary, range violations and text length
-    statistics from a single aggregation pass, as (section, item, metric, value) rows."""
+    statistics from a single aggregation pass, as (section, item, metric, value) rows.
+
+    The expressions are written as SQL text and handed over in one call each, so building
+    a profile of a wide table costs no more than running it.
+    """
     fields = df.schema.fields
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    aggs += [F.count(F.col(f.name)).alias(f"__nn{i}") for i, f in enumerate(fields)]
+    position = {f.name: i for i, f in enumerate(fields)}
+    aggs = ["count(1) AS __rows"]
+    aggs += [f"count(`{f.name}`) AS __nn{i}" for i, f in enumerate(fields)]
     for i, c in enumerate(numeric):
-        aggs += [F.avg(c).alias(f"__a{i}"), F.stddev_samp(c).alias(f"__s{i}"),
-                 F.min(c).alias(f"__lo{i}"), F.max(c).alias(f"__hi{i}")]
-    aggs += [F.count_if(F.col("min_salary") > F.col("max_salary")).alias("__viol"),
-             F.avg(F.char_length(text)).alias("__tavg"), F.max(F.char_length(text)).alias("__tmax")]
-    one = df.agg(*aggs)
-    rows = F.col("__rows")
-    out = [
-        _long_row("overview", "", "rows", rows),
-        _long_row("overview", "", "n_columns", F.lit(len(fields))),
-        _long_row("overview", "", "names", F.to_json(F.array(*[F.lit(n) for n in sorted(df.columns)]))),
-        _long_row("salary_range_violations", "", "violations", F.col("__viol")),
+        aggs += [f"avg(`{c}`) AS __a{i}", f"stddev_samp(`{c}`) AS __s{i}",
+                 f"min(`{c}`) AS __lo{i}", f"max(`{c}`) AS __hi{i}"]
+    aggs += ["count_if(min_salary > max_salary) AS __viol",
+             f"avg(char_length(`{text}`)) AS __tavg", f"max(char_length(`{text}`)) AS __tmax"]
+    names = "to_json(array(" + ", ".join(_sql_text(n) for n in sorted(df.columns)) + "))"
+    rows = [
+        _sql_row("overview", "", "rows", "__rows"),
+        _sql_row("overview", "", "n_columns", str(len(fields))),
+        _sql_row("overview", "", "names", names),
+        _sql_row("salary_range_violations", "", "violations", "__viol"),
     ]
-    position = {f.name: i for i, f in enumerate(fields)}
     for i, f in enumerate(fields):
-        nn = F.col(f"__nn{i}")
-        missing = rows - nn
-        out += [
-            _long_row("schema", f.name, "position", F.lit(i + 1)),
-            _long_row("schema", f.name, "type", F.lit(f.dataType.simpleString())),
-            _long_row("schema", f.name, "nullable", F.lit(f.nullable)),
-            _long_row("schema", f.name, "non_null", nn),
-            _long_row("missing_values", f.name, "missing", missing),
-            _long_row("missing_values", f.name, "pct",
-                      F.coalesce(F.try_divide(missing, rows) * F.lit(100.0), F.lit(0.0))),
+        rows += [
+            _sql_row("schema", f.name, "position", str(i + 1)),
+            _sql_row("schema", f.name, "type", _sql_text(f.dataType.simpleString())),
+            _sql_row("schema", f.name, "nullable", "true" if f.nullable else "false"),
+            _sql_row("schema", f.name, "non_null", f"__nn{i}"),
+            _sql_row("missing_values", f.name, "missing", f"__rows - __nn{i}"),
+            _sql_row("missing_values", f.name, "pct",
+                     f"coalesce(try_divide(__rows - __nn{i}, __rows) * 100.0D, 0.0D)"),
         ]
     for i, c in enumerate(numeric):
-        out += [
-            _long_row("numeric_summary", c, "count", F.col(f"__nn{position[c]}")),
-            _long_row("numeric_summary", c, "mean", F.col(f"__a{i}")),
-            _long_row("numeric_summary", c, "stddev", F.col(f"__s{i}")),
-            _long_row("numeric_summary", c, "min", F.col(f"__lo{i}")),
-            _long_row("numeric_summary", c, "max", F.col(f"__hi{i}")),
+        rows += [
+            _sql_row("numeric_summary", c, "count", f"__nn{position[c]}"),
+            _sql_row("numeric_summary", c, "mean", f"__a{i}"),
+            _sql_row("numeric_summary", c, "stddev", f"__s{i}"),
+            _sql_row("numeric_summary", c, "min", f"__lo{i}"),
+            _sql_row("numeric_summary", c, "max", f"__hi{i}"),
         ]
-    out += [
-        _long_row("skills_text", "", "non_null", F.col(f"__nn{position[text]}")),
-        _long_row("skills_text", "", "avg_length", F.col("__tavg")),
-        _long_row("skills_text", "", "max_length", F.col("__tmax")),
+    rows += [
+        _sql_row("skills_text", "", "non_null", f"__nn{position[text]}"),
+        _sql_row("skills_text", "", "avg_length", "__tavg"),
+        _sql_row("skills_text", "", "max_length", "__tmax"),
     ]
-    return one.select(F.inline(F.array(*out)))
+    return df.selectExpr(*aggs).selectExpr("inline(array(" + ", ".join(rows) + "))")
 
 
 # Frequency sections: ranked ones keep their top k per column, full ones every value.
