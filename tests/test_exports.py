@@ -41,7 +41,7 @@ def split_line(line):
     return next(csv.reader([line]))
 
 
-def job_lines_reference(dataset):
+def job_lines_by_csv_module(dataset):
     """(file, line_no, header_names, fields) for every data line."""
     out = []
     for f, lines in file_lines(dataset, "job_lines").items():
@@ -73,7 +73,7 @@ def typed_job(names, fields):
 
 @pytest.mark.parametrize("dataset", DATASETS)
 def test_parse_job_lines(spark, dataset):
-    want = [(f, n, *typed_job(names, fields)) for f, n, names, fields in job_lines_reference(dataset)
+    want = [(f, n, *typed_job(names, fields)) for f, n, names, fields in job_lines_by_csv_module(dataset)
             if len(fields) <= len(names)]
     got = export_reports.parse_job_lines(spark, data_dir(dataset))
     assert got.columns == ["file_name", "line_no", *JOB_COLUMNS]
@@ -83,7 +83,7 @@ def test_parse_job_lines(spark, dataset):
 @pytest.mark.parametrize("dataset", DATASETS)
 def test_experience_salary_report(spark, dataset):
     groups = defaultdict(list)
-    for f, n, names, fields in job_lines_reference(dataset):
+    for f, n, names, fields in job_lines_by_csv_module(dataset):
         row = dict(zip(JOB_COLUMNS, typed_job(names, fields)))
         groups[row["formatted_experience_level"]].append(row["normalized_salary"])
     want = []
@@ -100,7 +100,7 @@ def test_experience_salary_report(spark, dataset):
 @pytest.mark.parametrize("dataset", DATASETS)
 def test_export_state_salaries(spark, dataset):
     sums = defaultdict(lambda: [0.0, 0])
-    for f, n, names, fields in job_lines_reference(dataset):
+    for f, n, names, fields in job_lines_by_csv_module(dataset):
         state = bound(names, fields, "state")
         state = jvm_strip(state.replace('"', "")) if state is not None else ""
         state = state or "Unknown"
