@@ -13,6 +13,8 @@ CASES = {
     "impute_salary": (cleaning.impute_salary, cleaning.IMPUTE_SALARY_SQL),
     "bucket_rare_titles": (cleaning.bucket_rare_titles, cleaning.BUCKET_RARE_TITLES_SQL),
     "index_by_frequency": (cleaning.index_by_frequency, cleaning.INDEX_BY_FREQUENCY_SQL),
+    "listing_timestamps": (cleaning.listing_timestamps, cleaning.LISTING_TIMESTAMPS_SQL),
+    "dedupe_postings": (cleaning.dedupe_postings, cleaning.DEDUPE_POSTINGS_SQL),
     "prepare_jobs": (cleaning.prepare_jobs, cleaning.PREPARE_JOBS_SQL),
     "jobs_snapshot_csv": (cleaning.jobs_snapshot_csv, cleaning.JOBS_SNAPSHOT_CSV_SQL),
     "prepared_experience_salary": (cleaning.prepared_experience_salary, cleaning.PREPARED_EXPERIENCE_SALARY_SQL),
@@ -72,3 +74,27 @@ def test_matches_sql(spark, name, dataset):
     cols = [d[0] for d in con.description]
     assert got.columns == cols, f"columns differ: {got.columns} vs {cols}"
     assert_same_rows(got.collect(), want, ordered=name in ORDERED)
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_first_remote_job(spark, dataset):
+    got = {r["column"]: r["value"] for r in pr.first_remote_job(spark, data_dir(dataset)).collect()}
+    row = duck_for(dataset).execute("""
+        SELECT job_id, title, location FROM postings WHERE remote_allowed = 1.0
+        ORDER BY job_id, views DESC NULLS LAST, applies DESC NULLS LAST LIMIT 1""").fetchall()
+    if not row:
+        assert got == {}
+        return
+    job_id, title, location = row[0]
+    assert got["job_id"] == str(job_id) and got["title"] == title and got["location"] == location
+    assert set(got) == {"job_id", "title", "company_name", "location", "formatted_work_type",
+                        "formatted_experience_level", "normalized_salary"}
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_preview_postings(spark, dataset):
+    got = pp.preview_postings(spark, data_dir(dataset)).collect()
+    ids = [r[0] for r in duck_for(dataset).execute(
+        "SELECT DISTINCT job_id FROM postings ORDER BY job_id LIMIT 10").fetchall()]
+    assert [r["job_id"] for r in got] == ids
+    assert got and len(got[0]) == 11

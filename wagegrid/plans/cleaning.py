@@ -14,7 +14,7 @@ from wagegrid.operators import prepare, salary
 from wagegrid.operators.stats import global_row_number, top_k
 from wagegrid.session import output_path, record_counts, shared_dir
 from wagegrid.sources.files import write_csv, write_key_amount_lines, write_parquet
-from wagegrid.sources.tables import POSTINGS_SCHEMA, read_postings
+from wagegrid.sources.tables import POSTINGS_COLUMNS, POSTINGS_SCHEMA, read_postings
 
 SALARY = "normalized_salary"
 LEVEL = "formatted_experience_level"
@@ -134,6 +134,32 @@ def listing_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare.listing_timestamps(read_postings(spark, data_dir))
 
 
+def _epoch_ts_sql(col: str) -> str:
+    return (f"CASE WHEN isfinite({col}) AND {col} BETWEEN -62135596800000 AND 253402300799999 "
+            f"THEN make_timestamp(CAST(trunc({col}) AS BIGINT) * 1000) END")
+
+
+LISTING_TIMESTAMPS_SQL = f"""
+SELECT job_id, {_epoch_ts_sql('listed_time')} AS listed_ts,
+       {_epoch_ts_sql('original_listed_time')} AS original_listed_ts,
+       {_epoch_ts_sql('expiry')} AS expiry_ts, {_epoch_ts_sql('closed_time')} AS closed_ts,
+       (expiry - listed_time) / 86400000.0 AS days_open
+FROM postings
+"""
+
+# Rows tied on the four ordering columns may return any of them; ordering the remaining
+# columns the same way as the job does makes the restatement pick the same row.
+_DEDUPE_ORDER = prepare.CURRENCY_ORDER + [c for c in POSTINGS_COLUMNS
+                                          if c != "job_id" and c not in prepare.CURRENCY_ORDER]
+DEDUPE_POSTINGS_SQL = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY job_id
+                               ORDER BY {', '.join(f'{c} DESC NULLS LAST' for c in _DEDUPE_ORDER)}) AS rn
+  FROM postings)
+WHERE rn = 1
+"""
+
+
 def cleaned_rows(spark: SparkSession, data_dir: str, lo: float = 10000.0, hi: float = 160000.0,
                  report: bool = False) -> DataFrame:
     """Deduplicated, outlier-free, imputed and defaulted rows.
