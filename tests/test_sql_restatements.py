@@ -38,6 +38,8 @@ CASES = {
     "remote_share": (pr.remote_share, pr.REMOTE_SHARE_SQL),
     "outliers_by_pay_period": (pr.outliers_by_pay_period, pr.OUTLIERS_BY_PAY_PERIOD_SQL),
     "remote_share_by_state": (pr.remote_share_by_state, pr.REMOTE_SHARE_BY_STATE_SQL),
+    "days_open_by_work_type": (pr.days_open_by_work_type, pr.DAYS_OPEN_BY_WORK_TYPE_SQL),
+    "repost_lag_by_company": (pr.repost_lag_by_company, pr.REPOST_LAG_BY_COMPANY_SQL),
     "table_overview": (pp.table_overview, pp.TABLE_OVERVIEW_SQL),
     "missing_values": (pp.missing_values, pp.MISSING_VALUES_SQL),
     "duplicate_job_ids": (pp.duplicate_job_ids, pp.DUPLICATE_JOB_IDS_SQL),

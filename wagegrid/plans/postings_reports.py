@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wagegrid.operators import salary
+from wagegrid.operators import listings, salary
 from wagegrid.sources.tables import read_postings
 
 # Shared SQL fragments (DuckDB dialect): the state key and the JVM-style trim.
@@ -296,3 +296,35 @@ SELECT {_STATE_EXPR} AS state, count(*) AS postings, count(*) FILTER (WHERE remo
        count(*) FILTER (WHERE remote_allowed = 1.0) * 100.0 / count(*) AS pct
 FROM postings GROUP BY 1
 """
+
+
+def days_open_by_work_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long postings stay open, per work type: mean, lower median and maximum days."""
+    return listings.days_open_by_work_type(read_postings(spark, data_dir))
+
+
+DAYS_OPEN_BY_WORK_TYPE_SQL = """
+WITH d AS (SELECT formatted_work_type, (expiry - listed_time) / 86400000.0 AS v FROM postings
+           WHERE expiry IS NOT NULL AND listed_time IS NOT NULL),
+c AS (SELECT formatted_work_type, v, count(*) AS n FROM d GROUP BY 1, 2),
+r AS (SELECT *, sum(n) OVER (PARTITION BY formatted_work_type ORDER BY v
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum,
+                sum(n) OVER (PARTITION BY formatted_work_type) AS total FROM c)
+SELECT formatted_work_type, sum(n) AS postings, sum(v * n) / sum(n) AS avg_days_open,
+       min(CASE WHEN 2 * cum >= total THEN v END) AS median_days_open, max(v) AS max_days_open
+FROM r GROUP BY 1
+"""
+
+
+def repost_lag_by_company(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per company: postings, reposts and the mean days between first and current listing."""
+    return listings.repost_lag_by_company(read_postings(spark, data_dir))
+
+
+REPOST_LAG_BY_COMPANY_SQL = """
+SELECT company_name AS company, count(*) AS postings,
+       count(*) FILTER (WHERE original_listed_time < listed_time) AS reposts,
+       avg(CASE WHEN original_listed_time < listed_time
+                THEN (listed_time - original_listed_time) / 86400000.0 END) AS avg_repost_days
+FROM postings WHERE company_name IS NOT NULL GROUP BY 1
+"""
