@@ -18,7 +18,13 @@ from wagegrid.functions import (
     work_type_twin,
 )
 from wagegrid.operators import prepare, salary
-from wagegrid.operators.stats import global_nearest_rank, global_row_number, nearest_rank_quantiles, top_k
+from wagegrid.operators.stats import (
+    global_nearest_rank,
+    global_row_number,
+    nearest_rank_quantiles,
+    top_k,
+    value_buckets,
+)
 from wagegrid.sources.tables import POSTINGS_SCHEMA
 
 
@@ -93,7 +99,8 @@ def test_global_median_empty(spark):
 
 def test_global_row_number_matches_sort(spark):
     df = spark.range(0, 500).select((F.col("id") * 7919 % 503).alias("v"), F.col("id"))
-    ranked = global_row_number(df, [F.desc("v"), F.asc("id")], "r", num_partitions=5).collect()
+    ranked = global_row_number(df, [F.desc("v"), F.asc("id")], "r", bucket_by="v", descending=True,
+                               num_buckets=5).collect()
     by_rank = [r["v"] for r in sorted(ranked, key=lambda r: r["r"])]
     assert [r["r"] for r in sorted(ranked, key=lambda r: r["r"])] == list(range(1, 501))
     assert by_rank == sorted(by_rank, reverse=True)
@@ -196,10 +203,8 @@ def test_quantiles_of_a_hot_group_spread_over_partitions(spark):
     for key in ["hot", "cold", None]:
         vals = [v for k, v in rows if k == key]
         assert got[key] == (nearest(vals, 0.5), nearest(vals, 0.9), len(vals))
-    counts = df.groupBy("k", "v").count()
-    pids = counts.repartitionByRange(8, "k", "v").where(F.col("k") == "hot") \
-        .select(F.spark_partition_id().alias("p")).distinct().count()
-    assert pids > 1
+    buckets = df.select(value_buckets(df, "v", 8).alias("b"), "k").where(F.col("k") == "hot")
+    assert buckets.select("b").distinct().count() > 1
 
 
 def test_basics(spark):

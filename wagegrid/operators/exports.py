@@ -86,7 +86,8 @@ def state_salaries(lines: DataFrame) -> DataFrame:
     salary = F.coalesce(parse_decimal(strip_quotes(field_by_name("normalized_salary"))), F.lit(0.0))
     per_state = (rows.select(state.alias("state"), salary.alias("salary"))
                      .groupBy("state").agg(F.avg("salary").alias("avg_salary")))
-    return global_row_number(per_state, [F.desc("avg_salary"), F.asc("state")], "rank").select(
+    return global_row_number(per_state, [F.desc("avg_salary"), F.asc("state")], "rank",
+                               bucket_by="avg_salary", descending=True).select(
         "state", "avg_salary", "rank")
 
 

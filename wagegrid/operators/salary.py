@@ -60,7 +60,8 @@ def state_averages(postings: DataFrame) -> DataFrame:
 
 def rank_states(postings: DataFrame) -> DataFrame:
     """state, avg_salary, rank: 1 = highest unrounded average, ties by state."""
-    ranked = global_row_number(state_averages(postings), [F.desc("avg_salary"), F.asc("state")], "rank")
+    ranked = global_row_number(state_averages(postings), [F.desc("avg_salary"), F.asc("state")], "rank",
+                               bucket_by="avg_salary", descending=True)
     return ranked.select("state", "avg_salary", "rank")
 
 

@@ -8,17 +8,21 @@ Design notes for large inputs:
 * Top-k uses ``row_number() <= k``: Spark turns it into a limit (``TakeOrderedAndProject``,
   k rows per partition, then k overall) and a per-group ``WindowGroupLimit`` for top-k per
   group, so no full sort happens before the single-partition step.
-* Ranking a table that may be large uses a range-partitioned sort and per-partition offsets
-  instead of a single-partition window.
+* Ranking a table that may be large cuts it into value buckets and adds per-bucket
+  offsets instead of using a single-partition window. Buckets come from quantile
+  boundaries fetched once and written into the plan, so every branch and every retried
+  task assigns rows the same way.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 ColumnOrName = Column | str
 
@@ -57,6 +61,29 @@ def value_counts(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
               .agg(F.count(F.lit(1)).alias("__n")))
 
 
+def value_buckets(df: DataFrame, value: str, buckets: int | None = None, descending: bool = False) -> Column:
+    """A deterministic bucket number for each row, by ranges of the numeric ``value``.
+
+    Approximate quantile boundaries of ``value`` are computed once (one small job) and
+    written into the plan as literals, so the bucket is a pure function of the row: every
+    branch of a plan, and every retried task, assigns the same bucket. Buckets follow the
+    value order (reversed with ``descending``); NULLs sort first ascending, last descending,
+    and NaN sorts above every number. Non-numeric columns get a single bucket.
+    """
+    buckets = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    numeric = isinstance(df.schema[value].dataType, T.NumericType)
+    if buckets <= 1 or not numeric:
+        return F.lit(0)
+    probs = [i / buckets for i in range(1, buckets)]
+    found = df.agg(F.percentile_approx(F.col(value).cast("double"), probs, 10000)).first()[0] or []
+    bounds = sorted({float(b) for b in found if b is not None and not math.isnan(b)})
+    if not bounds:
+        return F.lit(0)
+    above = F.aggregate(F.array(*[F.lit(b) for b in bounds]), F.lit(0),
+                        lambda acc, b: acc + F.when(F.col(value) > b, F.lit(1)).otherwise(F.lit(0)))
+    return F.lit(len(bounds)) - above if descending else above
+
+
 def nearest_rank_quantiles(
     df: DataFrame,
     keys: Sequence[str],
@@ -72,10 +99,10 @@ def nearest_rank_quantiles(
     non-NULL value do not appear (with no keys: one row of NULLs).
 
     Rows are reduced to (keys, value, count) with a map-side combine. The distinct values
-    are then range-partitioned on (keys, value), so one group may span several partitions:
-    each partition keeps running counts of its own slice, and a small table of per-
-    partition group sizes supplies the offset of every slice. A group holding a third of
-    the rows is spread over many tasks like any other range of values.
+    are then cut into value buckets (``value_buckets``), so one group may span several
+    buckets: each (bucket, group) slice keeps running counts of its own, and a small table
+    of slice sizes supplies the offset of every slice. A group holding a third of the rows
+    is spread over many tasks like any other range of values.
 
     With ``extra_stats`` the result also carries ``rows``, ``mean``, ``min`` and ``max``,
     computed from the same (value, count) table, so no second pass over the rows is needed.
@@ -83,13 +110,10 @@ def nearest_rank_quantiles(
     keys = list(keys)
     names = list(names) if names is not None else [f"q{i}" for i in range(len(probs))]
     counts = value_counts(df, keys, value)
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (counts.repartitionByRange(n, *[F.col(k) for k in keys], F.col(value))
-                    .withColumn("__pid", F.spark_partition_id()))
+    bucketed = counts.withColumn("__pid", value_buckets(counts, value))
     slice_running = (Window.partitionBy("__pid", *keys).orderBy(value)
                      .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = ranged.withColumn("__local", F.sum("__n").over(slice_running))
-    # Slice sizes come from the same windowed table, so Spark reuses its exchanges.
+    local = bucketed.withColumn("__local", F.sum("__n").over(slice_running))
     sizes = local.groupBy("__pid", *keys).agg(F.max("__local").alias("__size"))
     earlier = Window.partitionBy(*keys).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (sizes
@@ -151,17 +175,20 @@ def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[ColumnO
 
 
 def global_row_number(df: DataFrame, order: Sequence[ColumnOrName], col_name: str = "rank",
-                      num_partitions: int | None = None) -> DataFrame:
+                      bucket_by: str | None = None, descending: bool = False,
+                      num_buckets: int | None = None) -> DataFrame:
     """Number all rows 1..n by ``order`` without moving them into one partition.
 
-    Rows are range-partitioned on the order (partition i holds the i-th range), numbered
-    within their partition, and shifted by the row count of all earlier partitions. The
-    offsets table has one row per partition and is broadcast.
+    ``bucket_by`` names the numeric column that leads ``order`` (``descending`` when it is
+    sorted high to low). Rows are cut into value buckets of it (``value_buckets``),
+    numbered within their bucket, and shifted by the row count of all earlier buckets; the
+    offsets table has one row per bucket and is broadcast. Without ``bucket_by`` all rows
+    share one bucket, which suits only small tables.
     """
     order_cols = _cols(order)
-    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order_cols).withColumn("__pid", F.spark_partition_id())
-    local = ranged.withColumn("__rn", F.row_number().over(Window.partitionBy("__pid").orderBy(*order_cols)))
+    bucket = value_buckets(df, bucket_by, num_buckets, descending) if bucket_by else F.lit(0)
+    local = (df.withColumn("__pid", bucket)
+               .withColumn("__rn", F.row_number().over(Window.partitionBy("__pid").orderBy(*order_cols))))
     sizes = local.groupBy("__pid").agg(F.max("__rn").alias("__size"))
     offsets = sizes.withColumn(
         "__offset",
@@ -178,5 +205,6 @@ def frequency_codes(df: DataFrame, column: str, code_col: str, start: int = 0) -
     NULL values get no code. Codes start at ``start`` and are doubles.
     """
     counts = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("__count"))
-    numbered = global_row_number(counts, [F.desc("__count"), F.asc(column)], "__code")
+    numbered = global_row_number(counts, [F.desc("__count"), F.asc(column)], "__code",
+                                 bucket_by="__count", descending=True)
     return numbered.select(column, (F.col("__code") - 1 + start).cast("double").alias(code_col))

@@ -224,7 +224,8 @@ def prepared_state_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = cleaned_rows(spark, data_dir)
     per_state = clean.groupBy("state").agg(F.avg(SALARY).alias("avg_salary"),
                                            F.count(F.lit(1)).alias("jobs"))
-    ranked = global_row_number(per_state, [F.desc("avg_salary"), F.asc("state")], "rank")
+    ranked = global_row_number(per_state, [F.desc("avg_salary"), F.asc("state")], "rank",
+                               bucket_by="avg_salary", descending=True)
     path = output_path(spark, "prepared_state_ranking")
     path = write_parquet(ranked.select("state", "avg_salary", "jobs", "rank"), path + "/table")
     table = spark.read.parquet(path)
