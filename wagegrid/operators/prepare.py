@@ -82,19 +82,19 @@ def salary_median(df: DataFrame, salary: str = SALARY) -> DataFrame:
     return global_nearest_rank(df.select(salary), salary, [0.5], ["median"])
 
 
-def impute_salary(df: DataFrame, median: DataFrame | None = None, salary: str = SALARY) -> DataFrame:
+def impute_salary(df: DataFrame, median: float | None = None, salary: str = SALARY) -> DataFrame:
     """Flag salary_source ('Original' / 'Imputed') and fill NULL salaries with one constant.
 
-    ``median`` is a one-row DataFrame with column ``median``; by default the lower median
-    of ``df`` itself. Passing one fitted elsewhere (training rows) avoids leakage.
+    ``median`` defaults to the lower median of ``df`` itself, computed first (one small
+    job) and then written into the plan as a literal. Passing one fitted elsewhere
+    (training rows) avoids leakage.
     """
-    stats = median if median is not None else salary_median(df, salary)
-    flagged = df.withColumn("salary_source",
-                            F.when(F.col(salary).isNull(), F.lit("Imputed")).otherwise(F.lit("Original")))
-    # One-row table: broadcasting it is bounded by construction.
-    return (flagged.crossJoin(F.broadcast(stats.select("median")))
-                   .withColumn(salary, F.coalesce(F.col(salary), F.col("median")))
-                   .drop("median"))
+    if median is None:
+        median = salary_median(df, salary).first()["median"]
+    return df.withColumns({
+        "salary_source": F.when(F.col(salary).isNull(), F.lit("Imputed")).otherwise(F.lit("Original")),
+        salary: F.coalesce(F.col(salary), F.lit(median).cast("double")),
+    })
 
 
 def bucket_rare(df: DataFrame, column: str = "title", code_col: str = "title_idx_num",
@@ -145,17 +145,11 @@ def clean_rows(postings: DataFrame, lo: float = SALARY_BOUNDS[0], hi: float = SA
     derived; codes not yet assigned.
 
     ``current`` (deduplicated rows) and ``median`` (of the kept salaries) may be passed in
-    when already computed; the median then enters the plan as a literal.
+    when already computed.
     """
     current = current if current is not None else current_rows(postings)
     kept = drop_salary_outliers(current, lo, hi)
-    if median is None:
-        imputed = kept.transform(impute_salary)
-    else:
-        imputed = kept.withColumns({
-            "salary_source": F.when(F.col(SALARY).isNull(), F.lit("Imputed")).otherwise(F.lit("Original")),
-            SALARY: F.coalesce(F.col(SALARY), F.lit(median).cast("double")),
-        })
+    imputed = impute_salary(kept, median)
     return (imputed.transform(fill_defaults)
                    .transform(add_state)
                    .select("job_id", "title", "formatted_work_type", "remote_allowed", LEVEL, SALARY,

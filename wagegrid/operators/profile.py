@@ -92,14 +92,17 @@ def missing_values(df: DataFrame, blank_is_missing: bool = False) -> DataFrame:
 
 def duplicate_keys(df: DataFrame, key: str = "job_id") -> DataFrame:
     """rows, distinct_keys, duplicate_rows = rows - distinct_keys, and exact_copies = rows
-    minus the number of distinct whole rows (NULLs equal)."""
-    key_stats = df.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(F.col(key)).alias("distinct_keys"))
-    # Whole-row groups, combined map-side; a group of m identical rows holds m - 1 copies.
-    copies = (df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__m"))
-                .agg(F.coalesce(F.sum(F.col("__m") - 1), F.lit(0)).cast("long").alias("exact_copies")))
-    return key_stats.crossJoin(copies).select(
-        "rows", "distinct_keys", (F.col("rows") - F.col("distinct_keys")).alias("duplicate_rows"),
-        "exact_copies")
+    minus the number of distinct whole rows (NULLs equal).
+
+    One pass: whole rows are grouped (combined map-side, so copies collapse before the
+    shuffle); each group of m identical rows holds m - 1 copies and one key.
+    """
+    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__m"))
+    stats = groups.agg(F.coalesce(F.sum("__m"), F.lit(0)).cast("long").alias("rows"),
+                       F.count_distinct(F.col(key)).alias("distinct_keys"),
+                       F.coalesce(F.sum(F.col("__m") - 1), F.lit(0)).cast("long").alias("exact_copies"))
+    return stats.select("rows", "distinct_keys", (F.col("rows") - F.col("distinct_keys")).alias("duplicate_rows"),
+                        "exact_copies")
 
 
 def _value_counts_per_column(df: DataFrame, columns: Sequence[str]) -> DataFrame:

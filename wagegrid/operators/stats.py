@@ -34,7 +34,7 @@ def _cols(cols: Sequence[ColumnOrName]) -> list[Column]:
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on ``keys`` treating NULL keys as equal (NULL is a group of its own)."""
     if not keys:
-        return left.crossJoin(right) if how == "inner" else left.join(right, how=how)
+        raise ValueError("null_safe_join needs at least one key")
     r = right.select(*[F.col(k).alias(f"__r_{k}") for k in keys],
                      *[c for c in right.columns if c not in keys])
     cond = None
@@ -44,16 +44,6 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(r, cond, how).drop(*[f"__r_{k}" for k in keys])
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
-    """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows.
-
-    The count runs on a bounded prefix (``limit(max_rows + 1)``). Larger tables stay a
-    regular shuffle join, where adaptive execution can still split skewed keys.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def value_counts(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """(keys..., value, n) over rows with a non-NULL value; combined map-side."""
     return (df.where(F.col(value).isNotNull())
