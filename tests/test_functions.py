@@ -221,3 +221,14 @@ def test_basics(spark):
     assert basics.sql_over(nums, "SELECT count(v) AS n FROM {rows}").first()["n"] == 1
     parts = basics.random_split(spark.range(1000), (0.8, 0.2), 42)
     assert sum(p.count() for p in parts) == 1000
+
+
+def test_row_number_within_groups_over_buckets(spark):
+    rows = [("hot", i % 50, i) for i in range(3000)] + [("cold", i, i) for i in range(5)] + [(None, 1, 0)]
+    df = spark.createDataFrame(rows, "k string, v long, id long")
+    got = global_row_number(df, [F.desc("v"), F.asc("id")], "r", bucket_by="v", descending=True,
+                            num_buckets=6, keys=["k"]).collect()
+    for key in ["hot", "cold", None]:
+        mine = sorted((r["r"], -r["v"], r["id"]) for r in got if r["k"] == key)
+        assert [m[0] for m in mine] == list(range(1, len(mine) + 1))
+        assert [m[1:] for m in mine] == sorted(m[1:] for m in mine)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wagegrid.functions import UNKNOWN, epoch_ms_to_timestamp, extract_state
-from wagegrid.operators.stats import frequency_codes, global_nearest_rank, top_k
+from wagegrid.operators.stats import frequency_codes_by_column, global_nearest_rank, top_k
 
 SALARY = "normalized_salary"
 LEVEL = "formatted_experience_level"
@@ -112,12 +112,16 @@ def bucket_rare(df: DataFrame, column: str = "title", code_col: str = "title_idx
 
 def index_by_frequency(df: DataFrame, columns: Sequence[str], suffix: str = "_idx") -> DataFrame:
     """Add ``<column><suffix>``: 0.0 for the most frequent value, ties by value; NULL stays
-    NULL. Each code table has one row per distinct value; adaptive execution broadcasts it
-    when its measured size is small and keeps a shuffle join otherwise."""
+    NULL. All columns are counted and coded in one pass; each column's code table has one
+    row per distinct value, and adaptive execution broadcasts it when its measured size is
+    small, keeping a shuffle join otherwise."""
+    codes = frequency_codes_by_column(df, columns)
     out = df
     for c in columns:
-        codes = frequency_codes(df, c, f"{c}{suffix}")
-        out = out.join(codes, c, "left")
+        table = codes.where(F.col("column") == F.lit(c)).select(
+            F.col("value").alias(f"__v_{c}"), F.col("code").alias(f"{c}{suffix}"))
+        out = (out.join(table, F.col(c).cast("string") == F.col(f"__v_{c}"), "left")
+                  .drop(f"__v_{c}"))
     return out
 
 

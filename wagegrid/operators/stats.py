@@ -166,35 +166,41 @@ def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[ColumnO
 
 def global_row_number(df: DataFrame, order: Sequence[ColumnOrName], col_name: str = "rank",
                       bucket_by: str | None = None, descending: bool = False,
-                      num_buckets: int | None = None) -> DataFrame:
-    """Number all rows 1..n by ``order`` without moving them into one partition.
+                      num_buckets: int | None = None, keys: Sequence[str] = ()) -> DataFrame:
+    """Number rows 1..n by ``order`` (within each group of ``keys``, if given) without
+    moving a whole table or group into one partition.
 
     ``bucket_by`` names the numeric column that leads ``order`` (``descending`` when it is
     sorted high to low). Rows are cut into value buckets of it (``value_buckets``),
-    numbered within their bucket, and shifted by the row count of all earlier buckets; the
-    offsets table has one row per bucket and is broadcast. Without ``bucket_by`` all rows
-    share one bucket, which suits only small tables.
+    numbered within their (group, bucket) slice, and shifted by the sizes of the group's
+    earlier slices; the offsets table has one row per slice. Without ``bucket_by`` each
+    group is one slice, which suits only small groups.
     """
+    keys = list(keys)
     order_cols = _cols(order)
     bucket = value_buckets(df, bucket_by, num_buckets, descending) if bucket_by else F.lit(0)
     local = (df.withColumn("__pid", bucket)
-               .withColumn("__rn", F.row_number().over(Window.partitionBy("__pid").orderBy(*order_cols))))
-    sizes = local.groupBy("__pid").agg(F.max("__rn").alias("__size"))
-    offsets = sizes.withColumn(
-        "__offset",
-        F.coalesce(F.sum("__size").over(Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)))
-    return (local.join(F.broadcast(offsets.select("__pid", "__offset")), "__pid")
-                 .withColumn(col_name, (F.col("__offset") + F.col("__rn")).cast("int"))
-                 .drop("__pid", "__rn", "__offset"))
-
-
-def frequency_codes(df: DataFrame, column: str, code_col: str, start: int = 0) -> DataFrame:
-    """(column, code_col): codes by descending frequency, ties by value ascending.
-
-    NULL values get no code. Codes start at ``start`` and are doubles.
-    """
-    counts = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("__count"))
-    numbered = global_row_number(counts, [F.desc("__count"), F.asc(column)], "__code",
-                                 bucket_by="__count", descending=True)
-    return numbered.select(column, (F.col("__code") - 1 + start).cast("double").alias(code_col))
+               .withColumn("__rn", F.row_number().over(Window.partitionBy("__pid", *keys).orderBy(*order_cols))))
+    sizes = local.groupBy("__pid", *keys).agg(F.max("__rn").alias("__size"))
+    earlier = Window.partitionBy(*keys).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.withColumn("__offset", F.coalesce(F.sum("__size").over(earlier), F.lit(0))).drop("__size")
+    if keys:
+        joined = null_safe_join(local, offsets, ["__pid", *keys])
+    else:
+        # One row per bucket: bounded by the bucket count.
+        joined = local.join(F.broadcast(offsets), "__pid")
+    return (joined.withColumn(col_name, (F.col("__offset") + F.col("__rn")).cast("int"))
+                  .drop("__pid", "__rn", "__offset"))
+
+
+def frequency_codes_by_column(df: DataFrame, columns: Sequence[str], start: int = 0) -> DataFrame:
+    """(column, value, code) for several columns from one pass: codes by descending
+    frequency within each column, ties by value ascending, from ``start``; NULL values get
+    no code. Values are compared as text."""
+    pairs = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in columns
+    ])).alias("__kv")).select("__kv.column", "__kv.value").where(F.col("value").isNotNull())
+    counts = pairs.groupBy("column", "value").agg(F.count(F.lit(1)).alias("__count"))
+    numbered = global_row_number(counts, [F.desc("__count"), F.asc("value")], "__code",
+                                 bucket_by="__count", descending=True, keys=["column"])
+    return numbered.select("column", "value", (F.col("__code") - 1 + start).cast("double").alias("code"))
