@@ -232,3 +232,11 @@ def test_row_number_within_groups_over_buckets(spark):
         mine = sorted((r["r"], -r["v"], r["id"]) for r in got if r["k"] == key)
         assert [m[0] for m in mine] == list(range(1, len(mine) + 1))
         assert [m[1:] for m in mine] == sorted(m[1:] for m in mine)
+
+
+def test_bucket_rare_min_count(spark):
+    df = postings_rows(spark, [{"job_id": i, "title": t} for i, t in enumerate(["a", "a", "a", "b", "b", "c", None])])
+    codes = {r["title"]: r["title_idx_num"] for r in prepare.bucket_rare(df, top_n=None, min_count=2).collect()}
+    assert codes == {"a": 1.0, "b": 2.0, "c": 0.0, None: 0.0}
+    top1 = {r["title"]: r["title_idx_num"] for r in prepare.bucket_rare(df, top_n=1).collect()}
+    assert top1 == {"a": 1.0, "b": 0.0, "c": 0.0, None: 0.0}

@@ -85,3 +85,26 @@ def test_predictions_are_finite_and_centred(spark, vectors):
     preds = [r["predicted_salary"] for r in modelling.predict_missing_salaries(spark, data_dir(DATASET)).collect()]
     assert preds and all(math.isfinite(p) for p in preds)
     assert abs(np.mean(preds) - y.mean()) <= 0.25 * y.mean()
+
+
+def test_planted_linear_salary_is_learned(spark):
+    # Made-up rows: salary is an exact linear function of the codes and the remote flag.
+    rows = []
+    for i in range(400):
+        s, w, t, e, r = i % 7, i % 3, i % 5, float(i % 4), float(i % 2)
+        salary = 50000 + 3000 * s + 7000 * w - 2000 * t + 4000 * e + 10000 * r
+        rows.append(("f", i, "Original", float(salary), float(s), float(w), float(t), e, r))
+    df = spark.createDataFrame(rows, "file_name string, line_no long, salary_source string, normalized_salary double, "
+                                     "state_idx_num double, formatted_work_type_idx_num double, title_idx_num double, "
+                                     "formatted_experience_level_idx_num double, remote_allowed double")
+    from pyspark.ml.regression import LinearRegression
+
+    from wagegrid.operators import ml
+    split = ml.hashed_split(df)
+    model = ml.fit_salary_model(split.where("split = 'train'"),
+                                estimator=LinearRegression(featuresCol="features", labelCol="normalized_salary",
+                                                           solver="normal"))
+    rmse, r2 = ml.regression_metrics(model.transform(split.where("split = 'test'")))
+    assert rmse < 1.0 and r2 > 0.999999
+    tuned = ml.fit_salary_model(split.where("split = 'train'"))
+    assert ml.regression_metrics(tuned.transform(split.where("split = 'test'")))[1] > 0.99

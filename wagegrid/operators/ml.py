@@ -172,14 +172,24 @@ def regression_metrics(scored: DataFrame, label: str = LABEL, prediction: str =
     return ev.setMetricName("rmse").evaluate(scored), ev.setMetricName("r2").evaluate(scored)
 
 
-def fit_salary_model(train: DataFrame, grid: tuple[float, ...] = RIDGE_GRID, seed: int = SPLIT_SEED) -> PipelineModel:
-    """Fit the whole pipeline on ``train`` only; the ridge strength is chosen by RMSE on a
-    seeded 80/20 validation split of the training rows, then refitted on all of them."""
+def fit_salary_model(train: DataFrame, grid: tuple[float, ...] = RIDGE_GRID, seed: int = SPLIT_SEED,
+                     estimator=None) -> PipelineModel:
+    """Fit the whole pipeline on ``train`` only.
+
+    By default the last stage is a ridge regression whose strength is chosen by RMSE on a
+    seeded 80/20 validation split of the training rows, then refitted on all of them. Any
+    other ``pyspark.ml`` regressor reading ``features`` and ``normalized_salary`` can be
+    passed as ``estimator``; it is fitted as given.
+    """
+    rows = unseen_as_invalid(train)
+    if estimator is not None:
+        stages = [one_hot_encoder("keep"), assembler(), scaler(), estimator]
+        return Pipeline(stages=stages).fit(rows)
     pipeline, lr = salary_model()
     params = ParamGridBuilder().addGrid(lr.regParam, list(grid)).build()
     tuner = TrainValidationSplit(estimator=pipeline, estimatorParamMaps=params,
                                  evaluator=RegressionEvaluator(labelCol=LABEL, metricName="rmse"),
                                  trainRatio=0.8, seed=seed, parallelism=4)
-    best = tuner.fit(unseen_as_invalid(train))
+    best = tuner.fit(rows)
     log.info("salary model: validation RMSE by ridge strength %s", dict(zip(grid, best.validationMetrics)))
     return best.bestModel

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wagegrid.functions import UNKNOWN, epoch_ms_to_timestamp, extract_state
-from wagegrid.operators.stats import frequency_codes_by_column, global_nearest_rank, top_k
+from wagegrid.operators.stats import frequency_codes_by_column, global_nearest_rank, global_row_number, top_k
 
 SALARY = "normalized_salary"
 LEVEL = "formatted_experience_level"
@@ -98,15 +98,25 @@ def impute_salary(df: DataFrame, median: float | None = None, salary: str = SALA
 
 
 def bucket_rare(df: DataFrame, column: str = "title", code_col: str = "title_idx_num",
-                top_n: int = TOP_TITLES) -> DataFrame:
-    """Codes 1..top_n for the most frequent values (ties by value), 0 for all others.
+                top_n: int | None = TOP_TITLES, min_count: int | None = None) -> DataFrame:
+    """Codes 1, 2, ... for frequent values (by count, ties by value), 0 for all others.
 
-    The top-n table has at most ``top_n`` rows, so it is broadcast.
+    ``top_n`` keeps the most frequent values; ``min_count`` keeps values seen at least that
+    often; with both, a value must pass both. NULL values always get 0. With ``top_n`` the
+    code table has at most ``top_n`` rows and is broadcast; without it the table can be
+    large and is ranked over value buckets and joined by a regular (adaptive) join.
     """
     counts = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("__count"))
-    top = (top_k(counts, [F.desc("__count"), F.asc(column)], top_n, "__code")
-           .select(column, F.col("__code").cast("double").alias(code_col)))
-    return (df.join(F.broadcast(top), column, "left")
+    if min_count is not None:
+        counts = counts.where(F.col("__count") >= F.lit(min_count))
+    order = [F.desc("__count"), F.asc(column)]
+    if top_n is not None:
+        codes = F.broadcast(top_k(counts, order, top_n, "__code")
+                            .select(column, F.col("__code").cast("double").alias(code_col)))
+    else:
+        codes = (global_row_number(counts, order, "__code", bucket_by="__count", descending=True)
+                 .select(column, F.col("__code").cast("double").alias(code_col)))
+    return (df.join(codes, column, "left")
               .withColumn(code_col, F.coalesce(F.col(code_col), F.lit(0.0))))
 
 
