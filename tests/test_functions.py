@@ -23,7 +23,7 @@ from wagegrid.operators.stats import (
     global_row_number,
     nearest_rank_quantiles,
     top_k,
-    value_buckets,
+    with_value_buckets,
 )
 from wagegrid.sources.tables import POSTINGS_SCHEMA
 
@@ -203,7 +203,7 @@ def test_quantiles_of_a_hot_group_spread_over_partitions(spark):
     for key in ["hot", "cold", None]:
         vals = [v for k, v in rows if k == key]
         assert got[key] == (nearest(vals, 0.5), nearest(vals, 0.9), len(vals))
-    buckets = df.select(value_buckets(df, "v", 8).alias("b"), "k").where(F.col("k") == "hot")
+    buckets = with_value_buckets(df, "v", "b", 8).where(F.col("k") == "hot")
     assert buckets.select("b").distinct().count() > 1
 
 
@@ -240,3 +240,12 @@ def test_bucket_rare_min_count(spark):
     assert codes == {"a": 1.0, "b": 2.0, "c": 0.0, None: 0.0}
     top1 = {r["title"]: r["title_idx_num"] for r in prepare.bucket_rare(df, top_n=1).collect()}
     assert top1 == {"a": 1.0, "b": 0.0, "c": 0.0, None: 0.0}
+
+
+def test_value_buckets_follow_order(spark):
+    df = spark.createDataFrame([(float(x),) for x in range(100)] + [(float("nan"),)], "v double")
+    up = sorted((r["v"], r["b"]) for r in with_value_buckets(df, "v", "b", 4).collect() if r["v"] == r["v"])
+    assert [b for _, b in up] == sorted(b for _, b in up) and up[-1][1] > up[0][1]
+    rows = with_value_buckets(df, "v", "b", 4, descending=True).collect()
+    nan_bucket = [r["b"] for r in rows if r["v"] != r["v"]][0]
+    assert nan_bucket == min(r["b"] for r in rows)

@@ -20,6 +20,7 @@ import math
 from collections.abc import Sequence
 from decimal import Decimal
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -51,27 +52,35 @@ def value_counts(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
               .agg(F.count(F.lit(1)).alias("__n")))
 
 
-def value_buckets(df: DataFrame, value: str, buckets: int | None = None, descending: bool = False) -> Column:
-    """A deterministic bucket number for each row, by ranges of the numeric ``value``.
+def with_value_buckets(df: DataFrame, value: str, out: str, buckets: int | None = None,
+                       descending: bool = False) -> DataFrame:
+    """Add ``out``: a deterministic bucket number for each row, by ranges of the numeric,
+    non-NULL ``value``.
 
     Approximate quantile boundaries of ``value`` are computed once (one small job) and
-    written into the plan as literals, so the bucket is a pure function of the row: every
-    branch of a plan, and every retried task, assigns the same bucket. Buckets follow the
-    value order (reversed with ``descending``); NULLs sort first ascending, last descending,
-    and NaN sorts above every number. Non-numeric columns get a single bucket.
+    fixed in the plan, so the bucket is a pure function of the row: every branch of a
+    plan, and every retried task, assigns the same bucket. MLlib's ``Bucketizer`` places a
+    row by binary search over the boundaries. Buckets follow the value order (reversed
+    with ``descending``); NaN sorts above every number. Non-numeric columns get one bucket.
     """
     buckets = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     numeric = isinstance(df.schema[value].dataType, T.NumericType)
-    if buckets <= 1 or not numeric:
-        return F.lit(0)
-    probs = [i / buckets for i in range(1, buckets)]
-    found = df.agg(F.percentile_approx(F.col(value).cast("double"), probs, 10000)).first()[0] or []
-    bounds = sorted({float(b) for b in found if b is not None and not math.isnan(b)})
+    bounds: list[float] = []
+    if buckets > 1 and numeric:
+        probs = [i / buckets for i in range(1, buckets)]
+        found = df.agg(F.percentile_approx(F.col(value).cast("double"), probs, 10000)).first()[0] or []
+        bounds = sorted({float(b) for b in found if b is not None and math.isfinite(b)})
     if not bounds:
-        return F.lit(0)
-    above = F.aggregate(F.array(*[F.lit(b) for b in bounds]), F.lit(0),
-                        lambda acc, b: acc + F.when(F.col(value) > b, F.lit(1)).otherwise(F.lit(0)))
-    return F.lit(len(bounds)) - above if descending else above
+        return df.withColumn(out, F.lit(0))
+    splits = [float("-inf"), *bounds, float("inf")]
+    source = f"__bucket_source_{out}"
+    bucketizer = Bucketizer(splits=splits, inputCol=source, outputCol=f"__bucket_{out}", handleInvalid="keep")
+    placed = bucketizer.transform(df.withColumn(source, F.col(value).cast("double")))
+    index = F.col(f"__bucket_{out}").cast("int")
+    # Bucketizer keeps NaN in one extra bucket after the last range.
+    last = len(splits) - 1
+    number = F.lit(last) - index if descending else index
+    return placed.withColumn(out, number).drop(source, f"__bucket_{out}")
 
 
 def nearest_rank_quantiles(
@@ -89,7 +98,7 @@ def nearest_rank_quantiles(
     non-NULL value do not appear (with no keys: one row of NULLs).
 
     Rows are reduced to (keys, value, count) with a map-side combine. The distinct values
-    are then cut into value buckets (``value_buckets``), so one group may span several
+    are then cut into value buckets (``with_value_buckets``), so one group may span several
     buckets: each (bucket, group) slice keeps running counts of its own, and a small table
     of slice sizes supplies the offset of every slice. A group holding a third of the rows
     is spread over many tasks like any other range of values.
@@ -100,7 +109,7 @@ def nearest_rank_quantiles(
     keys = list(keys)
     names = list(names) if names is not None else [f"q{i}" for i in range(len(probs))]
     counts = value_counts(df, keys, value)
-    bucketed = counts.withColumn("__pid", value_buckets(counts, value))
+    bucketed = with_value_buckets(counts, value, "__pid")
     slice_running = (Window.partitionBy("__pid", *keys).orderBy(value)
                      .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = bucketed.withColumn("__local", F.sum("__n").over(slice_running))
@@ -171,15 +180,16 @@ def global_row_number(df: DataFrame, order: Sequence[ColumnOrName], col_name: st
     moving a whole table or group into one partition.
 
     ``bucket_by`` names the numeric column that leads ``order`` (``descending`` when it is
-    sorted high to low). Rows are cut into value buckets of it (``value_buckets``),
+    sorted high to low). Rows are cut into value buckets of it (``with_value_buckets``),
     numbered within their (group, bucket) slice, and shifted by the sizes of the group's
     earlier slices; the offsets table has one row per slice. Without ``bucket_by`` each
     group is one slice, which suits only small groups.
     """
     keys = list(keys)
     order_cols = _cols(order)
-    bucket = value_buckets(df, bucket_by, num_buckets, descending) if bucket_by else F.lit(0)
-    local = (df.withColumn("__pid", bucket)
+    bucketed = (with_value_buckets(df, bucket_by, "__pid", num_buckets, descending) if bucket_by
+                else df.withColumn("__pid", F.lit(0)))
+    local = (bucketed
                .withColumn("__rn", F.row_number().over(Window.partitionBy("__pid", *keys).orderBy(*order_cols))))
     sizes = local.groupBy("__pid", *keys).agg(F.max("__rn").alias("__size"))
     earlier = Window.partitionBy(*keys).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
