@@ -42,6 +42,7 @@ CASES = {
     "repost_lag_by_company": (pr.repost_lag_by_company, pr.REPOST_LAG_BY_COMPANY_SQL),
     "table_overview": (pp.table_overview, pp.TABLE_OVERVIEW_SQL),
     "missing_values": (pp.missing_values, pp.MISSING_VALUES_SQL),
+    "column_profile": (pp.column_profile, pp.COLUMN_PROFILE_SQL),
     "duplicate_job_ids": (pp.duplicate_job_ids, pp.DUPLICATE_JOB_IDS_SQL),
     "top_values": (pp.top_values, pp.TOP_VALUES_SQL),
     "top_entities": (pp.top_entities, pp.TOP_ENTITIES_SQL),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wagegrid.operators import profile, salary
 from wagegrid.plans.postings_reports import MONTH_SQL, jvm_trim_sql
-from wagegrid.sources.tables import POSTINGS_COLUMNS, read_postings
+from wagegrid.sources.tables import POSTINGS_COLUMNS, POSTINGS_SCHEMA, read_postings
 
 
 def table_overview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +33,13 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.column_profile(read_postings(spark, data_dir))
 
 
+COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{f.name}' AS column, CAST({i + 1} AS INTEGER) AS position, '{f.dataType.simpleString()}' AS type, "
+    f"true AS nullable, count({f.name}) AS non_null FROM postings"
+    for i, f in enumerate(POSTINGS_SCHEMA.fields)
+)
+
+
 def missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing count and percentage of every column (NULL only)."""
     return profile.missing_values(read_postings(spark, data_dir), blank_is_missing=False)
