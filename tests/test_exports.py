@@ -23,6 +23,14 @@ def number(text):
     return float(text) if text is not None and DECIMAL.match(text) else None
 
 
+def lenient_number(text):
+    """Text as a double the way a JVM double parse reads it ('NaN' and '1e3' parse)."""
+    try:
+        return float(text) if text.strip() == text and text else None
+    except ValueError:
+        return None
+
+
 def jvm_strip(text):
     return re.sub(r"^[\x00-\x20]+|[\x00-\x20]+$", "", text)
 
@@ -105,17 +113,21 @@ def test_export_state_salaries(spark, dataset):
         state = jvm_strip(state.replace('"', "")) if state is not None else ""
         state = state or "Unknown"
         sal = bound(names, fields, "normalized_salary")
-        sal = number(jvm_strip(sal.replace('"', ""))) if sal is not None else None
+        sal = lenient_number(jvm_strip(sal.replace('"', ""))) if sal is not None else None
         sums[state][0] += sal if sal is not None else 0.0
         sums[state][1] += 1
     avgs = {s: t / c for s, (t, c) in sums.items()}
-    order = sorted(avgs, key=lambda s: (-avgs[s], s.encode("utf-8")))
+    # NaN ranks above every number, then by state.
+    order = sorted(avgs, key=lambda s: (not math.isnan(avgs[s]), -avgs[s] if not math.isnan(avgs[s]) else 0,
+                                        s.encode("utf-8")))
     want = [(s, avgs[s], i + 1) for i, s in enumerate(order)]
     got = export_reports.export_state_salaries(spark, data_dir(dataset))
     assert_same_rows(got.collect(), want)
     ranked = spark.read.text(spark.conf.get("wagegrid.output.dir") + "/export_state_salaries/ranked").collect()
     amounts = [float(next(csv.reader([r[0]]))[1]) for r in ranked]
-    assert len(ranked) == len(want) and amounts == sorted(amounts, reverse=True)
+    numbers = [a for a in amounts if not math.isnan(a)]
+    assert len(ranked) == len(want) and numbers == sorted(numbers, reverse=True)
+    assert amounts[:len(amounts) - len(numbers)] == [a for a in amounts if math.isnan(a)]
 
 
 @pytest.mark.parametrize("dataset", DATASETS)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wagegrid.functions import UNKNOWN, jvm_trim, parse_decimal, strip_quotes
+from wagegrid.functions import UNKNOWN, double_or_zero, jvm_trim, parse_decimal, strip_quotes
 from wagegrid.operators.basics import sql_over
 from wagegrid.operators.stats import global_row_number
 from wagegrid.sources.line_csv import (
@@ -79,11 +79,13 @@ def state_salaries(lines: DataFrame) -> DataFrame:
     """Per state of the cleaned-jobs export: mean salary and rank (1 = highest).
 
     The lenient reading: every double quote is removed and fields are trimmed; a missing
-    or blank state is 'Unknown'; a salary that is not a number counts as 0.0.
+    or blank state is 'Unknown'; the salary is read with Spark's cast to double, and text
+    that does not parse counts as 0.0. The cast accepts 'NaN', so a state with a NaN line
+    averages NaN, which ranks above every number.
     """
     rows = data_lines(lines)
     state = F.coalesce(F.nullif(strip_quotes(field_by_name("state")), F.lit("")), F.lit(UNKNOWN))
-    salary = F.coalesce(parse_decimal(strip_quotes(field_by_name("normalized_salary"))), F.lit(0.0))
+    salary = double_or_zero(strip_quotes(field_by_name("normalized_salary")))
     per_state = (rows.select(state.alias("state"), salary.alias("salary"))
                      .groupBy("state").agg(F.avg("salary").alias("avg_salary")))
     return global_row_number(per_state, [F.desc("avg_salary"), F.asc("state")], "rank",
