@@ -4,6 +4,10 @@ available input, and returns the final table.
 Outputs and checkpoints live under the session's output root, in a folder per job and per
 input folder. Running a job again resumes from its checkpoint and leaves the tables as
 they were; a new input folder starts a new stream.
+
+With ``available_now=False`` a job starts its streaming queries with the default
+micro-batch trigger and returns them (a ``StreamingQuery`` or a list of them) instead of a
+table, for long-running use; stopping and calling the job again resumes.
 """
 
 from __future__ import annotations
