@@ -108,3 +108,26 @@ def test_planted_linear_salary_is_learned(spark):
     assert rmse < 1.0 and r2 > 0.999999
     tuned = ml.fit_salary_model(split.where("split = 'train'"))
     assert ml.regression_metrics(tuned.transform(split.where("split = 'test'")))[1] > 0.99
+
+
+def test_feature_vectors_match_brute_force(spark):
+    from wagegrid.operators import ml
+    from wagegrid.operators.exports import job_rows
+    from wagegrid.sources.tables import read_job_lines
+
+    kept = ml.whole_codes(ml.modelling_rows(job_rows(read_job_lines(spark, data_dir(DATASET))))).collect()
+    sizes = [int(max(r[c] for r in kept)) for c in ml.ONE_HOT_INPUTS]
+
+    def expected(r):
+        out = []
+        for c, size in zip(ml.ONE_HOT_INPUTS, sizes):
+            block = [0.0] * size
+            if int(r[c]) < size:
+                block[int(r[c])] = 1.0
+            out += block
+        return out + [r["formatted_experience_level_idx_num"], r["remote_allowed"]]
+
+    want = {(r["file_name"], r["line_no"]): (expected(r), r["normalized_salary"]) for r in kept}
+    got = {(r["file_name"], r["line_no"]): (list(r["features_raw"]), r["label"])
+           for r in modelling.feature_vectors(spark, data_dir(DATASET)).collect()}
+    assert got == want
