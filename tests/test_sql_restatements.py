@@ -40,6 +40,7 @@ CASES = {
     "remote_share_by_state": (pr.remote_share_by_state, pr.REMOTE_SHARE_BY_STATE_SQL),
     "days_open_by_work_type": (pr.days_open_by_work_type, pr.DAYS_OPEN_BY_WORK_TYPE_SQL),
     "repost_lag_by_company": (pr.repost_lag_by_company, pr.REPOST_LAG_BY_COMPANY_SQL),
+    "salary_by_company_size": (pr.salary_by_company_size, pr.SALARY_BY_COMPANY_SIZE_SQL),
     "table_overview": (pp.table_overview, pp.TABLE_OVERVIEW_SQL),
     "missing_values": (pp.missing_values, pp.MISSING_VALUES_SQL),
     "column_profile": (pp.column_profile, pp.COLUMN_PROFILE_SQL),

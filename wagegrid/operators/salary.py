@@ -256,3 +256,30 @@ def remote_share_by_state(postings: DataFrame) -> DataFrame:
               .agg(F.count(F.lit(1)).alias("postings"),
                    F.count_if(F.col("remote_allowed") == F.lit(1.0)).alias("remote")))
     return counts.withColumn("pct", percent_of("remote", "postings"))
+
+
+# Company size buckets by number of postings: (label, smallest size), smallest first.
+COMPANY_SIZE_BUCKETS = [("1", 1), ("2-9", 2), ("10-99", 10), ("100+", 100)]
+
+
+def salary_by_company_size(postings: DataFrame) -> DataFrame:
+    """Average salary by how many postings a company has, bucketed by COMPANY_SIZE_BUCKETS.
+
+    Postings are counted per company (NULL names left out) with a map-side combine, and
+    companies are then summed per size bucket: size_bucket, companies, postings, salaried,
+    avg_salary (mean of the non-NULL salaries of all postings in the bucket).
+    """
+    per_company = (postings.where(F.col("company_name").isNotNull())
+                           .groupBy("company_name")
+                           .agg(F.count(F.lit(1)).alias("postings"),
+                                F.count(SALARY).alias("salaried"),
+                                F.sum(SALARY).alias("salary_sum")))
+    bucket = None
+    for label, smallest in reversed(COMPANY_SIZE_BUCKETS):
+        bucket = (F.when(F.col("postings") >= smallest, F.lit(label)) if bucket is None
+                  else bucket.when(F.col("postings") >= smallest, F.lit(label)))
+    return (per_company.groupBy(bucket.alias("size_bucket"))
+                       .agg(F.count(F.lit(1)).alias("companies"),
+                            F.sum("postings").alias("postings"),
+                            F.sum("salaried").alias("salaried"),
+                            (F.sum("salary_sum") / F.sum("salaried")).alias("avg_salary")))

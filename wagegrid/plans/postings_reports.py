@@ -328,3 +328,22 @@ SELECT company_name AS company, count(*) AS postings,
                 THEN (listed_time - original_listed_time) / 86400000.0 END) AS avg_repost_days
 FROM postings WHERE company_name IS NOT NULL GROUP BY 1
 """
+
+
+def salary_by_company_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average salary of postings by the size of their company (1, 2-9, 10-99, 100+ postings)."""
+    return salary.salary_by_company_size(read_postings(spark, data_dir))
+
+
+SALARY_BY_COMPANY_SIZE_SQL = """
+WITH c AS (
+  SELECT company_name, count(*) AS postings, count(normalized_salary) AS salaried,
+         sum(normalized_salary) AS salary_sum
+  FROM postings WHERE company_name IS NOT NULL GROUP BY 1
+)
+SELECT CASE WHEN postings >= 100 THEN '100+' WHEN postings >= 10 THEN '10-99'
+            WHEN postings >= 2 THEN '2-9' ELSE '1' END AS size_bucket,
+       count(*) AS companies, sum(postings) AS postings, sum(salaried) AS salaried,
+       sum(salary_sum) / sum(salaried) AS avg_salary
+FROM c GROUP BY 1
+"""
