@@ -23,9 +23,16 @@ from wagegrid.streaming.sources import stream_parquet_table
 from wagegrid.streaming.upsert import read_current
 
 
-def _folder(spark: SparkSession, job: str, data_dir: str) -> str:
+def _folder(spark: SparkSession, job: str, data_dir: str, stream: DataFrame | None = None) -> str:
+    """Output folder of one stream: per job, per input folder, and per shape of the streamed
+    rows and state store, so a changed query starts a new checkpoint instead of failing to
+    resume an incompatible one."""
     source = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return output_path(spark, job, source)
+    if stream is None:
+        stream = stream_parquet_table(spark, data_dir, "postings", POSTINGS_SCHEMA)
+    provider = spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") or ""
+    shape = hashlib.sha1((stream.schema.json() + provider).encode()).hexdigest()[:8]
+    return output_path(spark, job, f"{source}-{shape}")
 
 
 def _await(queries) -> None:
@@ -36,8 +43,8 @@ def _await(queries) -> None:
 def stream_ingest_postings(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None,
                            available_now: bool = True) -> DataFrame:
     """Validate streamed postings; valid rows go to a table, invalid ones to a quarantine."""
-    root = _folder(spark, "stream_ingest_postings", data_dir)
     postings = stream_parquet_table(spark, data_dir, "postings", POSTINGS_SCHEMA, max_files_per_trigger)
+    root = _folder(spark, "stream_ingest_postings", data_dir, postings)
     queries = jobs.start_ingest(postings, f"{root}/valid", f"{root}/quarantine", f"{root}/_checkpoints",
                                 available_now)
     if not available_now:
@@ -48,9 +55,10 @@ def stream_ingest_postings(spark: SparkSession, data_dir: str, max_files_per_tri
 
 def _keyed_job(spark: SparkSession, data_dir: str, job: str, build, keys, ddl: str,
                max_files_per_trigger: int | None, available_now: bool):
-    root = _folder(spark, job, data_dir)
     postings = stream_parquet_table(spark, data_dir, "postings", POSTINGS_SCHEMA, max_files_per_trigger)
-    query = jobs.start_keyed(build(postings), f"{root}/table", f"{root}/_checkpoint", available_now)
+    aggregated = build(postings)
+    root = _folder(spark, job, data_dir, aggregated)
+    query = jobs.start_keyed(aggregated, f"{root}/table", f"{root}/_checkpoint", available_now)
     if not available_now:
         return query
     query.awaitTermination()
