@@ -3,8 +3,8 @@
 Design notes for large inputs:
 
 * Exact quantiles never gather a group's rows. Rows are first reduced to
-  (group, value, count) with a map-side combine; the distinct values are then sorted by
-  range across partitions, with per-partition offsets, so even a hot group is spread.
+  (group, value, count) with a map-side combine; the distinct values are then cut into
+  value buckets with per-bucket offsets, so even a hot group is spread over many tasks.
 * Top-k uses ``row_number() <= k``: Spark turns it into a limit (``TakeOrderedAndProject``,
   k rows per partition, then k overall) and a per-group ``WindowGroupLimit`` for top-k per
   group, so no full sort happens before the single-partition step.
