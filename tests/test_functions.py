@@ -249,3 +249,14 @@ def test_value_buckets_follow_order(spark):
     rows = with_value_buckets(df, "v", "b", 4, descending=True).collect()
     nan_bucket = [r["b"] for r in rows if r["v"] != r["v"]][0]
     assert nan_bucket == min(r["b"] for r in rows)
+
+
+def test_split_fields_handles_long_quoted_fields(spark):
+    from wagegrid.sources.line_csv import split_fields, unquote
+
+    long_text = "word, " * 6000
+    quoted = 'say ""hi"" ' * 2000
+    df = spark.createDataFrame([(f'a,"{long_text}",b',), (f'"{quoted}",x',)], "line string")
+    rows = df.select(F.transform(split_fields("line"), lambda f: unquote(f)).alias("f")).collect()
+    assert rows[0]["f"] == ["a", long_text, "b"]
+    assert rows[1]["f"] == [quoted.replace('""', '"'), "x"]

@@ -4,7 +4,7 @@ Exports arrive as one row per text line. Parsing stays in Spark SQL expressions:
 
 * each file's header is its first line, found with a per-file ``min_by`` aggregate (one
   small row per file, joined back; adaptive execution broadcasts it when small);
-* a line is split into fields by one regular expression that honours double quotes;
+* a line is split into fields by a small CSV state machine written as a Spark SQL fold;
 * columns bind by header name, per file, through ``array_position``.
 
 Records that span several lines (quoted line breaks) are reassembled from per-line quote
@@ -19,18 +19,44 @@ from pyspark.sql import functions as F
 
 from wagegrid.functions import jvm_trim, parse_decimal, parse_integer, strip_quotes
 
-# One CSV field with its leading separator: a double-quoted field ("" inside is a quote)
-# or an unquoted run without commas. (?s) lets quoted fields span line breaks.
-FIELD_PATTERN = r'(?s)(?:^|,)("(?:[^"]|"")*"|[^,]*)'
-
 # Lines per chunk when computing running sums along a file.
 CHUNK_LINES = 4096
 
 
+def _quote_count(piece: Column) -> Column:
+    return F.length(piece) - F.length(F.replace(piece, F.lit('"'), F.lit("")))
+
+
 def split_fields(text: Column | str) -> Column:
-    """Raw CSV fields of a line or record, quotes kept. An empty text has one empty field."""
+    """Raw CSV fields of a line or record, quotes kept. An empty text has one empty field.
+
+    A small CSV state machine in Spark SQL: the text is split at every comma, and one fold
+    over the pieces records where each field starts. A field that begins with a double
+    quote stays open while it has seen an odd number of quotes, so commas (and line
+    breaks) inside it do not split; quotes inside an unquoted field are plain text. No
+    regular expression walks a field, so field length and quote count never limit the
+    parse.
+    """
     t = F.col(text) if isinstance(text, str) else text
-    return F.regexp_extract_all(t, F.lit(FIELD_PATTERN), 1)
+    pieces = F.split(t, ",", -1)
+    start = F.struct(F.array().cast("array<int>").alias("starts"), F.lit(False).alias("open"),
+                     F.lit(0).alias("i"))
+
+    def step(acc: Column, piece: Column) -> Column:
+        odd = (_quote_count(piece) % 2) == 1
+        begins = ~acc["open"]
+        starts = F.when(begins, F.concat(acc["starts"], F.array(acc["i"]))).otherwise(acc["starts"])
+        still_open = F.when(begins, piece.startswith('"') & odd).otherwise(acc["open"] != odd)
+        return F.struct(starts.alias("starts"), still_open.alias("open"), (acc["i"] + 1).alias("i"))
+
+    starts = F.aggregate(pieces, start, step)["starts"]
+    count = F.size(pieces)
+
+    def field(first: Column, k: Column) -> Column:
+        end = F.coalesce(F.get(starts, k + 1), count)
+        return F.array_join(F.slice(pieces, first + 1, end - first), ",")
+
+    return F.transform(starts, field)
 
 
 def unquote(field: Column) -> Column:
