@@ -4,7 +4,8 @@ Exports arrive as one row per text line. Parsing stays in Spark SQL expressions:
 
 * each file's header is its first line, found with a per-file ``min_by`` aggregate (one
   small row per file, joined back; adaptive execution broadcasts it when small);
-* a line is split into fields by a small CSV state machine written as a Spark SQL fold;
+* a line is split into fields by a regular expression that honours double quotes (or,
+  for texts with very many quotes, by an equivalent fold over comma-separated pieces);
 * columns bind by header name, per file, through ``array_position``.
 
 Records that span several lines (quoted line breaks) are reassembled from per-line quote
@@ -27,36 +28,48 @@ def _quote_count(piece: Column) -> Column:
     return F.length(piece) - F.length(F.replace(piece, F.lit('"'), F.lit("")))
 
 
-def split_fields(text: Column | str) -> Column:
-    """Raw CSV fields of a line or record, quotes kept. An empty text has one empty field.
+# One CSV field with its leading separator: a double-quoted field ("" inside is a quote)
+# or an unquoted run without commas; (?s) lets quoted fields span line breaks. Written as
+# runs of non-quote characters between doubled quotes, the pattern recurses only once per
+# doubled quote, so it is used only on texts with at most REGEX_MAX_QUOTES quotes.
+FIELD_PATTERN = r'(?s)(?:^|,)("[^"]*(?:""[^"]*)*"|[^,]*)'
+REGEX_MAX_QUOTES = 512
 
-    A small CSV state machine in Spark SQL: the text is split at every comma, and one fold
-    over the pieces records where each field starts. A field that begins with a double
-    quote stays open while it has seen an odd number of quotes, so commas (and line
-    breaks) inside it do not split; quotes inside an unquoted field are plain text. No
-    regular expression walks a field, so field length and quote count never limit the
-    parse.
-    """
-    t = F.col(text) if isinstance(text, str) else text
+
+def _split_by_pattern(t: Column) -> Column:
+    return F.regexp_extract_all(t, F.lit(FIELD_PATTERN), 1)
+
+
+def _split_by_fold(t: Column) -> Column:
+    """The same split as a fold over comma pieces: a field that begins with a double quote
+    stays open while it has seen an odd number of quotes; no step depends on field length
+    or quote count."""
     pieces = F.split(t, ",", -1)
-    start = F.struct(F.array().cast("array<int>").alias("starts"), F.lit(False).alias("open"),
-                     F.lit(0).alias("i"))
+    start = F.struct(F.array().cast("array<string>").alias("done"), F.lit(None).cast("string").alias("cur"),
+                     F.lit(False).alias("open"))
 
     def step(acc: Column, piece: Column) -> Column:
         odd = (_quote_count(piece) % 2) == 1
         begins = ~acc["open"]
-        starts = F.when(begins, F.concat(acc["starts"], F.array(acc["i"]))).otherwise(acc["starts"])
+        done = F.when(begins & acc["cur"].isNotNull(), F.concat(acc["done"], F.array(acc["cur"]))) \
+            .otherwise(acc["done"])
+        cur = F.when(begins, piece).otherwise(F.concat(acc["cur"], F.lit(","), piece))
         still_open = F.when(begins, piece.startswith('"') & odd).otherwise(acc["open"] != odd)
-        return F.struct(starts.alias("starts"), still_open.alias("open"), (acc["i"] + 1).alias("i"))
+        return F.struct(done.alias("done"), cur.alias("cur"), still_open.alias("open"))
+
+    return F.aggregate(pieces, start, step, lambda acc: F.concat(acc["done"], F.array(acc["cur"])))
 
-    starts = F.aggregate(pieces, start, step)["starts"]
-    count = F.size(pieces)
 
-    def field(first: Column, k: Column) -> Column:
-        end = F.coalesce(F.get(starts, k + 1), count)
-        return F.array_join(F.slice(pieces, first + 1, end - first), ",")
+def split_fields(text: Column | str) -> Column:
+    """Raw CSV fields of a line or record, quotes kept. An empty text has one empty field.
 
-    return F.transform(starts, field)
+    Ordinary texts are split by one code-generated regular expression. Texts with more
+    than REGEX_MAX_QUOTES double quotes, where the expression would recurse deeply, go
+    through an equivalent fold over the comma-separated pieces instead, so no input can
+    exhaust a task's stack.
+    """
+    t = F.col(text) if isinstance(text, str) else text
+    return F.when(_quote_count(t) <= F.lit(REGEX_MAX_QUOTES), _split_by_pattern(t)).otherwise(_split_by_fold(t))
 
 
 def unquote(field: Column) -> Column:
