@@ -11,9 +11,9 @@ from wagegrid.operators.stats import global_row_number
 from wagegrid.sources.line_csv import (
     assemble_records,
     data_lines,
+    exact_value,
     field_by_name,
     file_headers,
-    exact_value,
     split_fields,
     typed_value,
     unquote,
