@@ -39,3 +39,12 @@ def duck_for(name: str) -> duckdb.DuckDBPyConnection:
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
     return con
+
+
+@pytest.fixture(autouse=True)
+def small_value_buckets(monkeypatch):
+    """Use tiny value buckets so the small test tables exercise the multi-bucket paths of
+    ranking and quantiles."""
+    from wagegrid.operators import stats
+
+    monkeypatch.setattr(stats, "ROWS_PER_BUCKET", 40)

@@ -52,24 +52,36 @@ def value_counts(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
               .agg(F.count(F.lit(1)).alias("__n")))
 
 
+# Target number of rows per value bucket; the bucket count is the smaller of this
+# sizing and the shuffle partition count.
+ROWS_PER_BUCKET = 1_000_000
+
+
 def with_value_buckets(df: DataFrame, value: str, out: str, buckets: int | None = None,
                        descending: bool = False) -> DataFrame:
     """Add ``out``: a deterministic bucket number for each row, by ranges of the numeric,
     non-NULL ``value``.
 
-    Approximate quantile boundaries of ``value`` are computed once (one small job) and
-    fixed in the plan, so the bucket is a pure function of the row: every branch of a
-    plan, and every retried task, assigns the same bucket. MLlib's ``Bucketizer`` places a
-    row by binary search over the boundaries. Buckets follow the value order (reversed
-    with ``descending``); NaN sorts above every number. Non-numeric columns get one bucket.
+    Approximate quantile boundaries of ``value`` and the row count are computed once (one
+    small job) and fixed in the plan, so the bucket is a pure function of the row: every
+    branch of a plan, and every retried task, assigns the same bucket. There are about
+    ``ROWS_PER_BUCKET`` rows per bucket, at most ``buckets`` (default: the shuffle partition
+    count). MLlib's ``Bucketizer`` places a row by binary search over the boundaries.
+    Buckets follow the value order (reversed with ``descending``); NaN sorts above every
+    number. Non-numeric columns get one bucket.
     """
     buckets = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     numeric = isinstance(df.schema[value].dataType, T.NumericType)
     bounds: list[float] = []
     if buckets > 1 and numeric:
         probs = [i / buckets for i in range(1, buckets)]
-        found = df.agg(F.percentile_approx(F.col(value).cast("double"), probs, 10000)).first()[0] or []
-        bounds = sorted({float(b) for b in found if b is not None and math.isfinite(b)})
+        found, rows = df.agg(F.percentile_approx(F.col(value).cast("double"), probs, 10000),
+                             F.count(F.lit(1))).first()
+        wanted = min(buckets, math.ceil(rows / ROWS_PER_BUCKET)) if rows else 1
+        if wanted > 1:
+            # Every (buckets / wanted)-th boundary: equal-sized buckets at the coarser count.
+            picked = [found[round(i * buckets / wanted) - 1] for i in range(1, wanted)] if found else []
+            bounds = sorted({float(b) for b in picked if b is not None and math.isfinite(b)})
     if not bounds:
         return df.withColumn(out, F.lit(0))
     splits = [float("-inf"), *bounds, float("inf")]
