@@ -12,6 +12,12 @@ from functools import lru_cache
 _split_parts = re.compile(r"(?= \S)").split
 _space_in_run = re.compile(r" \s|\0").search
 MAX_REMEMBERED = 800_000
+# How such tokenizers cut texts of Latin letters and ASCII signs into what their model encodes.
+LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
+_is_plain = re.compile(f"[\0-\x7f{LATIN}]*").fullmatch
+_find_words = re.compile(
+    f"'s|'t|'re|'ve|'m|'ll|'d| ?[{LATIN}]+| ?[0-9]+| ?[^ \t-\r{LATIN}0-9]+|[ \t-\r]+(?![^ \t-\r])|[ \t-\r]+"
+).findall
 
 
 def split_parts(text: str) -> list[str]:
@@ -42,6 +48,21 @@ class BytePairEncoder:
         self.special = [token["content"] for token in settings["added_tokens"]]
         self.code = "H" if self.tokenizer.get_vocab_size() <= 1 << 16 else "I"
         self._known: dict[str, bytes] = {}
+        # The library's own signs for bytes, by which its model writes words.
+        codes = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+        rest = sorted(set(range(256)).difference(codes))
+        self.signs = {**{c: c for c in codes}, **{c: 256 + i for i, c in enumerate(rest)}}
+        self.tokenize = self.tokenizer.model.tokenize
+
+    def _part(self, part: str) -> bytes:
+        """The ids of a part. The whole library, which also keeps track of positions, is slow on
+        short texts; words of plain letters go straight to its model."""
+        if not _is_plain(part):
+            return self._library([part])[0]
+        return array(self.code, [
+            token.id for word in _find_words(part)
+            for token in self.tokenize(word.encode().decode("latin-1").translate(self.signs))
+        ]).tobytes()
 
     def _library(self, texts: list[str]) -> list[bytes]:
         return [array(self.code, e.ids).tobytes()
@@ -56,9 +77,7 @@ class BytePairEncoder:
         if len(known) + len(missing) > MAX_REMEMBERED:
             known.clear()
             missing = list(new)
-        for start in range(0, len(missing), 10_000):
-            some = missing[start:start + 10_000]
-            known.update(zip(some, self._library(some)))
+        known.update(zip(missing, map(self._part, missing)))
         return [self._library([text])[0] if alone else b"".join(map(known.__getitem__, p))
                 for text, p, alone in zip(texts, parts, whole)]
 

@@ -7,7 +7,8 @@ number of marks before each block of the bitmap. So the place of an id's next ch
 lookup and one count within a block away.
 
 A table of such codes is a Parquet folder, which any store that Spark writes to can hold. Each
-row has the codes of consecutive documents, and rows follow each other by (shard, part).
+row has the codes of consecutive documents, and rows follow each other by (shard, part);
+``before`` is the number of ids in the shard's earlier parts.
 """
 
 from __future__ import annotations
@@ -112,11 +113,11 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, end_id: i
 
     def pack(batches: Iterator[dict[str, list]]) -> Iterator[dict[str, list]]:
         held: list[tuple[int | None, np.ndarray]] = []
-        size, shard, part = 0, None, 0
+        size, shard, part, before = 0, None, 0, 0
 
         def row() -> dict[str, list]:
             codes = DirectCodes.of(np.concatenate([ids for _, ids in held]))
-            return {"shard": [shard], "part": [part], "doc_ids": [[d for d, _ in held]],
+            return {"shard": [shard], "part": [part], "before": [before], "doc_ids": [[d for d, _ in held]],
                     "sizes": [[len(ids) for _, ids in held]], "n_tokens": [len(codes)],
                     "codes": [codes.to_bytes()]}
 
@@ -124,7 +125,8 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, end_id: i
             for doc_id, its, width, ids in zip(*(batch[k] for k in ("doc_id", "shard", "id_bytes", "ids"))):
                 if held and (its != shard or size >= PART_TOKENS):
                     yield row()
-                    part, held, size = (part + 1 if its == shard else 0), [], 0
+                    part, before = (part + 1, before + size) if its == shard else (0, 0)
+                    held, size = [], 0
                 shard = its
                 held.append((doc_id, np.frombuffer(ids, f"u{width}")))
                 size += len(held[-1][1])
@@ -134,35 +136,30 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, end_id: i
     encoded = map_batches(docs.select("doc_id", "text"), encode,
                           "doc_id long, shard int, id_bytes int, ids binary")
     ordered = encoded.repartition("shard").sortWithinPartitions("shard", F.col("doc_id").asc_nulls_last())
-    map_batches(ordered, pack, "shard int, part int, doc_ids array<long>, sizes array<long>, "
-                               "n_tokens long, codes binary").write.parquet(path)
+    map_batches(ordered, pack, "shard int, part int, before long, doc_ids array<long>, "
+                               "sizes array<long>, n_tokens long, codes binary").write.parquet(path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """Per document: doc_id, start (ids of all documents before it) and ids, as little-endian
     unsigned 32-bit integers."""
     files = spark.read.parquet(path)
-    # Sums by shard, of which there are at most MAX_SHARDS and one, then within each shard.
     shards = files.groupBy("shard").agg(F.sum("n_tokens").alias("n")).select(
-        "shard", (F.sum("n").over(W.orderBy("shard")) - F.col("n")).alias("shard_start"))
-    parts = files.select("shard", "part", (
-        F.sum("n_tokens").over(W.partitionBy("shard").orderBy("part")) - F.col("n_tokens")).alias("part_start"))
-    starts = parts.join(shards, "shard").select(
-        "shard", "part", (F.col("shard_start") + F.col("part_start")).alias("first"))
+        "shard", (F.sum("n").over(W.orderBy("shard")) - F.col("n")).alias("first"))
 
     def unpack(batches: Iterator[dict[str, list]]) -> Iterator[dict[str, list]]:
         for batch in batches:
-            for shard, part, doc_ids, sizes, codes in zip(*(
-                    batch[k] for k in ("shard", "part", "doc_ids", "sizes", "codes"))):
+            for shard, before, doc_ids, sizes, codes in zip(*(
+                    batch[k] for k in ("shard", "before", "doc_ids", "sizes", "codes"))):
                 ids, ends = DirectCodes.from_bytes(codes).all(), np.cumsum(sizes)
                 begins = ends - np.array(sizes)
                 for i in range(0, len(sizes), 500):
                     some = slice(i, i + 500)
-                    yield {"shard": [shard] * len(sizes[some]), "part": [part] * len(sizes[some]),
-                           "doc_id": doc_ids[some], "before": begins[some].tolist(),
+                    yield {"shard": [shard] * len(sizes[some]), "doc_id": doc_ids[some],
+                           "start": (before + begins[some]).tolist(),
                            "ids": [ids[a:b].tobytes() for a, b in zip(begins[some], ends[some])]}
 
-    rows = map_batches(files, unpack, "shard int, part int, doc_id long, before long, ids binary")
-    # What is joined is small on one side; the ids stay where they are if it can be broadcast.
-    return rows.join(starts, ["shard", "part"]).select(
-        "doc_id", (F.col("first") + F.col("before")).alias("start"), "ids")
+    rows = map_batches(files, unpack, "shard int, doc_id long, start long, ids binary")
+    # There are at most MAX_SHARDS and one shards, so their starts can go to every task.
+    return rows.join(F.broadcast(shards), "shard").select(
+        "doc_id", (F.col("first") + F.col("start")).alias("start"), "ids")
