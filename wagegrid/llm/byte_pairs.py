@@ -11,7 +11,8 @@ from functools import lru_cache
 # whatever comes before. Parts cut there are encoded apart from each other.
 _split_parts = re.compile(r"(?= \S)").split
 _space_in_run = re.compile(r" \s|\0").search
-MAX_REMEMBERED = 800_000
+MAX_REMEMBERED = 700_000
+TEXTS_AT_ONCE = 250
 # How such tokenizers cut texts of Latin letters and ASCII signs into what their model encodes.
 LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
 _is_plain = re.compile(f"[\0-\x7f{LATIN}]*").fullmatch
@@ -59,10 +60,12 @@ class BytePairEncoder:
         short texts; words of plain letters go straight to its model."""
         if not _is_plain(part):
             return self._library([part])[0]
-        return array(self.code, [
-            token.id for word in _find_words(part)
-            for token in self.tokenize(word.encode().decode("latin-1").translate(self.signs))
-        ]).tobytes()
+        words = [part] if part[1:].isalpha() and part[0].isalpha() | (part[0] == " ") else _find_words(part)
+        return b"".join([
+            self._known.get(word) or array(self.code, [
+                token.id for token in self.tokenize(
+                    word.encode().decode("latin-1").translate(self.signs))]).tobytes()
+            for word in words])
 
     def _library(self, texts: list[str]) -> list[bytes]:
         return [array(self.code, e.ids).tobytes()
@@ -70,6 +73,9 @@ class BytePairEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as the bytes of an array of type ``code``."""
+        if len(texts) > TEXTS_AT_ONCE:
+            return [ids for start in range(0, len(texts), TEXTS_AT_ONCE)
+                    for ids in self.encode(texts[start:start + TEXTS_AT_ONCE])]
         whole = [not self.by_parts or any(s in text for s in self.special) for text in texts]
         parts = [[] if alone else split_parts(text) for text, alone in zip(texts, whole)]
         known, new = self._known, set().union(*parts)

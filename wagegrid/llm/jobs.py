@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wagegrid.llm import mixing, piece_codec, simhash, token_counts, token_files
+from wagegrid.llm import mixing, piece_codec, quality, simhash, token_counts, token_files
+from wagegrid.llm.storage import written
 from wagegrid.session import fresh_path, table_path
 
 TOKEN_LIMIT = 4096
@@ -51,6 +52,14 @@ def corpus_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
                         "component_id")
 
 
+def corpus_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statistics of all documents, and which ones the quality rules keep."""
+    docs = quality.text_statistics(_table(spark, data_dir, "documents"))
+    narrow = written(docs.select("doc_id", "lang", "source", *quality.STATISTICS), "statistics")
+    return quality.judge_quality(narrow).select(
+        "doc_id", *quality.STATISTICS, "base_failed", "kept")
+
+
 def corpus_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix of all sources takes."""
     return mixing.mix_sources(_table(spark, data_dir, "documents")).select(

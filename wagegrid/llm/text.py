@@ -20,7 +20,7 @@ BATCH_BYTES_CONF = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_ROWS_CONF = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
-def bound_batches(spark: SparkSession, rows: int = 2000) -> None:
+def bound_batches(spark: SparkSession, rows: int = 1000) -> None:
     """Keep the batches that Python tasks receive small, as texts may be very long."""
     spark.conf.set(BATCH_ROWS_CONF, str(rows))
     spark.conf.set(BATCH_BYTES_CONF, str(32 << 20))
