@@ -7,11 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wagegrid.llm import mixing, piece_codec, quality, simhash, token_counts, token_files
+from wagegrid.llm import (
+    mixing, nearest, piece_codec, quality, simhash, token_counts, token_files, url_filter,
+)
 from wagegrid.llm.storage import written
 from wagegrid.session import fresh_path, table_path
 
 TOKEN_LIMIT = 4096
+URL_RULES = [
+    ("allow", "com", "/"),
+    ("block", "example.com", "/en/"),
+    ("allow", "www.example.com", "/en/"),
+    ("block", "net", "/es/"),
+    ("block", "net", "/fr/"),
+]
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -65,3 +74,13 @@ def corpus_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.mix_sources(_table(spark, data_dir, "documents")).select(
         "doc_id", "size", "source_size", "target",
         (F.col("size") * F.col("times")).alias("taken"), "source")
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth embedding."""
+    return nearest.nearest_neighbours(_table(spark, data_dir, "embeddings"), "vec_id % 100 = 0")
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which pages the URL filter allows."""
+    return url_filter.filter_urls(_table(spark, data_dir, "pages"), URL_RULES)
