@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagegrid.llm import (
-    mixing, nearest, piece_codec, quality, simhash, token_counts, token_files, url_filter,
+    class_model, mixing, nearest, piece_codec, quality, simhash, token_counts, token_files, url_filter,
 )
 from wagegrid.llm.storage import written
 from wagegrid.session import fresh_path, table_path
@@ -84,3 +84,9 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which pages the URL filter allows."""
     return url_filter.filter_urls(_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def corpus_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language-model scores of all documents; a fifth of them does not train the model."""
+    return class_model.score_texts(
+        _table(spark, data_dir, "documents"), "crc32(CAST(doc_id AS STRING)) % 5 = 1")
