@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagegrid.llm import (
-    class_model, mixing, nearest, piece_codec, quality, simhash, token_counts, token_files, url_filter,
+    class_model, mixing, nearest, piece_codec, quality, repeats, simhash, token_counts, token_files,
+    url_filter,
 )
 from wagegrid.llm.storage import written
 from wagegrid.session import fresh_path, table_path
@@ -90,3 +91,10 @@ def corpus_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language-model scores of all documents; a fifth of them does not train the model."""
     return class_model.score_texts(
         _table(spark, data_dir, "documents"), "crc32(CAST(doc_id AS STRING)) % 5 = 1")
+
+
+def corpus_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats passages of earlier ones, and a digest of the rest."""
+    found = repeats.remove_repeats(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "n_words", "n_removed",
+                        F.sha2(F.array_join("kept", " "), 256).alias("kept_sha256"))
