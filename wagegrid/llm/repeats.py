@@ -19,14 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wagegrid.llm.quality import once
-from wagegrid.llm.storage import written
+from wagegrid.llm.storage import small_enough, written
 from wagegrid.llm.text import find_words, map_batches, words_of
 
 WINDOW_WORDS = 13
 ANCHOR_WORDS = 5
-# Anchors share this many slots of a bitmap that every task holds (32 MB). In a corpus with more
+# Anchors share this many slots of a bitmap that every task holds (64 MB). In a corpus with more
 # anchors than slots the bitmap sifts less and more windows go on to the join; none is lost.
-SLOT_BITS = 28
+SLOT_BITS = 29
 SLICES = 256
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -101,8 +101,8 @@ def shared_slots(docs: DataFrame) -> np.ndarray:
 
 
 def repeated_windows(docs: DataFrame) -> DataFrame:
-    """doc_id, digest (of the text) and starts: where the windows begin that also start in a
-    document with a smaller doc_id, in order. Documents without any are left out."""
+    """doc_id and starts: where the windows begin that also start in a document with a smaller
+    doc_id, in order. Documents without any are left out."""
     docs = docs.filter("doc_id IS NOT NULL").select("doc_id", F.xxhash64("text").alias("digest"), "text")
     shared = docs.sparkSession.sparkContext.broadcast(shared_slots(docs))
 
@@ -122,12 +122,23 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
 
     sifted = written(map_batches(
         docs, sift, "doc_id long, digest long, starts array<int>, edges array<long>"), "edges")
-    edges = sifted.select("doc_id", "digest", F.inline(F.arrays_zip("starts", "edges")).alias("start", "edge"))
+    # All windows of a copy of an earlier text are repeated, and none of them is a source.
+    text = ["digest", F.size("starts").alias("n")]
+    first = sifted.groupBy(*text).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter(
+        "first < last").drop("last")
+    copies = small_enough(written(
+        sifted.select("doc_id", *text).join(first, ["digest", "n"]).filter("doc_id > first")
+        .select("doc_id").distinct(), "copies"))
+    whole = sifted.join(copies, "doc_id", "left_semi").select("doc_id", "starts")
+
+    edges = sifted.join(copies, "doc_id", "left_anti").select(
+        "doc_id", F.inline(F.arrays_zip("starts", "edges")).alias("start", "edge"))
     sources = edges.groupBy("edge").agg(
         F.min("doc_id").alias("source"), F.max("doc_id").alias("last")).filter("source < last").drop("last")
-    return (
+    parts = (
         edges.join(sources, "edge").filter("source < doc_id")
-        .groupBy("doc_id", "digest").agg(F.array_sort(F.collect_list("start")).alias("starts")))
+        .groupBy("doc_id").agg(F.array_sort(F.collect_set("start")).alias("starts")))
+    return whole.dropDuplicates(["doc_id"]).unionByName(parts)
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -135,13 +146,13 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     ``docs`` needs doc_id and text; columns named like the new ones are replaced. Words are taken
     as they are. Windows are judged on the whole input, not on what is left of it. A null text has
-    no words. Rows that share a doc_id do not count as earlier than each other; rows without one
-    are kept whole and are no source.
+    no words. Rows that share a doc_id are taken as copies of one document; rows without one are
+    kept whole and are no source.
     """
     docs = docs.drop("n_words", "n_removed", "kept")
-    found = repeated_windows(docs).alias("f")
-    joined = docs.withColumn("_digest", F.xxhash64("text")).alias("d").join(
-        found, F.expr("d.doc_id = f.doc_id AND d._digest = f.digest"), "left").select("d.*", "f.starts")
+    joined = docs.alias("d").join(
+        repeated_windows(docs).alias("f"), F.expr("d.doc_id = f.doc_id"), "left").select(
+        "d.*", F.col("f.starts").alias("_starts"))
 
     def kept(words, starts):
         """What lies before the first window, and between each window's end and the next start."""
@@ -152,7 +163,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     result = once(words_of(F.col("text")), lambda words: F.struct(
         F.size(words).cast("long").alias("n"),
-        F.when(F.col("starts").isNull(), words).otherwise(kept(words, F.col("starts"))).alias("kept")))
+        F.when(F.col("_starts").isNull(), words).otherwise(kept(words, F.col("_starts"))).alias("kept")))
     return joined.withColumn("_result", result).select(
         *docs.columns, F.col("_result.n").alias("n_words"),
         (F.col("_result.n") - F.size("_result.kept")).alias("n_removed"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wagegrid.session import fresh_path
 
@@ -17,3 +18,13 @@ def written(frame: DataFrame, name: str) -> DataFrame:
     path = fresh_path(spark, name)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+# A side of a join is sent to every task only if it is at most this large.
+BROADCAST_ROWS = 2_000_000
+
+
+def small_enough(ids: DataFrame) -> DataFrame:
+    """Mark a frame of plain ids for broadcasting if it has few rows, counted here. A larger one
+    is joined by shuffling both sides."""
+    return F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids
