@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wagegrid.llm.quality import once
-from wagegrid.llm.storage import small_enough, written
+from wagegrid.llm.storage import remove_written, small_enough, written
 from wagegrid.llm.text import find_words, map_batches, words_of
 
 WINDOW_WORDS = 13
@@ -138,7 +138,9 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     parts = (
         edges.join(sources, "edge").filter("source < doc_id")
         .groupBy("doc_id").agg(F.array_sort(F.collect_set("start")).alias("starts")))
-    return whole.dropDuplicates(["doc_id"]).unionByName(parts)
+    found = written(whole.dropDuplicates(["doc_id"]).unionByName(parts), "repeats")
+    remove_written(sifted)
+    return found
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:

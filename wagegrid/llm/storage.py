@@ -20,6 +20,16 @@ def written(frame: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def remove_written(frame: DataFrame) -> None:
+    """Delete the files behind a frame that ``written`` gave earlier in this run, once nothing
+    needs them any more."""
+    spark = frame.sparkSession
+    files = frame.inputFiles()
+    if files:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(files[0]).getParent()
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 # A side of a join is sent to every task only if it is at most this large.
 BROADCAST_ROWS = 2_000_000
 
