@@ -166,7 +166,7 @@ def typed_posting(fields):
     return row, ok
 
 
-@pytest.mark.parametrize("dataset", DATASETS)
+@pytest.mark.parametrize("dataset", [*DATASETS, "sf0.1"])
 def test_ingest_posting_csv(spark, dataset):
     want, bad = [], 0
     for f, lines in file_lines(dataset, "posting_lines").items():
@@ -190,3 +190,32 @@ def test_ingest_posting_csv(spark, dataset):
         .where("status = 'bad'").count()
     assert quarantine == bad
     assert all(not (isinstance(v, float) and math.isnan(v)) for r in got.collect() for v in r)
+
+
+@pytest.mark.parametrize("line", [
+    ",a,b", '"x"y,z', '"open,z,w', '"a""b",c', "a", '""', '"a""",""""', 'a"b,c"d'])
+def test_fields_like_the_csv_module(spark, line):
+    from pyspark.sql import functions as F
+
+    from wagegrid.sources.line_csv import split_fields, unquote
+
+    frame = spark.createDataFrame([(line,)], "line string")
+    assert frame.select(F.transform(split_fields("line"), unquote)).first()[0] == split_line(line)
+
+
+def test_record_cut_short_inside_quotes_spoils_little(spark):
+    from wagegrid.sources.line_csv import assemble_records
+
+    # Made up for the test: the second line breaks off inside quotes.
+    lines = ['1,"a, b",x', '2,"cut', '3,"c, d",y', '4,"two', 'lines",z', '5,"e",w']
+    frame = spark.createDataFrame([("f", i, x) for i, x in enumerate(lines, 1)],
+                                  "file_name string, line_no long, line string")
+    found = {r["first_line_no"]: r["record"] for r in assemble_records(frame, chunk=2).collect()}
+    assert found == {1: lines[0], 2: lines[1] + "\n" + lines[2], 4: lines[3] + "\n" + lines[4], 6: lines[5]}
+
+
+def test_ingest_of_a_file_with_only_a_header(spark, tmp_path):
+    header = ",".join(n for n, _ in POSTINGS_FIELDS)
+    spark.createDataFrame([("f", 1, header)], "file_name string, line_no long, line string") \
+        .write.parquet(str(tmp_path / "posting_lines.parquet"))
+    assert export_reports.ingest_posting_csv(spark, str(tmp_path)).count() == 0

@@ -23,3 +23,15 @@ def test_session_settings(spark):
 def test_table_path(tmp_path):
     assert session.table_path(str(tmp_path), "postings") == f"{tmp_path}/postings.parquet"
     assert session.table_path("hdfs://namenode/data/", "postings") == "hdfs://namenode/data/postings.parquet"
+
+
+def test_cluster_without_shared_folder_is_refused():
+    import types
+
+    import pytest
+
+    # A stand-in for a cluster session that names no folder.
+    context = types.SimpleNamespace(master="local-cluster[2,1,1024]", getCheckpointDir=lambda: None)
+    cluster = types.SimpleNamespace(sparkContext=context, conf={})
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        session.shared_dir(cluster)

@@ -26,6 +26,7 @@ CASES = {
     "salary_by_level_and_work_type": (pr.salary_by_level_and_work_type, pr.SALARY_BY_LEVEL_AND_WORK_TYPE_SQL),
     "remote_salary_by_experience": (pr.remote_salary_by_experience, pr.REMOTE_SALARY_BY_EXPERIENCE_SQL),
     "company_salary_leaderboard": (pr.company_salary_leaderboard, pr.COMPANY_SALARY_LEADERBOARD_SQL),
+    "weekly_salary_by_experience": (pr.weekly_salary_by_experience, pr.WEEKLY_SALARY_BY_EXPERIENCE_SQL),
     "monthly_salary_by_experience": (pr.monthly_salary_by_experience, pr.MONTHLY_SALARY_BY_EXPERIENCE_SQL),
     "top_titles_by_salary": (pr.top_titles_by_salary, pr.TOP_TITLES_BY_SALARY_SQL),
     "top_locations_by_salary": (pr.top_locations_by_salary, pr.TOP_LOCATIONS_BY_SALARY_SQL),

@@ -9,6 +9,7 @@ from wagegrid.functions import UNKNOWN, double_or_zero, jvm_trim, parse_decimal,
 from wagegrid.operators.basics import sql_over
 from wagegrid.operators.stats import global_row_number
 from wagegrid.sources.line_csv import (
+    QUOTE_ANYWHERE_PATTERN,
     assemble_records,
     data_lines,
     exact_value,
@@ -78,12 +79,12 @@ def file_summary(lines: DataFrame) -> DataFrame:
 def state_salaries(lines: DataFrame) -> DataFrame:
     """Per state of the cleaned-jobs export: mean salary and rank (1 = highest).
 
-    The lenient reading: every double quote is removed and fields are trimmed; a missing
+    The lenient reading: commas separate outside double quotes, wherever those begin; every double quote is removed and fields are trimmed; a missing
     or blank state is 'Unknown'; the salary is read with Spark's cast to double, and text
     that does not parse counts as 0.0. The cast accepts 'NaN', so a state with a NaN line
     averages NaN, which ranks above every number.
     """
-    rows = data_lines(lines)
+    rows = data_lines(lines, QUOTE_ANYWHERE_PATTERN)
     state = F.coalesce(F.nullif(strip_quotes(field_by_name("state")), F.lit("")), F.lit(UNKNOWN))
     salary = double_or_zero(strip_quotes(field_by_name("normalized_salary")))
     per_state = (rows.select(state.alias("state"), salary.alias("salary"))

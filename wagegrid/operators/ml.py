@@ -140,13 +140,14 @@ def least_squares(features: DataFrame, column: str = "features", label: str = "l
 # Ridge strengths tried when fitting the salary model; picked on a validation split of
 # the training rows. Spark's penalty is small next to salary-sized squared errors, hence
 # the wide range. Every strength is positive, so the normal equations stay solvable when
-# one-hot slots are collinear, and each fit is one pass over the rows.
+# one-hot slots are collinear. The solver is left to Spark: the normal equations take one pass but
+# hold at most 4,096 slots, beyond which it fits by gradients.
 RIDGE_GRID = (1e1, 1e3, 1e4, 1e5, 1e6)
 
 
 def salary_regression() -> LinearRegression:
     return LinearRegression(featuresCol="features", labelCol=LABEL, predictionCol="prediction",
-                            regParam=RIDGE_GRID[0], elasticNetParam=0.0, fitIntercept=True, solver="normal")
+                            regParam=RIDGE_GRID[0], elasticNetParam=0.0, fitIntercept=True, solver="auto")
 
 
 def salary_model(handle_invalid: str = "keep") -> tuple[Pipeline, LinearRegression]:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from wagegrid.functions import (
     default_if_blank,
     double_or_zero,
+    epoch_ms_to_utc_date,
     extract_state,
     jvm_trim,
     month_key,
@@ -106,6 +107,14 @@ def monthly_salary_by_experience(postings: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("postings"), F.avg(SALARY).alias("avg_salary")))
 
 
+def weekly_salary_by_experience(postings: DataFrame) -> DataFrame:
+    """Per (Monday of the ISO week of listing in UTC, experience level): postings and avg_salary."""
+    week = F.date_trunc("week", epoch_ms_to_utc_date("listed_time")).cast("date")
+    return (postings
+            .groupBy(week.alias("week"), F.col(LEVEL).alias("experience_level"))
+            .agg(F.count(F.lit(1)).alias("postings"), F.avg(SALARY).alias("avg_salary")))
+
+
 def leaderboard(postings: DataFrame, key: str, key_expr=None, min_rows: int = 20, k: int = 20,
                 drop_null_key: bool = False) -> DataFrame:
     """Top-k groups by average salary among groups with at least ``min_rows`` salaried rows.
@@ -146,7 +155,7 @@ def salary_tiers(postings: DataFrame) -> DataFrame:
     salary = double_or_zero(SALARY)
     return postings.select(
         "job_id",
-        extract_state("location").alias("state"),
+        jvm_trim(extract_state("location")).alias("state"),
         salary_tier(salary).alias("tier"),
         default_if_blank("formatted_work_type").alias("work_type"),
         salary.alias("salary"),
@@ -156,7 +165,7 @@ def salary_tiers(postings: DataFrame) -> DataFrame:
 def tier_counts_by_state(postings: DataFrame) -> DataFrame:
     """Per (state, tier): postings and share of the state's postings in percent."""
     counts = (postings
-              .select(extract_state("location").alias("state"),
+              .select(jvm_trim(extract_state("location")).alias("state"),
                       salary_tier(double_or_zero(SALARY)).alias("tier"))
               .groupBy("state", "tier")
               .agg(F.count(F.lit(1)).alias("postings")))

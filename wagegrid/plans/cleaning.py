@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wagegrid.operators import prepare, salary
 from wagegrid.operators.stats import global_row_number, top_k
@@ -192,13 +193,15 @@ def prepare_jobs(spark: SparkSession, data_dir: str, lo: float = 10000.0, hi: fl
                  top_n: int = 50) -> DataFrame:
     """Clean, impute and index raw postings, write the jobs table as CSV with a header.
 
-    Logs the kept, dropped and imputed row counts. Returns the table read back from the
-    written CSV with its typed schema.
+    Logs the kept, dropped and imputed row counts. The CSV is written from a typed copy of the
+    table, which is returned: read back from CSV, an empty title would be a missing one.
     """
     jobs = build_jobs(spark, data_dir, lo, hi, top_n, report=True)
-    path = write_csv(jobs, output_path(spark, "prepare_jobs", "jobs_csv"), header=True)
-    return (spark.read.options(quote='"', escape='"').option("header", "true").option("multiLine", "true")
-                 .schema(CLEAN_JOBS_DDL).csv(path))
+    schema = T.StructType.fromDDL(CLEAN_JOBS_DDL)
+    typed = jobs.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in schema))
+    table = spark.read.parquet(write_parquet(typed, output_path(spark, "prepare_jobs", "jobs_table")))
+    write_csv(table, output_path(spark, "prepare_jobs", "jobs_csv"), header=True)
+    return table
 
 
 def jobs_snapshot_csv(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:

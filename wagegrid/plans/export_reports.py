@@ -22,7 +22,7 @@ def ingest_posting_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     # quarantine are the two partitions.
     path = output_path(spark, "ingest_posting_csv", "records")
     records.write.mode("overwrite").partitionBy("status").parquet(path)
-    good, bad = exports.split_ingested(spark.read.parquet(path))
+    good, bad = exports.split_ingested(spark.read.schema(records.schema).parquet(path))
     record_counts(spark, "ingest_posting_csv", {"quarantined": bad.count()})
     return good
 

@@ -156,6 +156,19 @@ FROM postings GROUP BY 1, 2
 """
 
 
+def weekly_salary_by_experience(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Postings and average salary per week of listing and experience level."""
+    return salary.weekly_salary_by_experience(read_postings(spark, data_dir))
+
+
+WEEKLY_SALARY_BY_EXPERIENCE_SQL = """
+SELECT CAST(date_trunc('week', epoch_ms(CAST(floor(listed_time) AS BIGINT))) AS DATE) AS week,
+       formatted_experience_level AS experience_level,
+       count(*) AS postings, avg(normalized_salary) AS avg_salary
+FROM postings GROUP BY 1, 2
+"""
+
+
 def salary_by_work_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, mean, lower median and maximum salary per work type over salaried postings."""
     return salary.salary_by_work_type(read_postings(spark, data_dir))

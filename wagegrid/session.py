@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -55,7 +56,8 @@ def shared_dir(spark: SparkSession) -> str:
 
     ``spark.checkpoint.dir`` wins; it is also registered with the SparkContext when the
     context was started without it, so ``DataFrame.checkpoint`` writes there. Only when the
-    session names no folder at all (a local run, a test) is a private one created.
+    session names no folder at all is a private one created, and only in local mode: on a cluster
+    every machine would write to its own disk.
     """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
@@ -66,6 +68,8 @@ def shared_dir(spark: SparkSession) -> str:
     existing = context.getCheckpointDir()
     if existing:
         return existing.rstrip("/")
+    if not re.fullmatch(r"local(\[[^,]*(,[^,]*)?\])?", context.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     local = tempfile.mkdtemp(prefix="wagegrid-checkpoints-")
     context.setCheckpointDir(local)
     spark.conf.set("spark.checkpoint.dir", local)
