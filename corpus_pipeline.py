@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagegrid.llm import jobs, mixing, piece_codec, quality, repeats, simhash
-from wagegrid.llm.storage import written
+from wagegrid.llm.storage import small_enough, written
 from wagegrid.session import table_path
 
 
@@ -24,6 +24,7 @@ def keep_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document, that with the smallest doc_id, of each group of nearly equal ones."""
     others = simhash.near_duplicates(docs).filter("doc_id <> component_id").select("doc_id").distinct()
+    others = small_enough(written(others, "duplicates"))
     return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
 
 

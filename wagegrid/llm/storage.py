@@ -37,4 +37,4 @@ BROADCAST_ROWS = 2_000_000
 def small_enough(ids: DataFrame) -> DataFrame:
     """Mark a frame of plain ids for broadcasting if it has few rows, counted here. A larger one
     is joined by shuffling both sides."""
-    return F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids
+    return F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids.hint("merge")
