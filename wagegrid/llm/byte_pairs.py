@@ -11,7 +11,7 @@ from functools import lru_cache
 # whatever comes before. Parts cut there are encoded apart from each other.
 _split_parts = re.compile(r"(?= \S)").split
 _space_in_run = re.compile(r" \s|\0").search
-MAX_REMEMBERED = 700_000
+MAX_REMEMBERED = 400_000
 TEXTS_AT_ONCE = 250
 # How such tokenizers cut texts of Latin letters and ASCII signs into what their model encodes.
 LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"

@@ -48,6 +48,8 @@ def map_batches(
                 for field, values in ((f, out[f.name]) for f in arrow_schema)
             ]
             yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
+        # The process lives on for other tasks and would keep what this one needed.
+        pa.default_memory_pool().release_unused()
 
     return frame.mapInArrow(run, schema)
 
