@@ -5,8 +5,10 @@ to its last twelve. A passage that documents share is a path of repeated edges.
 once, so they are sifted first: of the short word runs inside a window, the one with the smallest
 hash is its anchor, equal windows have equal anchors, and neighbouring windows mostly share one.
 Only windows whose anchor occurs in several documents can be repeated. These go into a join that
-finds each edge's source, the smallest doc_id it starts in. Edges with an earlier source lie next
-to each other along a shared path and are compacted to the stretches of words to take out.
+finds each edge's source: the smallest doc_id it starts in, and where. Edges that follow each other
+in a document and in its source form a path without branches and are compacted to one passage.
+Edges are told apart by hashes, so the words of each passage are compared with those at its source
+before they are taken out.
 """
 
 from __future__ import annotations
@@ -15,7 +17,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from wagegrid.llm.quality import once
@@ -100,9 +103,9 @@ def shared_slots(docs: DataFrame) -> np.ndarray:
     return bitmap.reshape(-1)
 
 
-def repeated_windows(docs: DataFrame) -> DataFrame:
-    """doc_id and starts: where the windows begin that also start in a document with a smaller
-    doc_id, in order. Documents without any are left out."""
+def repeated_passages(docs: DataFrame) -> DataFrame:
+    """doc_id, start, length, source and source_start: stretches of words whose windows all start in
+    a document with a smaller doc_id too, by their hashes, and where they lie there."""
     docs = docs.filter("doc_id IS NOT NULL").select("doc_id", F.xxhash64("text").alias("digest"), "text")
     shared = docs.sparkSession.sparkContext.broadcast(shared_slots(docs))
 
@@ -122,50 +125,81 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
 
     sifted = written(map_batches(
         docs, sift, "doc_id long, digest long, starts array<int>, edges array<long>"), "edges")
-    # All windows of a copy of an earlier text are repeated, and none of them is a source.
+    # A copy of an earlier text is one passage, and no window has its source there.
     text = ["digest", F.size("starts").alias("n")]
-    first = sifted.groupBy(*text).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter(
-        "first < last").drop("last")
-    copies = small_enough(written(
-        sifted.select("doc_id", *text).join(first, ["digest", "n"]).filter("doc_id > first")
-        .select("doc_id").distinct(), "copies"))
-    whole = sifted.join(copies, "doc_id", "left_semi").select("doc_id", "starts")
-
-    edges = sifted.join(copies, "doc_id", "left_anti").select(
+    first = sifted.groupBy(*text).agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("last")).filter(
+        "source < last").drop("last")
+    copies = written(
+        sifted.select("doc_id", *text).join(first, ["digest", "n"]).filter("doc_id > source").distinct(), "copies")
+    whole = copies.select("doc_id", F.lit(0).alias("start"), (F.col("n") + WINDOW_WORDS - 1).alias("length"),
+                          "source", F.lit(0).alias("source_start"))
+
+    edges = sifted.join(small_enough(copies.select("doc_id", "digest")), ["doc_id", "digest"], "left_anti").select(
         "doc_id", F.inline(F.arrays_zip("starts", "edges")).alias("start", "edge"))
     sources = edges.groupBy("edge").agg(
-        F.min("doc_id").alias("source"), F.max("doc_id").alias("last")).filter("source < last").drop("last")
-    parts = (
-        edges.join(sources, "edge").filter("source < doc_id")
-        .groupBy("doc_id").agg(F.array_sort(F.collect_set("start")).alias("starts")))
-    found = written(whole.dropDuplicates(["doc_id"]).unionByName(parts), "repeats")
+        F.min("doc_id").alias("source"), F.min_by("start", "doc_id").alias("source_start"),
+        F.max("doc_id").alias("last")).filter("source < last").drop("last")
+    moved = edges.join(sources, "edge").filter("source < doc_id").select(
+        "doc_id", "source", (F.col("source_start") - F.col("start")).alias("shift"), "start")
+    # Along a path, starts and their ranks grow together.
+    path = F.col("start") - F.dense_rank().over(W.partitionBy("doc_id", "source", "shift").orderBy("start"))
+    parts = moved.withColumn("path", path).groupBy("doc_id", "source", "shift", "path").agg(
+        F.min("start").alias("start"), (F.max("start") - F.min("start") + WINDOW_WORDS).alias("length"))
+    found = written(whole.unionByName(parts.select(
+        "doc_id", "start", "length", "source", (F.col("start") + F.col("shift")).alias("source_start"))), "passages")
     remove_written(sifted)
     return found
 
 
+def _digest(words: Column, start: Column, length: Column) -> Column:
+    return F.sha2(F.array_join(F.slice(words, start + 1, length), " "), 256)
+
+
+def with_source_words(passages: DataFrame, docs: DataFrame) -> DataFrame:
+    """doc_id and passages: each document's passages in order, with digests of the words at their
+    source. There are several if rows with different texts share the source's doc_id."""
+    place = ["source", "source_start", "length"]
+    asked = written(passages.groupBy("source").agg(
+        F.collect_set(F.struct("source_start", "length")).alias("places")), "places")
+    texts = docs.select(F.col("doc_id").alias("source"), "text").join(
+        small_enough(asked.select("source")), "source", "left_semi")
+    digests = texts.join(asked, "source").select("source", F.inline(once(
+        words_of(F.col("text")), lambda words: F.transform("places", lambda p: F.struct(
+            p["source_start"].alias("source_start"), p["length"].alias("length"),
+            _digest(words, p["source_start"], p["length"]).alias("digest"))))))
+    digests = digests.groupBy(*place).agg(F.collect_set("digest").alias("digests"))
+    return passages.join(digests, place).groupBy("doc_id").agg(F.array_sort(F.collect_list(
+        F.struct("start", "length", "digests"))).alias("passages"))
+
+
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """Adds n_words, n_removed and kept, the words left, to each document.
 
     ``docs`` needs doc_id and text; columns named like the new ones are replaced. Words are taken
     as they are. Windows are judged on the whole input, not on what is left of it. A null text has
-    no words. Rows that share a doc_id are taken as copies of one document; rows without one are
-    kept whole and are no source.
+    no words. Rows that share a doc_id are no sources for each other; rows without one are kept whole
+    and are no source.
     """
     docs = docs.drop("n_words", "n_removed", "kept")
-    joined = docs.alias("d").join(
-        repeated_windows(docs).alias("f"), F.expr("d.doc_id = f.doc_id"), "left").select(
-        "d.*", F.col("f.starts").alias("_starts"))
-
-    def kept(words, starts):
-        """What lies before the first window, and between each window's end and the next start."""
-        ends = F.concat(F.array(F.lit(0)), F.transform(starts, lambda s: s + WINDOW_WORDS))
-        gaps = F.filter(F.arrays_zip(ends.alias("a"), F.concat(starts, F.array(F.size(words))).alias("b")),
-                        lambda gap: gap["a"] < gap["b"])
+    found = with_source_words(repeated_passages(docs), docs)
+    joined = docs.alias("d").join(found.alias("f"), F.expr("d.doc_id = f.doc_id"), "left").select(
+        "d.*", F.col("f.passages").alias("_passages"))
+
+    def kept(words: Column, passages: Column) -> Column:
+        """What lies before the first passage, and between each one's end and the next start."""
+        ends = F.concat(F.array(F.lit(0)), F.transform(passages, lambda p: p["start"] + p["length"]))
+        starts = F.concat(F.transform(passages, lambda p: p["start"]), F.array(F.size(words)))
+        gaps = F.filter(F.arrays_zip(ends.alias("a"), starts.alias("b")), lambda gap: gap["a"] < gap["b"])
         return F.flatten(F.transform(gaps, lambda gap: F.slice(words, gap["a"] + 1, gap["b"] - gap["a"])))
 
+    def without_passages(words: Column) -> Column:
+        same = F.filter("_passages", lambda p: F.array_contains(
+            p["digests"], _digest(words, p["start"], p["length"])))
+        return once(same, lambda passages: kept(words, passages))
+
     result = once(words_of(F.col("text")), lambda words: F.struct(
         F.size(words).cast("long").alias("n"),
-        F.when(F.col("_starts").isNull(), words).otherwise(kept(words, F.col("_starts"))).alias("kept")))
+        F.when(F.col("_passages").isNull(), words).otherwise(without_passages(words)).alias("kept")))
     return joined.withColumn("_result", result).select(
         *docs.columns, F.col("_result.n").alias("n_words"),
         (F.col("_result.n") - F.size("_result.kept")).alias("n_removed"),
