@@ -1,5 +1,6 @@
 """Text operators against brute force over small and odd rows."""
 
+import hashlib
 import math
 import os
 import re
@@ -125,14 +126,18 @@ def test_fingerprint_bits():
     assert simhash.simhash(None, 4) == simhash.simhash(" ", 4) == 0
 
 
-def test_repeats(odd):
+def test_repeats(spark):
+    # Another text under a doc_id that is taken, with a word of its own.
+    rows = [*ODD, (7, LONG.replace("w2x30", "other"), "en", "b", 1)]
     owner = {}
-    with_id = sorted((r for r in ODD if r[0] is not None), key=lambda r: r[0])
+    with_id = sorted((r for r in rows if r[0] is not None), key=lambda r: r[0])
     for doc_id, text, *_ in with_id:
         w = words(text)
         for i in range(len(w) - 12):
             owner.setdefault(tuple(w[i:i + 13]), doc_id)
-    for row in repeats.remove_repeats(odd).collect():
+    found = repeats.remove_repeats(spark.createDataFrame(rows, SCHEMA).repartition(3)).collect()
+    assert len(found) == len(rows)
+    for row in found:
         w = words(row["text"])
         taken = {i + k for i in range(len(w) - 12) for k in range(13)
                  if row["doc_id"] is not None and owner[tuple(w[i:i + 13])] < row["doc_id"]}
@@ -140,6 +145,17 @@ def test_repeats(odd):
         assert (row["n_words"], row["n_removed"]) == (len(w), len(taken))
 
 
+def test_passages_carry_the_words_of_their_source(spark, odd):
+    """A passage found by hashes alone is taken out only if these digests are those of its own words."""
+    claimed = spark.createDataFrame(
+        [(6, 0, 1, 13, 5, 0), (7, 0, 0, 20, 5, 3)],
+        "doc_id long, digest long, start int, length int, source long, source_start int")
+    found = {r["doc_id"]: r["passages"] for r in repeats.with_source_words(claimed, odd).collect()}
+    for doc_id, start, length in ((6, 0, 13), (7, 3, 20)):
+        source = " ".join(words(LONG)[start:start + length])
+        assert found[doc_id][0]["digests"] == [hashlib.sha256(source.encode()).hexdigest()]
+
+
 def test_text_statistics(odd):
     for row in quality.text_statistics(odd).collect():
         text = row["text"] or ""

@@ -104,8 +104,9 @@ def shared_slots(docs: DataFrame) -> np.ndarray:
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
-    """doc_id, start, length, source and source_start: stretches of words whose windows all start in
-    a document with a smaller doc_id too, by their hashes, and where they lie there."""
+    """doc_id, digest (of the text), start, length, source and source_start: stretches
+    of words whose windows all start in a document with a smaller doc_id too, by their hashes, and
+    where they lie there."""
     docs = docs.filter("doc_id IS NOT NULL").select("doc_id", F.xxhash64("text").alias("digest"), "text")
     shared = docs.sparkSession.sparkContext.broadcast(shared_slots(docs))
 
@@ -131,22 +132,23 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
         "source < last").drop("last")
     copies = written(
         sifted.select("doc_id", *text).join(first, ["digest", "n"]).filter("doc_id > source").distinct(), "copies")
-    whole = copies.select("doc_id", F.lit(0).alias("start"), (F.col("n") + WINDOW_WORDS - 1).alias("length"),
+    whole = copies.select("doc_id", "digest", F.lit(0).alias("start"), (F.col("n") + WINDOW_WORDS - 1).alias("length"),
                           "source", F.lit(0).alias("source_start"))
 
     edges = sifted.join(small_enough(copies.select("doc_id", "digest")), ["doc_id", "digest"], "left_anti").select(
-        "doc_id", F.inline(F.arrays_zip("starts", "edges")).alias("start", "edge"))
+        "doc_id", "digest", F.inline(F.arrays_zip("starts", "edges")).alias("start", "edge"))
     sources = edges.groupBy("edge").agg(
         F.min("doc_id").alias("source"), F.min_by("start", "doc_id").alias("source_start"),
         F.max("doc_id").alias("last")).filter("source < last").drop("last")
     moved = edges.join(sources, "edge").filter("source < doc_id").select(
-        "doc_id", "source", (F.col("source_start") - F.col("start")).alias("shift"), "start")
+        "doc_id", "digest", "source", (F.col("source_start") - F.col("start")).alias("shift"), "start")
     # Along a path, starts and their ranks grow together.
-    path = F.col("start") - F.dense_rank().over(W.partitionBy("doc_id", "source", "shift").orderBy("start"))
-    parts = moved.withColumn("path", path).groupBy("doc_id", "source", "shift", "path").agg(
+    pair = ["doc_id", "digest", "source", "shift"]
+    path = F.col("start") - F.dense_rank().over(W.partitionBy(*pair).orderBy("start"))
+    parts = moved.withColumn("path", path).groupBy(*pair, "path").agg(
         F.min("start").alias("start"), (F.max("start") - F.min("start") + WINDOW_WORDS).alias("length"))
     found = written(whole.unionByName(parts.select(
-        "doc_id", "start", "length", "source", (F.col("start") + F.col("shift")).alias("source_start"))), "passages")
+        "doc_id", "digest", "start", "length", "source", (F.col("start") + F.col("shift")).alias("source_start"))), "passages")
     remove_written(sifted)
     return found
 
@@ -156,7 +158,7 @@ def _digest(words: Column, start: Column, length: Column) -> Column:
 
 
 def with_source_words(passages: DataFrame, docs: DataFrame) -> DataFrame:
-    """doc_id and passages: each document's passages in order, with digests of the words at their
+    """doc_id, digest and passages: each text's passages in order, with digests of the words at their
     source. There are several if rows with different texts share the source's doc_id."""
     place = ["source", "source_start", "length"]
     asked = written(passages.groupBy("source").agg(
@@ -168,7 +170,7 @@ def with_source_words(passages: DataFrame, docs: DataFrame) -> DataFrame:
             p["source_start"].alias("source_start"), p["length"].alias("length"),
             _digest(words, p["source_start"], p["length"]).alias("digest"))))))
     digests = digests.groupBy(*place).agg(F.collect_set("digest").alias("digests"))
-    return passages.join(digests, place).groupBy("doc_id").agg(F.array_sort(F.collect_list(
+    return passages.join(digests, place).groupBy("doc_id", "digest").agg(F.array_sort(F.collect_list(
         F.struct("start", "length", "digests"))).alias("passages"))
 
 
@@ -182,7 +184,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     docs = docs.drop("n_words", "n_removed", "kept")
     found = with_source_words(repeated_passages(docs), docs)
-    joined = docs.alias("d").join(found.alias("f"), F.expr("d.doc_id = f.doc_id"), "left").select(
+    joined = docs.alias("d").join(
+        found.alias("f"), F.expr("d.doc_id = f.doc_id AND xxhash64(d.text) = f.digest"), "left").select(
         "d.*", F.col("f.passages").alias("_passages"))
 
     def kept(words: Column, passages: Column) -> Column:
