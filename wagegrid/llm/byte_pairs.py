@@ -12,7 +12,6 @@ from functools import lru_cache
 _split_parts = re.compile(r"(?= \S)").split
 _space_in_run = re.compile(r" \s|\0").search
 MAX_REMEMBERED = 400_000
-TEXTS_AT_ONCE = 250
 # How such tokenizers cut texts of Latin letters and ASCII signs into what their model encodes.
 LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
 _is_plain = re.compile(f"[\0-\x7f{LATIN}]*").fullmatch
@@ -28,17 +27,18 @@ def split_parts(text: str) -> list[str]:
     return text.replace(" ", "\0 ").split("\0")
 
 
-class BytePairEncoder:
+class BytePairEncoder(dict[str, bytes]):
     """Gives the ids that the library gives for whole texts, without added special tokens.
 
-    The ids of parts met lately are remembered, as the bytes of an array. A text that holds one
-    of the tokenizer's special tokens goes to the library whole, as the token cuts the text
-    differently.
+    As a dictionary it holds the ids of parts met lately, as the bytes of an array, and works out
+    those of others when asked for them. A text that holds one of the tokenizer's special tokens
+    goes to the library whole, as the token cuts the text differently.
     """
 
     def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer
 
+        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         settings = json.loads(self.tokenizer.to_str())
         before = settings["pre_tokenizer"] or {}
@@ -48,44 +48,39 @@ class BytePairEncoder:
             and not before.get("add_prefix_space"))
         self.special = [token["content"] for token in settings["added_tokens"]]
         self.code = "H" if self.tokenizer.get_vocab_size() <= 1 << 16 else "I"
-        self._known: dict[str, bytes] = {}
         # The library's own signs for bytes, by which its model writes words.
         codes = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
         rest = sorted(set(range(256)).difference(codes))
         self.signs = {**{c: c for c in codes}, **{c: 256 + i for i, c in enumerate(rest)}}
         self.tokenize = self.tokenizer.model.tokenize
 
-    def _part(self, part: str) -> bytes:
+    def __missing__(self, part: str) -> bytes:
         """The ids of a part. The whole library, which also keeps track of positions, is slow on
         short texts; words of plain letters go straight to its model."""
+        if len(self) >= MAX_REMEMBERED:
+            self.clear()
         if not _is_plain(part):
-            return self._library([part])[0]
-        words = [part] if part[1:].isalpha() and part[0].isalpha() | (part[0] == " ") else _find_words(part)
-        return b"".join([
-            self._known.get(word) or array(self.code, [
-                token.id for token in self.tokenize(
-                    word.encode().decode("latin-1").translate(self.signs))]).tobytes()
-            for word in words])
-
-    def _library(self, texts: list[str]) -> list[bytes]:
-        return [array(self.code, e.ids).tobytes()
-                for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text, as the bytes of an array of type ``code``."""
-        if len(texts) > TEXTS_AT_ONCE:
-            return [ids for start in range(0, len(texts), TEXTS_AT_ONCE)
-                    for ids in self.encode(texts[start:start + TEXTS_AT_ONCE])]
-        whole = [not self.by_parts or any(s in text for s in self.special) for text in texts]
-        parts = [[] if alone else split_parts(text) for text, alone in zip(texts, whole)]
-        known, new = self._known, set().union(*parts)
-        missing = list(new.difference(known))
-        if len(known) + len(missing) > MAX_REMEMBERED:
-            known.clear()
-            missing = list(new)
-        known.update(zip(missing, map(self._part, missing)))
-        return [self._library([text])[0] if alone else b"".join(map(known.__getitem__, p))
-                for text, p, alone in zip(texts, parts, whole)]
+            ids = self._library(part)
+        elif part[1:].isalpha() and (part[0].isalpha() or part[0] == " "):
+            ids = self._word(part)
+        else:
+            words = _find_words(part)
+            ids = b"".join([self[word] for word in words]) if len(words) > 1 else self._word(part)
+        self[part] = ids
+        return ids
+
+    def _word(self, word: str) -> bytes:
+        signs = word.encode().decode("latin-1").translate(self.signs)
+        return array(self.code, [token.id for token in self.tokenize(signs)]).tobytes()
+
+    def _library(self, text: str) -> bytes:
+        return array(self.code, self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def encode(self, text: str) -> bytes:
+        """The ids of a text, as the bytes of an array of type ``code``."""
+        if not self.by_parts or any(special in text for special in self.special):
+            return self._library(text)
+        return b"".join(map(self.__getitem__, split_parts(text)))
 
 
 @lru_cache(2)

@@ -106,7 +106,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, end_id: i
         encoder = byte_pair_encoder(tokenizer_path)
         end = array(encoder.code, [end_id])
         for batch in batches:
-            ids = encoder.encode([text or "" for text in batch["text"]])
+            ids = [encoder.encode(text or "") for text in batch["text"]]
             yield {"doc_id": batch["doc_id"],
                    "shard": [n_shards if d is None else bisect_right(limits, d) for d in batch["doc_id"]],
                    "id_bytes": [end.itemsize] * len(ids), "ids": [x + end.tobytes() for x in ids]}
