@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from wagegrid.llm.components import connected_components
 from wagegrid.llm.storage import written
-from wagegrid.llm.text import ASCII_LOWER, find_words, map_batches
+from wagegrid.llm.text import lower_words, map_batches
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
@@ -28,7 +28,7 @@ def simhash(text: str | None, shingle_words: int) -> int:
     A text without words has fingerprint 0; one with fewer words than a shingle is one."""
     from xxhash import xxh64_intdigest
 
-    words = find_words((text or "").translate(ASCII_LOWER))
+    words = lower_words(text)
     if not words:
         return 0
     n = max(1, len(words) - shingle_words + 1)

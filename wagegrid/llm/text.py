@@ -14,7 +14,11 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 SPACE_PATTERN = r"[\x20\x09-\x0D]+"
 find_words = re.compile(WORD_PATTERN).findall
 
-ASCII_LOWER = {code: code + 32 for code in range(ord("A"), ord("Z") + 1)}
+
+def lower_words(text: str | None) -> list[str]:
+    """The words of a text with A-Z in lower case; other letters stay, as ``bytes.lower`` leaves them."""
+    return find_words((text or "").encode().lower().decode())
+
 
 BATCH_BYTES_CONF = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_ROWS_CONF = "spark.sql.execution.arrow.maxRecordsPerBatch"
