@@ -94,10 +94,13 @@ def duplicate_keys(df: DataFrame, key: str = "job_id") -> DataFrame:
     """rows, distinct_keys, duplicate_rows = rows - distinct_keys, and exact_copies = rows
     minus the number of distinct whole rows (NULLs equal).
 
-    One pass: whole rows are grouped (combined map-side, so copies collapse before the
-    shuffle); each group of m identical rows holds m - 1 copies and one key.
+    One pass: rows are grouped by key and a SHA-256 digest of the whole row, so long texts
+    stay out of the shuffle; each group of m identical rows holds m - 1 copies and one key.
     """
-    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__m"))
+    # Adding zero makes -0.0 equal to 0.0.
+    values = [(F.col(c) + F.lit(0.0)).alias(c) if t in ("double", "float") else F.col(c) for c, t in df.dtypes]
+    digest = F.sha2(F.to_json(F.struct(*values)), 256).alias("__digest")
+    groups = df.select(key, digest).groupBy(key, "__digest").agg(F.count(F.lit(1)).alias("__m"))
     stats = groups.agg(F.coalesce(F.sum("__m"), F.lit(0)).cast("long").alias("rows"),
                        F.count_distinct(F.col(key)).alias("distinct_keys"),
                        F.coalesce(F.sum(F.col("__m") - 1), F.lit(0)).cast("long").alias("exact_copies"))
