@@ -63,3 +63,9 @@ def test_single_values(fused, postings):
     assert fused["skills_text"][("", "max_length")] == str(text["max_length"])
     assert fused["salary_range_violations"][("", "violations")] == \
         str(profile.range_violations(postings).first()["violations"])
+
+
+def test_duplicate_keys_compares_whole_rows(spark):
+    rows = [(1, 0.0, None), (1, -0.0, None), (1, None, "0.0"), (None, float("nan"), ""), (None, float("nan"), "")]
+    found = profile.duplicate_keys(spark.createDataFrame(rows, "job_id long, a double, b string")).first()
+    assert tuple(found) == (5, 1, 4, 2)
