@@ -201,3 +201,19 @@ def test_word_scores(spark):
         assert r["n_known"] == sum(counts[t] > 0 for t in tokens[r["doc_id"]])
     held_out = [r for r in found if r["held_out"]]
     assert sum(r["score"] for r in held_out) > sum(r["base_score"] for r in held_out)
+
+
+def test_rare_words_have_classes(spark, monkeypatch):
+    """Of 3,000 equally rare words, those of one kind always follow those of the other."""
+    random = np.random.default_rng(3)
+    texts = [" ".join(f"{'xy'[i % 2]}{w}" for i, w in enumerate(random.integers(0, 1500, 40))) for _ in range(1000)]
+    in_turn = [f"{'xy'[i % 2]}{w}" for i, w in enumerate(random.integers(0, 1500, 400))]
+    rows = [*enumerate(texts), (-1, " ".join(in_turn)), (-2, " ".join(sorted(in_turn))), (-3, "x1 new words y2 x3")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r["doc_id"]: r for r in class_model.score_texts(docs, "doc_id < 0").collect()}
+    assert found[-1]["score"] > found[-1]["base_score"] + 0.2 * 400
+    assert found[-2]["score"] < found[-2]["base_score"]
+    # Scores do not depend on which words tasks hold and which are joined.
+    monkeypatch.setattr(class_model, "HELD_WORDS", 700)
+    for r in class_model.score_texts(docs, "doc_id < 0").collect():
+        assert math.isclose(r["score"], found[r["doc_id"]]["score"], rel_tol=1e-9)
