@@ -51,3 +51,13 @@ def test_recall(spark):
     wanted = {(q, v) for q, best in brute_force(rows, 10) for v, _ in best}
     found = {(r["query_id"], r["vec_id"]) for r in nearest.nearest_neighbours(table, "vec_id % 100 = 0").collect()}
     assert len(wanted & found) >= 0.9 * len(wanted)
+
+
+def test_large_hosts_keep_blocked_pages_apart(spark):
+    urls = [f"http://n.net/es/{i}" for i in range(8)] + [f"http://n.net/topic-{chr(97 + i % 26) * (1 + i // 26)}/7" for i in range(70)]
+    # Pages numbered like those that a rule blocks are judged by them.
+    urls += [f"http://n.net/item/{i}" for i in range(10, 30)]
+    pages = spark.createDataFrame([*enumerate(urls)], "page_id long, url string")
+    found = url_filter.filter_urls(pages, [*RULES, ("block", "net", "/item/1")]).collect()
+    assert {r["path"].split("/")[1] for r in found if r["verdict"] == "block"} == {"es", "item"}
+    assert {r["template"] for r in found} == {"/es/#", "/*/#", "/item/#"}

@@ -1,8 +1,9 @@
 """Filter pages by URL: explicit rules first, then a tree of path templates per host.
 
 Pages that a rule decides serve as labels for those that none does. Within a host, paths are
-read segment by segment. Numbers, and segments that take too many values at their place, become
-wildcards, which leaves a tree of templates. Branches whose labels do not differ significantly
+read segment by segment. Numbers become wildcards, and so do the rare segments of a place that
+has very many, which leaves a tree of templates. Segments that rules tell from others at their
+place stay, so a host's growth does not mix blocked pages with others. Branches whose labels do not differ significantly
 from those of their host are merged. A template is rejected when the share of blocked pages
 among its labelled ones, smoothed towards a low prior, is above one half.
 """
@@ -16,7 +17,8 @@ from wagegrid.llm.storage import written
 
 Rule = tuple[str, str, str]  # verdict, host, start of the path
 
-# A place in the tree with more different segments than this holds a variable one.
+# A place in the tree with more different segments than this holds a variable one. Segments with
+# at least their even share of so many of the place's pages are no values of it.
 MAX_BRANCHES = 50
 # Paths are told apart by this many segments; all further ones count as one segment.
 DEPTH = 4
@@ -49,13 +51,22 @@ def _with_templates(pages: DataFrame) -> DataFrame:
     pages = pages.withColumn("segments", segments).withColumn("template", F.lit(""))
     for level in range(1, DEPTH + 1):
         pages = pages.withColumn("segment", F.get("segments", F.lit(level)))
-        branches = pages.filter("segment IS NOT NULL").groupBy("host", "template", "segment").count()
-        wide = branches.groupBy("host", "template").count().filter(F.col("count") > MAX_BRANCHES).select(
-            "host", "template", F.lit(True).alias("variable"))
-        step = F.when(F.col("variable"), "*").otherwise(F.col("segment"))
+        branches = written(pages.filter("segment IS NOT NULL").groupBy("host", "template", "segment").agg(
+            F.count("*").alias("n"), F.count("ruled").alias("n_ruled")), "branches")
+        wide = branches.groupBy("host", "template").agg(
+            F.count("*").alias("branches"), F.sum("n").alias("pages"), F.sum("n_ruled").alias("ruled_pages"),
+        ).filter(F.col("branches") > MAX_BRANCHES)
+        # Where rules decide all pages, no other page can be mistaken for one of them.
+        fixed = branches.join(wide, ["host", "template"]).filter(
+            (F.col("n") * MAX_BRANCHES >= F.col("pages"))
+            | ((F.col("n_ruled") > 0) & (F.col("ruled_pages") < F.col("pages"))))
+        fixed = fixed.groupBy("host", "template").agg(F.collect_list("segment").alias("fixed"))
+        wide = wide.join(fixed, ["host", "template"], "left").select(
+            "host", "template", F.coalesce("fixed", F.array().cast("array<string>")).alias("fixed"))
+        step = F.when(~F.array_contains("fixed", F.col("segment")), "*").otherwise(F.col("segment"))
         pages = pages.join(wide, ["host", "template"], "left").withColumn(
             "template", F.concat("template", F.coalesce(F.concat(F.lit("/"), step), F.lit(""))),
-        ).drop("variable")
+        ).drop("fixed")
     return pages.drop("segments", "segment")
 
 
