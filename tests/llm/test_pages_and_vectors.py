@@ -61,3 +61,12 @@ def test_large_hosts_keep_blocked_pages_apart(spark):
     found = url_filter.filter_urls(pages, [*RULES, ("block", "net", "/item/1")]).collect()
     assert {r["path"].split("/")[1] for r in found if r["verdict"] == "block"} == {"es", "item"}
     assert {r["template"] for r in found} == {"/es/#", "/*/#", "/item/#"}
+
+
+def test_isolated_vectors_have_neighbours(spark):
+    random = np.random.default_rng(5)
+    near = random.normal(size=(4000, 4))
+    rows = [(i, v.tolist()) for i, v in enumerate(near) if i % 100] + [(100, [900.0] * 4), (200, [-900.0, 900.0, 0.0, 0.0]), (300, [0.0, 0.0, 900.0, 0.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest.nearest_neighbours(table, "vec_id % 100 = 0").groupBy("query_id").count().collect()
+    assert {tuple(r) for r in found} == {(100, 10), (200, 10), (300, 10)}

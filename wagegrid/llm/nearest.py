@@ -5,7 +5,8 @@ is filed under its nearest centroid, and vectors near a boundary also under the
 almost as near. A query walks a graph that links each centroid to those next to it and takes the
 lists whose centroids are at most so many times as far away as the nearest. That ratio is set on
 the sample, so that nearly all neighbours there are found: clustered vectors need few lists, and
-vectors without clusters many. Equal vectors are filed as one.
+vectors without clusters many. If these lists hold too few vectors, the distance at which there
+are enough takes the place of the nearest centroid's. Equal vectors are filed as one.
 """
 
 from __future__ import annotations
@@ -62,8 +63,22 @@ class CentroidGraph:
         used[:, 0] = True
         return lists, used
 
-    def search(self, vector: np.ndarray, ratio: float) -> list[int]:
-        """Lists up to ``ratio`` times as far away as the nearest one found on the walk."""
+    def nearest(self, vectors: np.ndarray) -> np.ndarray:
+        """The first list of each vector."""
+        return (self.norms - 2 * vectors @ self.centroids.T).argmin(1)
+
+    def search(self, vector: np.ndarray, ratio: float, sizes: np.ndarray, wanted: int) -> list[int]:
+        """Lists up to ``ratio`` times as far away as the nearest one found on the walk or, if they
+        hold fewer than ``wanted`` vectors by ``sizes``, as the nearest ones that hold so many."""
+        lists = self._walk(vector, ratio)
+        if sizes[lists].sum() >= wanted:
+            return lists
+        far = np.maximum(((self.centroids - vector) ** 2).sum(1), 1e-12)
+        order = np.argsort(far, kind="stable")
+        last = min(int(np.searchsorted(sizes[order].cumsum(), wanted)), len(order) - 1)
+        return np.flatnonzero(far <= far[order[last]] * ratio ** 2).tolist()
+
+    def _walk(self, vector: np.ndarray, ratio: float) -> list[int]:
         far = np.full(len(self.norms), np.inf)
         opened = np.zeros(len(far), bool)
 
@@ -148,9 +163,19 @@ def nearest_neighbours(table: DataFrame, is_query: str, k: int = 10) -> DataFram
     sample = np.array([r[0] for r in points.orderBy("vector").select("embedding").limit(SAMPLE).collect()])
     graph = CentroidGraph(balanced_centroids(sample, max(1, min(MAX_CENTROIDS, n_points // LIST_SIZE))))
     ratio = fitted_ratio(graph, sample, k)
-    blocks = n_points * COPIES // len(graph.norms) // BLOCK_SIZE + 1
     shared = spark.sparkContext.broadcast(graph)
 
+    def first_lists(batches: Iterator[dict[str, list]]) -> Iterator[dict[str, list]]:
+        for batch in batches:
+            yield {"vector": batch["vector"], "list": shared.value.nearest(np.array(batch["embedding"])).tolist()}
+
+    # Each vector counts in its first list only, so lists never hold fewer than their sizes add up to.
+    sizes = np.zeros(len(graph.norms), np.int64)
+    firsts = map_batches(rows.select("vector", "embedding"), first_lists, "vector long, list int")
+    for row in firsts.dropDuplicates(["vector"]).groupBy("list").count().collect():
+        sizes[row["list"]] = row["count"]
+    blocks = n_points * COPIES // len(graph.norms) // BLOCK_SIZE + 1
+
     def file(batches: Iterator[dict[str, list]]) -> Iterator[dict[str, list]]:
         for batch in batches:
             lists, used = shared.value.file(np.array(batch["embedding"]))
@@ -158,7 +183,8 @@ def nearest_neighbours(table: DataFrame, is_query: str, k: int = 10) -> DataFram
 
     def search(batches: Iterator[dict[str, list]]) -> Iterator[dict[str, list]]:
         for batch in batches:
-            yield {**batch, "lists": [shared.value.search(np.array(v), ratio) for v in batch["embedding"]]}
+            yield {**batch, "lists": [
+                shared.value.search(np.array(v), ratio, sizes, k + 1) for v in batch["embedding"]]}
 
     schema = "vector long, embedding array<double>, lists array<int>"
     filed = map_batches(points, file, schema).select(
