@@ -217,3 +217,13 @@ def test_rare_words_have_classes(spark, monkeypatch):
     monkeypatch.setattr(class_model, "HELD_WORDS", 700)
     for r in class_model.score_texts(docs, "doc_id < 0").collect():
         assert math.isclose(r["score"], found[r["doc_id"]]["score"], rel_tol=1e-9)
+
+
+def test_cut_inside_texts_without_spaces(spark):
+    model = piece_model.PieceModel(PIECES)
+    texts = ["日本語の文章には空白がありません。" * 4, "one\ntwo\tthree\n" * 9, "some words aGVsbG8gd29ybGQ" * 5, "a  b   " * 20]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    for row in token_counts.count_tokens(docs, PIECES, 20).collect():
+        text = texts[row["doc_id"]]
+        assert row["over_limit"] and row["fit_chars"] == max(
+            i for i in range(len(text) + 1) if len(model.processor.encode(text[:i])) <= 20)

@@ -40,14 +40,19 @@ class PrefixCounts:
         return self.counts[full] + self.model.prefix_counts(self.segments[full])[part - 1]
 
     def fitting_chars(self, limit: int) -> int:
-        """The length of the longest run of whole segments from the start within the limit."""
+        """The length of the longest prefix within the limit."""
         full = bisect_right(self.counts, limit) - 1
-        return max(0, sum(map(len, self.segments[:full])) - 1)
+        chars, left = sum(map(len, self.segments[:full])), limit - self.counts[full]
+        if full < len(self.segments) and left > 0:
+            # So many tokens cannot reach further than as many of the longest pieces.
+            counts = self.model.prefix_counts(self.segments[full][:left * self.model.longest])
+            chars += max((i for i, n in enumerate(counts, 1) if n <= left), default=0)
+        return max(0, chars - 1)  # without the space in front
 
 
 def count_tokens(docs: DataFrame, model_path: str, limit: int) -> DataFrame:
     """Per document: n_bytes, n_tokens, over_limit (more tokens than the limit) and fit_chars,
-    where to cut the text so that whole segments fill at most the limit.
+    the length of the longest prefix that takes at most the limit.
 
     ``docs`` needs doc_id and text; other columns are not read. A null text counts as empty:
     no bytes, no tokens. Repeated rows each give a row.
