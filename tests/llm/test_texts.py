@@ -227,3 +227,17 @@ def test_cut_inside_texts_without_spaces(spark):
         text = texts[row["doc_id"]]
         assert row["over_limit"] and row["fit_chars"] == max(
             i for i in range(len(text) + 1) if len(model.processor.encode(text[:i])) <= 20)
+
+
+def test_small_groups_have_their_own_centre(spark):
+    """A few documents with long words are usual among themselves; one full of symbols is not."""
+    def row(i, lang, source, word_chars, symbols=0):
+        return i, lang, source, 100 + i % 7, (100 + i % 7) * (word_chars + i % 3 / 5), symbols, 0, 0
+
+    rows = [row(i, "en", f"s{i % 5}", 5) for i in range(150)] + [row(i, "th", "s0", 30) for i in range(200, 220)]
+    rows += [row(300, "th", "s0", 30, 2000)]
+    table = spark.createDataFrame(
+        [(*r[:4], int(r[4]), *r[5:]) for r in rows],
+        "doc_id long, lang string, source string, n_words long, word_chars long, n_symbols long, "
+        "n_dup_lines long, n_repeat_words long")
+    assert [r["doc_id"] for r in quality.judge_quality(table).filter("NOT kept").collect()] == [300]

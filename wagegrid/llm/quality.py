@@ -3,7 +3,9 @@
 A document is described by a vector of transformed statistics. For each language and source the
 centre and scatter of the vectors are estimated on the three quarters of documents that give the
 smallest scatter (the minimum covariance determinant), so that junk does not widen what counts
-as usual. Documents too far from the centre, by Mahalanobis distance, are rejected.
+as usual. Documents too far from the centre, by Mahalanobis distance, are rejected. Small groups
+have a centre of their own too, but take their scatter from all documents of their language or, if
+these are few as well, from all documents.
 """
 
 from __future__ import annotations
@@ -34,7 +36,7 @@ CONSISTENCY = 1.49
 # Squared distance; chi-squared with 4 degrees of freedom exceeds it once in 3.5 million.
 MAX_DISTANCE = 36.0
 STEPS = 3
-# Smaller groups are estimated together.
+# Smaller groups do not tell their own scatter.
 MIN_GROUP = 40
 
 
@@ -114,16 +116,23 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     docs = docs.drop("base_failed", "kept").withColumn("base_failed", F.expr(
         f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"))
     n = len(VECTOR)
+    group = F.xxhash64("lang", F.isnull("lang"), "source", F.isnull("source"))
+    language = F.xxhash64("lang", F.isnull("lang"))
     vectors = docs.filter(~F.col("base_failed")).select(
-        "lang", "source", *(F.expr(e).alias(f"x{i}") for i, e in enumerate(VECTOR)))
-    # Groups are numbered by what they hold; small ones share a null.
-    groups = vectors.groupBy("lang", "source").count().select(
-        "lang", "source", F.when(F.col("count") >= MIN_GROUP, F.xxhash64(
-            "lang", F.isnull("lang"), "source", F.isnull("source"))).otherwise(F.lit(0)).alias("part"))
-    groups = written(groups, "quality-groups")
-    same_group = F.expr("d.lang <=> g.lang AND d.source <=> g.source")
-    vectors = written(vectors.alias("d").join(groups.alias("g"), same_group).select(
-        "part", *(f"x{i}" for i in range(n))), "quality-vectors")
+        group.alias("group"), language.alias("language"), *(F.expr(e).alias(f"x{i}") for i, e in enumerate(VECTOR)))
+    languages = vectors.groupBy("language").agg(F.count("*").alias("n_language"))
+    # part: the documents that a group has its scatter from, 0 for all.
+    groups = written(vectors.groupBy("group", "language").agg(
+        F.count("*").alias("n"), *(F.percentile_approx(f"x{i}", 0.5, 1000).alias(f"g{i}") for i in range(n)),
+    ).join(languages, "language").select(
+        "group", *(f"g{i}" for i in range(n)),
+        F.when(F.col("n") >= MIN_GROUP, F.col("group")).when(F.col("n_language") >= MIN_GROUP, F.col("language"))
+        .otherwise(F.lit(0)).alias("part")), "quality-groups")
+    # Vectors are taken from their group's median, so groups with different centres can be pooled.
+    vectors = written(vectors.join(groups.drop("part"), "group").select(
+        F.explode(F.array("group", "language", F.lit(0).cast("long"))).alias("part"),
+        *((F.col(f"x{i}") - F.col(f"g{i}")).alias(f"x{i}") for i in range(n)),
+    ).join(groups.select("part").distinct(), "part", "left_semi"), "quality-vectors")
 
     # The first centre and spread are medians and quartile ranges, entry by entry.
     quartiles = vectors.groupBy("part").agg(*(
@@ -145,9 +154,11 @@ def judge_quality(docs: DataFrame) -> DataFrame:
               for i in range(n) for j in range(i, n))), "quality-estimate")
 
     # Vectors with no group are those of documents that failed already.
-    known = groups.join(estimate, "part").drop("part")
-    judged = docs.alias("d").join(known.alias("g"), same_group, "left").select(
+    known = groups.join(estimate, "part").select(
+        "group", *((F.col(f"g{i}") + F.col(f"m{i}")).alias(f"m{i}") for i in range(n)),
+        *(f"c{i}{j}" for i in range(n) for j in range(i, n)))
+    judged = docs.withColumn("_group", group).alias("d").join(known.alias("g"), F.expr("d._group = g.group"), "left").select(
         "d.*", *(F.when(~F.col("base_failed"), F.expr(e)).alias(f"x{i}") for i, e in enumerate(VECTOR)),
-        *(f"g.{c}" for c in known.columns if c not in ("lang", "source")))
+        *(f"g.{c}" for c in known.columns if c != "group"))
     return judged.select(*docs.columns, F.coalesce(
         ~F.col("base_failed") & (_distance(n) <= MAX_DISTANCE), F.lit(False)).alias("kept"))
