@@ -22,10 +22,20 @@ def keep_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document, that with the smallest doc_id, of each group of nearly equal ones."""
-    others = simhash.near_duplicates(docs).filter("doc_id <> component_id").select("doc_id").distinct()
-    others = small_enough(written(others, "duplicates"))
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """One row, that with the smallest doc_id, of each group of nearly equal ones. Rows are told
+    apart by a hash of all they hold, as ids may be missing or shared."""
+    rows = docs.withColumn("_row", F.xxhash64(*docs.columns, *map(F.isnull, docs.columns)))
+    found = simhash.near_duplicates(rows, keys=("_row",)).groupBy("component", "_row").agg(
+        F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+    found = written(found, "duplicates")
+    first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "_row"))["_row"]
+    firsts = found.groupBy("component").agg(first.alias("first")).select("first")
+    others = found.join(firsts, found["_row"] == firsts["first"], "left_anti").select("_row")
+    copied = found.filter("copies > 1").join(firsts, found["_row"] == firsts["first"], "left_semi").select("_row")
+    copied = small_enough(written(copied, "copied"))
+    apart = small_enough(written(others.unionByName(copied), "duplicates"))
+    once = rows.join(copied, "_row", "left_semi").dropDuplicates(["_row"])
+    return rows.join(apart, "_row", "left_anti").unionByName(once).select(*docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tests.conftest import data_dir
 from wagegrid.llm import (
     class_model, mixing, piece_codec, piece_model, quality, repeats, simhash, token_counts, token_files,
@@ -241,3 +242,13 @@ def test_small_groups_have_their_own_centre(spark):
         "doc_id long, lang string, source string, n_words long, word_chars long, n_symbols long, "
         "n_dup_lines long, n_repeat_words long")
     assert [r["doc_id"] for r in quality.judge_quality(table).filter("NOT kept").collect()] == [300]
+
+
+def test_one_row_of_each_group_of_near_duplicates(spark):
+    other = " ".join(f"other{i}" for i in range(60))
+    third = " ".join(f"third{i}" for i in range(60))
+    # Equal rows, rows without an id, and two texts under one id of which one is a copy.
+    rows = [(1, LONG), (1, LONG), (2, LONG), (2, other), (None, third), (None, third), (None, LONG)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted(map(tuple, found), key=str) == sorted([(1, LONG), (2, other), (None, third)], key=str)

@@ -42,15 +42,16 @@ def simhash(text: str | None, shingle_words: int) -> int:
     return int.from_bytes(np.packbits(2 * counts > n).tobytes(), "big")
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """doc_id and fingerprint, as a signed long, of each row of ``docs``."""
+def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, keys: tuple[str, ...] = ()) -> DataFrame:
+    """doc_id, the keys (columns of longs) and fingerprint, as a signed long, of each row of ``docs``."""
 
     def batches(rows: Iterator[dict[str, list]]) -> Iterator[dict[str, list]]:
         for batch in rows:
             values = np.array([simhash(t, shingle_words) for t in batch["text"]], np.uint64)
-            yield {"doc_id": batch["doc_id"], "fingerprint": values.view(np.int64).tolist()}
+            yield {**batch, "fingerprint": values.view(np.int64).tolist()}
 
-    return map_batches(docs.select("doc_id", "text"), batches, "doc_id long, fingerprint long")
+    schema = ", ".join(f"{name} long" for name in ("doc_id", *keys, "fingerprint"))
+    return map_batches(docs.select("doc_id", "text", *keys), batches, schema)
 
 
 def close_pairs(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
@@ -78,21 +79,23 @@ def close_pairs(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 
 def near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS,
+    keys: tuple[str, ...] = (),
 ) -> DataFrame:
     """Per document: its fingerprint and component_id, the smallest doc_id that links of at most
-    ``max_bits`` differing bits lead to, itself included.
+    ``max_bits`` differing bits lead to, itself included. Also component, which tells groups apart
+    where ids are missing or shared, and the columns named by ``keys``.
 
     ``docs`` needs doc_id and text. Texts are lower-cased (A-Z) and cut into shingles of words.
     A null or empty text has fingerprint 0 and is linked like any other. Documents with equal
     fingerprints count as one in the search, so groups of copies cost nothing. Rows without a
     doc_id get the component of the others, or null if none has one.
     """
-    prints = written(fingerprints(docs, shingle_words), "fingerprints")
+    prints = written(fingerprints(docs, shingle_words, keys), "fingerprints")
     found = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
     groups = connected_components(close_pairs(found, max_bits))
     owners = found.join(groups, found["fingerprint"] == groups["id"], "left").select(
         "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component"))
     # Components are named by a fingerprint; name them by their smallest doc_id instead.
     names = owners.groupBy("component").agg(F.min("first").alias("component_id"))
-    return prints.join(owners.join(names, "component").select("fingerprint", "component_id"), "fingerprint") \
-        .select("doc_id", "fingerprint", "component_id")
+    named = owners.join(names, "component").select("fingerprint", "component", "component_id")
+    return prints.join(named, "fingerprint").select("doc_id", *keys, "fingerprint", "component", "component_id")
