@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from wagegrid.llm import (
     class_model, mixing, nearest, piece_codec, quality, repeats, simhash, token_counts, token_files,
-    url_filter,
+    url_filter, web_archives,
 )
 from wagegrid.llm.storage import written
 from wagegrid.session import fresh_path, table_path
 
 TOKEN_LIMIT = 4096
+# The pages table has no times of its own.
+ARCHIVE_DATE = "2000-01-01T00:00:00Z"
 URL_RULES = [
     ("allow", "com", "/"),
     ("block", "example.com", "/en/"),
@@ -98,3 +100,11 @@ def corpus_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     found = repeats.remove_repeats(_table(spark, data_dir, "documents").select("doc_id", "text"))
     return found.select("doc_id", "n_words", "n_removed",
                         F.sha2(F.array_join("kept", " "), 256).alias("kept_sha256"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to web archives, equal payloads once, and list the records they hold."""
+    path = fresh_path(spark, "web-archives")
+    archives = web_archives.write_archives(_table(spark, data_dir, "pages"), path, ARCHIVE_DATE)
+    return web_archives.read_archives(spark, path, archives, payloads=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url", "archive", "offset", "problem")

@@ -38,3 +38,19 @@ def small_enough(ids: DataFrame) -> DataFrame:
     """Mark a frame of plain ids for broadcasting if it has few rows, counted here. A larger one
     is joined by shuffling both sides."""
     return F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids.hint("merge")
+
+
+# A key with more than one row in this many is joined apart from the others.
+HEAVY_SHARE = 1_000
+
+
+def join_repeated(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """Inner join of rows with a table that has one row for each key and, in ``n``, how many rows share
+    it. Keys that very many rows share never meet in one task: there are at most ``HEAVY_SHARE`` of
+    them, so they go to the rows instead."""
+    if keys.count() <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(keys), key)
+    limit = rows.count() / HEAVY_SHARE
+    heavy = F.broadcast(keys.filter(F.col("n") > limit))
+    light = rows.join(heavy, key, "left_anti").join(keys.filter(F.col("n") <= limit).hint("merge"), key)
+    return rows.join(heavy, key).unionByName(light)
