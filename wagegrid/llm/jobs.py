@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagegrid.llm import (
-    class_model, mixing, nearest, piece_codec, quality, repeats, simhash, token_counts, token_files,
-    url_filter, web_archives,
+    class_model, fill_middle, mixing, nearest, piece_codec, quality, repeats, simhash, token_counts,
+    token_files, url_filter, web_archives,
 )
 from wagegrid.llm.storage import written
 from wagegrid.session import fresh_path, table_path
@@ -108,3 +108,12 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     archives = web_archives.write_archives(_table(spark, data_dir, "pages"), path, ARCHIVE_DATE)
     return web_archives.read_archives(spark, path, archives, payloads=False).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url", "archive", "offset", "problem")
+
+
+def corpus_fill_in_middle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is cut for filling in its middle, with digests of the new text and of the
+    one restored from it."""
+    found = fill_middle.fill_in_middle(_table(spark, data_dir, "documents"))
+    return found.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_middle.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
