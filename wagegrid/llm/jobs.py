@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagegrid.llm import (
-    class_model, fill_middle, mixing, nearest, piece_codec, quality, repeats, simhash, token_counts,
-    token_files, url_filter, web_archives,
+    class_model, fill_middle, mixing, nearest, piece_codec, quality, ranking, repeats, simhash,
+    token_counts, token_files, url_filter, web_archives,
 )
 from wagegrid.llm.storage import written
 from wagegrid.session import fresh_path, table_path
@@ -117,3 +117,9 @@ def corpus_fill_in_middle(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
         F.sha2(fill_middle.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents closest to each benchmark item, by the terms they share."""
+    return ranking.rank_documents(
+        _table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
