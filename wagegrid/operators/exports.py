@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wagegrid.functions import UNKNOWN, double_or_zero, jvm_trim, parse_decimal, strip_quotes
+from wagegrid.functions import (
+    TIER_BOUNDS, UNKNOWN, clean_experience, default_if_blank, double_or_zero, jvm_trim, parse_decimal, preview_list,
+    salary_tier, strip_quotes,
+)
 from wagegrid.operators.basics import sql_over
-from wagegrid.operators.stats import global_row_number
+from wagegrid.operators.stats import global_row_number, null_safe_join, top_k_per_group
 from wagegrid.sources.line_csv import (
     QUOTE_ANYWHERE_PATTERN,
     assemble_records,
@@ -35,11 +38,43 @@ def job_rows(lines: DataFrame) -> DataFrame:
     values = F.transform(unquoted, lambda x: F.nullif(jvm_trim(x), F.lit("")))
     cleaned = rows.select("file_name", "line_no", "n_fields", F.size("header_names").alias("n_header"),
                           "header_names", values.alias("__values"))
-    cols = []
-    for c in JOB_COLUMNS:
-        text = field_by_name(c, "__values")
-        cols.append((parse_decimal(text) if c in JOB_NUMERIC_COLUMNS else text).alias(c))
-    return cleaned.select("file_name", "line_no", *cols, "n_fields", "n_header")
+    return cleaned.select("file_name", "line_no", *typed_job_columns("__values"), "n_fields", "n_header")
+
+
+def typed_job_columns(values: str) -> list[Column]:
+    """The columns of the cleaned-jobs export from a line's cleaned fields."""
+    texts = {c: field_by_name(c, values) for c in JOB_COLUMNS}
+    return [(parse_decimal(text) if c in JOB_NUMERIC_COLUMNS else text).alias(c) for c, text in texts.items()]
+
+
+def repair_shifted_lines(lines: DataFrame) -> DataFrame:
+    """Over-long lines of the cleaned-jobs export, realigned where an unquoted comma split the title.
+
+    Gives file_name, line_no, extra_fields, repaired and the typed columns. The title takes back as
+    many fields as the line has too many, and later ones move to their places. A line counts as
+    repaired only if salary_source and, where the header names it, remote_allowed then hold values that
+    they can have; otherwise its columns are NULL. Without a title or salary_source in the header no
+    line of a file is repaired.
+    """
+    rows = data_lines(lines).where(F.size("fields") > F.size("header_names"))
+    extra = F.size("fields") - F.size("header_names")
+    place = F.array_position("header_names", F.lit("title")).cast("int")
+    # Pieces of a title stay as they are, but for quotes around a whole one.
+    texts = F.transform("fields", lambda x: F.when(jvm_trim(x).startswith('"'), unquote(jvm_trim(x))).otherwise(x))
+    rows = rows.select("file_name", "line_no", "header_names", extra.alias("extra_fields"), place.alias("__place"),
+                       texts.alias("__texts"))
+    title = F.array_join(F.slice("__texts", F.col("__place"), F.col("extra_fields") + 1), ",")
+    after = F.col("__place") + F.col("extra_fields") + 1
+    moved = F.concat(F.slice("__texts", F.lit(1), F.col("__place") - 1), F.array(title),
+                     F.slice("__texts", after, F.size("__texts")))
+    values = F.when(F.col("__place") > 0, F.transform(moved, lambda x: F.nullif(jvm_trim(x), F.lit(""))))
+    rows = rows.withColumn("__values", values)
+    remote_fits = (~F.array_contains("header_names", "remote_allowed")
+                   | field_by_name("remote_allowed", "__values").isin("0.0", "1.0"))
+    repaired = F.coalesce(field_by_name("salary_source", "__values").isin("Original", "Imputed") & remote_fits, F.lit(False))
+    rows = rows.withColumn("repaired", repaired)
+    kept = rows.withColumn("__values", F.when(F.col("repaired"), F.col("__values")))
+    return kept.select("file_name", "line_no", "extra_fields", "repaired", *typed_job_columns("__values"))
 
 
 def parse_job_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -94,6 +129,40 @@ def state_salaries(lines: DataFrame) -> DataFrame:
         "state", "avg_salary", "rank")
 
 
+def level_report(lines: DataFrame, bounds: tuple[float, float] = TIER_BOUNDS) -> DataFrame:
+    """Per experience level of the cleaned-jobs export: jobs, remote jobs, salary tiers (low, mid, high),
+    distinct titles with the first three of them, and the highest salary.
+
+    The lenient reading, as for ``state_salaries``, except that commas separate where an even number of
+    quotes follows. Levels that hold a shifted flag ('0.0' or '1.0') count as 'Unknown'.
+    """
+    # With an odd number of quotes, one more in front makes those that follow a comma decide.
+    odd = F.length(F.regexp_replace("line", '[^"]', "")) % 2 == 1
+    rows = data_lines(lines, QUOTE_ANYWHERE_PATTERN)
+    rows = rows.withColumn("fields", F.when(odd, split_fields(F.concat(F.lit('"'), "line"), QUOTE_ANYWHERE_PATTERN))
+                           .otherwise(F.col("fields")))
+    salary = F.col("salary")
+    typed = rows.select(
+        clean_experience(strip_quotes(field_by_name("formatted_experience_level"))).alias("experience"),
+        default_if_blank(strip_quotes(field_by_name("title"))).alias("title"),
+        F.coalesce(strip_quotes(field_by_name("remote_allowed")) == "1.0", F.lit(False)).alias("is_remote"),
+        double_or_zero(strip_quotes(field_by_name("normalized_salary"))).alias("salary"),
+    ).withColumn("tier", salary_tier("salary", bounds))
+    # One row per level and title first, so no level is gathered in one task.
+    titles = typed.groupBy("experience", "title").agg(
+        F.count(F.lit(1)).alias("jobs"), F.count_if("is_remote").alias("remote"),
+        *(F.count_if(F.col("tier") == tier).alias(tier.lower()) for tier in ("Low", "Mid", "High")),
+        F.max(F.when(~F.isnan(salary), salary)).alias("max_salary"))
+    totals = titles.groupBy("experience").agg(
+        *(F.sum(c).alias(c) for c in ("jobs", "remote", "low", "mid", "high")),
+        F.count(F.lit(1)).alias("n_titles"), F.max("max_salary").alias("max_salary"))
+    first = top_k_per_group(titles.select("experience", "title"), ["experience"], ["title"], 3)
+    samples = first.groupBy("experience").agg(
+        preview_list(F.sort_array(F.collect_list("title")), 3, 25, " | ").alias("sample"))
+    return null_safe_join(totals, samples, ["experience"]).select(
+        "experience", "jobs", "remote", "low", "mid", "high", "n_titles", "sample", "max_salary")
+
+
 def experience_salary(lines: DataFrame, min_count: int = 100) -> DataFrame:
     """Per experience level of the export: rounded mean salary and line count, for levels
     with more than ``min_count`` lines, highest average first (NULLs last)."""

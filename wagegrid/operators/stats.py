@@ -95,6 +95,28 @@ def with_value_buckets(df: DataFrame, value: str, out: str, buckets: int | None
     return placed.withColumn(out, number).drop(source, f"__bucket_{out}")
 
 
+def running_counts(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Add to a table of (keys..., value, __n): ``__cum``, how many rows of the group have this value
+    or a smaller one, and ``__total``, how many it has.
+
+    The distinct values are cut into value buckets (``with_value_buckets``), so one group may span
+    several. Each (bucket, group) slice keeps running counts of its own, and a small table of slice
+    sizes supplies the offset of every slice.
+    """
+    bucketed = with_value_buckets(counts, value, "__pid")
+    slice_running = (Window.partitionBy("__pid", *keys).orderBy(value)
+                     .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    local = bucketed.withColumn("__local", F.sum("__n").over(slice_running))
+    sizes = local.groupBy("__pid", *keys).agg(F.max("__local").alias("__size"))
+    earlier = Window.partitionBy(*keys).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (sizes
+               .withColumn("__offset", F.coalesce(F.sum("__size").over(earlier), F.lit(0)))
+               .withColumn("__total", F.sum("__size").over(Window.partitionBy(*keys)))
+               .drop("__size"))
+    joined = null_safe_join(local, offsets, ["__pid", *keys])
+    return joined.withColumn("__cum", F.col("__offset") + F.col("__local")).drop("__pid", "__local", "__offset")
+
+
 def nearest_rank_quantiles(
     df: DataFrame,
     keys: Sequence[str],
@@ -109,30 +131,17 @@ def nearest_rank_quantiles(
     values <= v (p = 0.5 is the lower median). Repeated rows count. Groups without a
     non-NULL value do not appear (with no keys: one row of NULLs).
 
-    Rows are reduced to (keys, value, count) with a map-side combine. The distinct values
-    are then cut into value buckets (``with_value_buckets``), so one group may span several
-    buckets: each (bucket, group) slice keeps running counts of its own, and a small table
-    of slice sizes supplies the offset of every slice. A group holding a third of the rows
-    is spread over many tasks like any other range of values.
+    Rows are reduced to (keys, value, count) with a map-side combine, and ``running_counts``
+    ranks the distinct values. A group holding a third of the rows is spread over many tasks
+    like any other range of values.
 
     With ``extra_stats`` the result also carries ``rows``, ``mean``, ``min`` and ``max``,
     computed from the same (value, count) table, so no second pass over the rows is needed.
     """
     keys = list(keys)
     names = list(names) if names is not None else [f"q{i}" for i in range(len(probs))]
-    counts = value_counts(df, keys, value)
-    bucketed = with_value_buckets(counts, value, "__pid")
-    slice_running = (Window.partitionBy("__pid", *keys).orderBy(value)
-                     .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = bucketed.withColumn("__local", F.sum("__n").over(slice_running))
-    sizes = local.groupBy("__pid", *keys).agg(F.max("__local").alias("__size"))
-    earlier = Window.partitionBy(*keys).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (sizes
-               .withColumn("__offset", F.coalesce(F.sum("__size").over(earlier), F.lit(0)))
-               .withColumn("__total", F.sum("__size").over(Window.partitionBy(*keys)))
-               .drop("__size"))
-    ranked = null_safe_join(local, offsets, ["__pid", *keys])
-    cum = F.col("__offset") + F.col("__local")
+    ranked = running_counts(value_counts(df, keys, value), keys, value)
+    cum = F.col("__cum")
     aggs = []
     for p, name in zip(probs, names):
         # cum >= p * total, in exact decimal arithmetic.

@@ -37,6 +37,29 @@ def parse_job_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table)
 
 
+def repair_shifted_job_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Over-long lines of the cleaned-jobs export and what could be recovered of them.
+
+    Good and repaired lines go into one typed table, the others to a quarantine with file name and line
+    number.
+    """
+    lines = read_job_lines(spark, data_dir)
+    path = write_parquet(exports.repair_shifted_lines(lines), output_path(spark, "repair_shifted_job_lines", "long_lines"))
+    found = spark.read.parquet(path)
+    good, _ = exports.parse_job_lines(lines)
+    write_parquet(good.unionByName(found.where("repaired").select(*good.columns)),
+                  output_path(spark, "repair_shifted_job_lines", "jobs"))
+    write_parquet(found.where("NOT repaired").select("file_name", "line_no", "extra_fields"),
+                  output_path(spark, "repair_shifted_job_lines", "quarantine"))
+    return found.select("file_name", "line_no", "extra_fields", "repaired", "title", "formatted_experience_level",
+                        "normalized_salary", "salary_source", "state")
+
+
+def export_level_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remote jobs, salary tiers, titles and top salary per experience level of the cleaned-jobs export."""
+    return exports.level_report(read_job_lines(spark, data_dir))
+
+
 def job_lines_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per export file: lines, repeated headers, empty, data, over-long and short lines."""
     return exports.file_summary(read_job_lines(spark, data_dir))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+import logging
 import os
 import re
 import tempfile
@@ -119,8 +121,7 @@ def table_path(data_dir: str, name: str) -> str:
 def record_counts(spark: SparkSession, job: str, counts: dict[str, int | float | str | None]) -> None:
     """Log a job's row counts and keep them as one JSON line in ``<job>/counts`` under the
     output root, replacing the previous run's."""
-    import logging
-
     logging.getLogger(f"wagegrid.{job}").info("%s: %s", job, counts)
-    row = spark.createDataFrame([tuple(counts.values())], list(counts.keys()))
-    row.coalesce(1).write.mode("overwrite").json(output_path(spark, job, "counts"))
+    # Written as text: a count may be NULL, which has no type of its own.
+    line = spark.createDataFrame([(json.dumps(counts),)], "value string")
+    line.coalesce(1).write.mode("overwrite").text(output_path(spark, job, "counts"))
