@@ -12,6 +12,7 @@ import pytest
 from tests.conftest import data_dir
 from tests.support import assert_same_rows
 from wagegrid.plans import streaming_jobs as sj
+from wagegrid.streaming import upsert
 
 
 @pytest.fixture(scope="module")
@@ -66,3 +67,30 @@ def test_ingest_accounts_for_every_row(spark, split_input):
     quarantined = spark.read.parquet(f"{folder}/quarantine").count()
     total = duck_rows("SELECT count(*) FROM postings")[0][0]
     assert valid + quarantined == total
+
+
+def test_stored_table_has_one_row_per_key(spark, tmp_path):
+    """Merged batches, one of them replayed and one that failed before its version was written."""
+    path, ddl = str(tmp_path / "table"), "id long, n long"
+
+    def batch(rows):
+        return spark.createDataFrame(rows, ddl)
+
+    upsert.merge_batch(batch([(i, 1) for i in range(50)] + [(None, 1)]), 0, path, ["id"], buckets=7)
+    first = upsert.current_version(spark, path)
+    upsert.merge_batch(batch([(3, 2), (None, 2), (99, 2)]), 1, path, ["id"])
+    upsert.merge_batch(batch([(3, 5)]), 1, path, ["id"])
+    version = upsert.current_version(spark, path)
+    assert version["batch_id"] == 1 and version["buckets"] == 7
+    # Buckets without changed keys keep their files.
+    kept = [b for b, folder in first["folders"].items() if version["folders"][b] == folder]
+    assert len(kept) >= 4
+    stored = {r["id"]: r["n"] for r in upsert.read_current(spark, path, ddl).collect()}
+    assert stored == {**{i: 1 for i in range(50)}, 3: 2, None: 2, 99: 2}
+    assert upsert.read_current(spark, path, ddl).count() == 52
+    # Files of an unfinished batch are not part of the table.
+    batch([(3, 9)]).write.parquet(path + "/data/unfinished")
+    upsert.merge_batch(batch([]), 2, path, ["id"])
+    upsert.merge_batch(batch([(3, 7)]), 3, path, ["id"])
+    assert upsert.read_current(spark, path, ddl).where("id = 3").collect() == [(3, 7)]
+    assert upsert.read_current(spark, str(tmp_path / "none"), ddl).count() == 0

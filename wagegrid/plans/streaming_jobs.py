@@ -20,7 +20,7 @@ from wagegrid.session import output_path
 from wagegrid.sources.tables import POSTINGS_SCHEMA
 from wagegrid.streaming import jobs
 from wagegrid.streaming.sources import stream_parquet_table
-from wagegrid.streaming.upsert import read_current
+from wagegrid.streaming.upsert import read_current, start_upsert
 
 
 def _folder(spark: SparkSession, job: str, data_dir: str, stream: DataFrame | None = None) -> str:
@@ -58,11 +58,11 @@ def _keyed_job(spark: SparkSession, data_dir: str, job: str, build, keys, ddl: s
     postings = stream_parquet_table(spark, data_dir, "postings", POSTINGS_SCHEMA, max_files_per_trigger)
     aggregated = build(postings)
     root = _folder(spark, job, data_dir, aggregated)
-    query = jobs.start_keyed(aggregated, f"{root}/table", f"{root}/_checkpoint", available_now)
+    query = start_upsert(aggregated, f"{root}/merged", f"{root}/_merge_checkpoint", keys, available_now)
     if not available_now:
         return query
     query.awaitTermination()
-    return read_current(spark, f"{root}/table", keys, ddl)
+    return read_current(spark, f"{root}/merged", ddl)
 
 
 def stream_salary_by_experience(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None,

@@ -2,8 +2,7 @@
 
 Every job takes a streaming DataFrame of postings and the folders for its output and
 checkpoints. Stopping a job and starting it again with the same folders resumes from the
-checkpoint: file sinks commit each micro-batch once, and keyed tables rewrite a replayed
-batch in place.
+checkpoint: file sinks commit each micro-batch once, and keyed tables merge it once.
 """
 
 from __future__ import annotations
@@ -13,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wagegrid.functions import epoch_ms_to_utc_date
-from wagegrid.streaming.upsert import start_upsert
 
 LEVEL = "formatted_experience_level"
 
@@ -76,11 +74,6 @@ def posting_counters(postings: DataFrame) -> DataFrame:
     )
 
 
-def start_keyed(aggregated: DataFrame, table_path: str, checkpoint: str,
-                available_now: bool = True) -> StreamingQuery:
-    return start_upsert(aggregated, table_path, checkpoint, available_now)
-
-
 def daily_listings(current_pairs: DataFrame) -> DataFrame:
     """Per day, from the current (day, job_id) table: postings, distinct jobs, remote."""
     return current_pairs.groupBy("day").agg(
