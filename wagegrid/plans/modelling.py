@@ -41,37 +41,49 @@ def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_scaling_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and sample standard deviation of every raw feature slot."""
-    return ml.slot_stats(ml.raw_features(_feature_rows(spark, data_dir)))
+    rows = _feature_rows(spark, data_dir)
+    if rows.isEmpty():
+        return spark.createDataFrame([], "slot int, mean double, std double")
+    return ml.slot_stats(ml.raw_features(rows))
 
 
 def standardized_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw feature vectors centred and scaled by the slot statistics of all rows."""
-    scaled = ml.standardize(ml.raw_features(_feature_rows(spark, data_dir)))
+    rows = _feature_rows(spark, data_dir)
+    if rows.isEmpty():
+        return spark.createDataFrame([], "file_name string, line_no bigint, features array<double>, label double")
+    scaled = ml.standardize(ml.raw_features(rows))
     return scaled.select("file_name", "line_no", ml.vector_to_array("features").alias("features"), "label")
 
 
 def salary_linear_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares coefficients of salary on the standardised features (slot -1 is the
     intercept); minimum-norm where slots are collinear."""
-    scaled = ml.standardize(ml.raw_features(_feature_rows(spark, data_dir)))
+    rows = _feature_rows(spark, data_dir)
+    if rows.isEmpty():
+        return spark.createDataFrame([], "slot int, coefficient double")
+    scaled = ml.standardize(ml.raw_features(rows))
     b, w = ml.least_squares(scaled)
-    rows = [(-1, float(b))] + [(i, float(x)) for i, x in enumerate(w)]
-    return spark.createDataFrame(rows, "slot int, coefficient double")
+    found = [(-1, float(b))] + [(i, float(x)) for i, x in enumerate(w)]
+    return spark.createDataFrame(found, "slot int, coefficient double")
 
 
 def train_salary_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit encoders, scaler and linear regression on the training split only, save the
-    model, and report train/test sizes with test RMSE and R squared."""
+    model, and report train/test sizes with test RMSE and R squared (NULL without rows)."""
     rows = ml.hashed_split(_feature_rows(spark, data_dir))
     train = rows.where(F.col("split") == "train").persist()
     test = rows.where(F.col("split") == "test")
     train_rows, test_rows = train.count(), test.count()
     record_counts(spark, "train_salary_model", {"train_rows": train_rows, "test_rows": test_rows})
-    model = ml.fit_salary_model(train)
-    model.write().overwrite().save(output_path(spark, "train_salary_model", "model"))
-    rmse, r2 = ml.regression_metrics(model.transform(ml.unseen_as_invalid(test)))
+    rmse = r2 = None
+    if train_rows:
+        model = ml.fit_salary_model(train)
+        model.write().overwrite().save(output_path(spark, "train_salary_model", "model"))
+        if test_rows:
+            rmse, r2 = map(float, ml.regression_metrics(model.transform(ml.unseen_as_invalid(test))))
     train.unpersist()
-    return spark.createDataFrame([(train_rows, test_rows, float(rmse), float(r2))],
+    return spark.createDataFrame([(train_rows, test_rows, rmse, r2)],
                                  "train_rows bigint, test_rows bigint, rmse double, r2 double")
 
 
@@ -80,6 +92,8 @@ def predict_missing_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
     whose features are present; the model and the scored rows are written."""
     jobs = _jobs(spark, data_dir)
     train = ml.whole_codes(ml.modelling_rows(jobs))
+    if train.isEmpty():
+        return spark.createDataFrame([], "file_name string, line_no bigint, predicted_salary double")
     model = ml.fit_salary_model(train)
     model.write().overwrite().save(output_path(spark, "predict_missing_salaries", "model"))
     imputed = ml.unseen_as_invalid(ml.modelling_rows(jobs, source="Imputed", require_label=False))
