@@ -215,6 +215,9 @@ def test_rare_words_have_classes(spark, monkeypatch):
     assert found[-1]["score"] > found[-1]["base_score"] + 0.2 * 400
     assert found[-2]["score"] < found[-2]["base_score"]
     # Scores do not depend on which words tasks hold and which are joined.
+    monkeypatch.setattr(class_model, "FREQUENT_WORDS", 500)
+    found = {r["doc_id"]: r for r in class_model.score_texts(docs, "doc_id < 0").collect()}
+    assert found[-1]["score"] > found[-1]["base_score"] and found[-2]["score"] < found[-2]["base_score"]
     monkeypatch.setattr(class_model, "HELD_WORDS", 700)
     for r in class_model.score_texts(docs, "doc_id < 0").collect():
         assert math.isclose(r["score"], found[r["doc_id"]]["score"], rel_tol=1e-9)
