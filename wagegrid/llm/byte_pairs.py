@@ -12,6 +12,8 @@ from functools import lru_cache
 _split_parts = re.compile(r"(?= \S)").split
 _space_in_run = re.compile(r" \s|\0").search
 MAX_REMEMBERED = 400_000
+# Texts without spaces are long parts, so what is remembered is limited by characters as well.
+MAX_REMEMBERED_CHARS = 16_000_000
 # How such tokenizers cut texts of Latin letters and ASCII signs into what their model encodes.
 LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
 _is_plain = re.compile(f"[\0-\x7f{LATIN}]*").fullmatch
@@ -39,6 +41,7 @@ class BytePairEncoder(dict[str, bytes]):
         from tokenizers import Tokenizer
 
         super().__init__()
+        self.chars = 0
         self.tokenizer = Tokenizer.from_file(path)
         settings = json.loads(self.tokenizer.to_str())
         before = settings["pre_tokenizer"] or {}
@@ -57,8 +60,10 @@ class BytePairEncoder(dict[str, bytes]):
     def __missing__(self, part: str) -> bytes:
         """The ids of a part. The whole library, which also keeps track of positions, is slow on
         short texts; words of plain letters go straight to its model."""
-        if len(self) >= MAX_REMEMBERED:
+        if len(self) >= MAX_REMEMBERED or self.chars > MAX_REMEMBERED_CHARS:
             self.clear()
+            self.chars = 0
+        self.chars += len(part)
         if not _is_plain(part):
             ids = self._library(part)
         elif part[1:].isalpha() and (part[0].isalpha() or part[0] == " "):

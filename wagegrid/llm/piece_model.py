@@ -19,6 +19,8 @@ from functools import lru_cache
 SPACE = "▁"
 find_segments = re.compile(" *[^ ]+| +").findall
 MAX_REMEMBERED = 800_000
+# Texts without spaces are long segments, so what is remembered is limited by characters as well.
+MAX_REMEMBERED_CHARS = 16_000_000
 
 
 def segments_of(text: str) -> list[str]:
@@ -65,6 +67,7 @@ class PieceModel:
         self.longest = max(map(len, self.ids))
         self._apart: dict[tuple[str, str], bool] = {}
         self._encoded: dict[str, bytes] = {}
+        self._chars = 0
 
     def apart(self, left: str, right: str) -> bool:
         """Whether the merge rules, run over the two pieces' characters, end in these two."""
@@ -123,9 +126,13 @@ class PieceModel:
         """Have the library encode those of the segments that are not remembered, all at once.
         It puts a space in front itself, so each goes without its first one."""
         missing = list(segments.difference(self._encoded))
-        if len(self._encoded) + len(missing) > MAX_REMEMBERED:
+        chars = sum(map(len, missing))
+        if len(self._encoded) + len(missing) > MAX_REMEMBERED or self._chars + chars > MAX_REMEMBERED_CHARS:
             self._encoded.clear()
+            self._chars = 0
             missing = list(segments)
+            chars = sum(map(len, missing))
+        self._chars += chars
         ids = self.processor.encode([s[1:] for s in missing], num_threads=1)
         self._encoded.update(zip(missing, (array("i", i).tobytes() for i in ids)))
         self._encoded[" "] = array("i", [self.ids[" "]]).tobytes()

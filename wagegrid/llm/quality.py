@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wagegrid.llm.storage import written
+from wagegrid.llm.storage import small_enough, written
 from wagegrid.llm.text import words_of
 
 SYMBOLS = "#*$%&|<>"
@@ -36,8 +36,9 @@ CONSISTENCY = 1.49
 # Squared distance; chi-squared with 4 degrees of freedom exceeds it once in 3.5 million.
 MAX_DISTANCE = 36.0
 STEPS = 3
-# Smaller groups do not tell their own scatter.
-MIN_GROUP = 40
+# A group's own scatter counts by its documents, that of its language as much as this many, and so on
+# from the language to all documents.
+PRIOR_DOCUMENTS = 40
 
 
 def _repeat_words(words: Column) -> Column:
@@ -120,19 +121,13 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     language = F.xxhash64("lang", F.isnull("lang"))
     vectors = docs.filter(~F.col("base_failed")).select(
         group.alias("group"), language.alias("language"), *(F.expr(e).alias(f"x{i}") for i, e in enumerate(VECTOR)))
-    languages = vectors.groupBy("language").agg(F.count("*").alias("n_language"))
-    # part: the documents that a group has its scatter from, 0 for all.
+    # A part is a set of documents with a scatter of its own: a group, a language, or 0 for all.
     groups = written(vectors.groupBy("group", "language").agg(
-        F.count("*").alias("n"), *(F.percentile_approx(f"x{i}", 0.5, 1000).alias(f"g{i}") for i in range(n)),
-    ).join(languages, "language").select(
-        "group", *(f"g{i}" for i in range(n)),
-        F.when(F.col("n") >= MIN_GROUP, F.col("group")).when(F.col("n_language") >= MIN_GROUP, F.col("language"))
-        .otherwise(F.lit(0)).alias("part")), "quality-groups")
+        F.count("*").alias("n"), *(F.percentile_approx(f"x{i}", 0.5, 1000).alias(f"g{i}") for i in range(n))), "quality-groups")
     # Vectors are taken from their group's median, so groups with different centres can be pooled.
-    vectors = written(vectors.join(groups.drop("part"), "group").select(
+    vectors = written(vectors.join(small_enough(groups.drop("language", "n")), "group").select(
         F.explode(F.array("group", "language", F.lit(0).cast("long"))).alias("part"),
-        *((F.col(f"x{i}") - F.col(f"g{i}")).alias(f"x{i}") for i in range(n)),
-    ).join(groups.select("part").distinct(), "part", "left_semi"), "quality-vectors")
+        *((F.col(f"x{i}") - F.col(f"g{i}")).alias(f"x{i}") for i in range(n))), "quality-vectors")
 
     # The first centre and spread are medians and quartile ranges, entry by entry.
     quartiles = vectors.groupBy("part").agg(*(
@@ -144,19 +139,31 @@ def judge_quality(docs: DataFrame) -> DataFrame:
            if i == j else F.lit(0.0)).alias(f"c{i}{j}") for i in range(n) for j in range(i, n)),
     ), "quality-estimate")
     for _ in range(STEPS):
-        placed = vectors.join(estimate, "part").select(
+        placed = vectors.join(small_enough(estimate), "part").select(
             "part", *(f"x{i}" for i in range(n)), _distance(n).alias("d"))
-        limits = placed.groupBy("part").agg(F.percentile_approx("d", USUAL_SHARE, 1000).alias("limit"))
-        usual = placed.join(limits, "part").filter("d <= limit")
+        limits = written(placed.groupBy("part").agg(
+            F.percentile_approx("d", USUAL_SHARE, 1000).alias("limit")), "quality-limits")
+        usual = placed.join(small_enough(limits), "part").filter("d <= limit")
         estimate = written(usual.groupBy("part").agg(
             *(F.avg(f"x{i}").alias(f"m{i}") for i in range(n)),
             *((F.covar_pop(f"x{i}", f"x{j}") * CONSISTENCY + (floors[i] if i == j else 0.0)).alias(f"c{i}{j}")
               for i in range(n) for j in range(i, n))), "quality-estimate")
 
+    # The smaller a group, the more it borrows of its language's scatter, and that of all others'.
+    sizes = groups.groupBy("language").agg(F.sum("n").alias("n_language"))
+    own, its, general = (estimate.select(*(F.col(c).alias(f"{side}_{c}") for c in estimate.columns)) for side in "abc")
+    together = groups.join(sizes, "language").join(own, F.col("group") == F.col("a_part")).join(
+        its, F.col("language") == F.col("b_part")).join(general, F.col("c_part") == 0)
+    share, language_share = (F.col(c) / (F.col(c) + PRIOR_DOCUMENTS) for c in ("n", "n_language"))
+
+    def mixed(c: str) -> Column:
+        of_language = language_share * F.col(f"b_{c}") + (1 - language_share) * F.col(f"c_{c}")
+        return share * F.col(f"a_{c}") + (1 - share) * of_language
+
     # Vectors with no group are those of documents that failed already.
-    known = groups.join(estimate, "part").select(
-        "group", *((F.col(f"g{i}") + F.col(f"m{i}")).alias(f"m{i}") for i in range(n)),
-        *(f"c{i}{j}" for i in range(n) for j in range(i, n)))
+    known = small_enough(written(together.select(
+        "group", *((F.col(f"g{i}") + share * F.col(f"a_m{i}")).alias(f"m{i}") for i in range(n)),
+        *(mixed(f"c{i}{j}").alias(f"c{i}{j}") for i in range(n) for j in range(i, n))), "quality-groups"))
     judged = docs.withColumn("_group", group).alias("d").join(known.alias("g"), F.expr("d._group = g.group"), "left").select(
         "d.*", *(F.when(~F.col("base_failed"), F.expr(e)).alias(f"x{i}") for i, e in enumerate(VECTOR)),
         *(f"g.{c}" for c in known.columns if c != "group"))

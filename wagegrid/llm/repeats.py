@@ -183,10 +183,14 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     and are no source.
     """
     docs = docs.drop("n_words", "n_removed", "kept")
-    found = with_source_words(repeated_passages(docs), docs)
-    joined = docs.alias("d").join(
+    found = written(with_source_words(repeated_passages(docs), docs), "removals")
+    # Only texts with passages meet these in a join; most others never leave their place.
+    ids = small_enough(found.select("doc_id").distinct())
+    passages = F.lit(None).cast(found.schema["passages"].dataType).alias("_passages")
+    joined = docs.join(ids, "doc_id", "left_semi").alias("d").join(
         found.alias("f"), F.expr("d.doc_id = f.doc_id AND xxhash64(d.text) = f.digest"), "left").select(
-        "d.*", F.col("f.passages").alias("_passages"))
+        "d.*", F.col("f.passages").alias("_passages")).unionByName(
+        docs.join(ids, "doc_id", "left_anti").select("*", passages))
 
     def kept(words: Column, passages: Column) -> Column:
         """What lies before the first passage, and between each one's end and the next start."""
