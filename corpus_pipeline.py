@@ -7,7 +7,7 @@ never repeats the work of earlier ones.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagegrid.llm import jobs, mixing, piece_codec, quality, repeats, simhash
@@ -15,6 +15,10 @@ from wagegrid.llm.storage import small_enough, written
 from wagegrid.session import table_path
 
 
+def row_hash(docs: DataFrame) -> Column:
+    return F.xxhash64(*docs.columns, *map(F.isnull, docs.columns))
+
+
 def keep_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality rules keep."""
     counted = written(quality.text_statistics(docs), "quality-documents")
@@ -24,7 +28,7 @@ def keep_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One row, that with the smallest doc_id, of each group of nearly equal ones. Rows are told
     apart by a hash of all they hold, as ids may be missing or shared."""
-    rows = docs.withColumn("_row", F.xxhash64(*docs.columns, *map(F.isnull, docs.columns)))
+    rows = docs.withColumn("_row", row_hash(docs))
     found = simhash.near_duplicates(rows, keys=("_row",)).groupBy("component", "_row").agg(
         F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
     found = written(found, "duplicates")
@@ -47,11 +51,13 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Each document as often as the mix of sources takes it: not at all, once or twice."""
-    times = mixing.mix_sources(docs).filter("times > 0").select("doc_id", "times").dropDuplicates(["doc_id"])
-    return (
-        docs.alias("d").join(times.alias("t"), F.expr("d.doc_id <=> t.doc_id"))
-        .select("d.*", F.explode(F.sequence(F.lit(1), F.col("times"))).alias("_time")).drop("_time"))
+    """Each document as often as the mix of sources takes it: not at all, once or twice. Rows are told
+    apart by a hash of all they hold; equal ones are taken alike."""
+    rows = docs.withColumn("_row", row_hash(docs))
+    mix = mixing.mix_sources(rows.select(F.col("_row").alias("doc_id"), "text", "source"))
+    times = mix.filter("times > 0").select(F.col("doc_id").alias("_row"), "times").dropDuplicates(["_row"])
+    return rows.join(times, "_row").select(
+        *docs.columns, F.explode(F.sequence(F.lit(1), F.col("times"))).alias("_time")).drop("_time")
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
