@@ -88,21 +88,25 @@ def text_statistics(docs: DataFrame) -> DataFrame:
                           "n_dup_lines", "_words.n_repeat_words")
 
 
-def _distance(n: int) -> Column:
-    """Squared Mahalanobis distance of x0.. from the centre m0.., by the Cholesky factor of the
-    covariances c00.. (each name is a column)."""
-    factor: dict[tuple[int, int], Column] = {}
-    solved: list[Column] = []
+def _with_factor(estimates: DataFrame, n: int) -> DataFrame:
+    """Adds the Cholesky factor l00.. of the covariances c00.., entry by entry (each name is a column)."""
     for i in range(n):
         for j in range(i + 1):
             rest = F.col(f"c{j}{i}")
             for k in range(j):
-                rest = rest - factor[i, k] * factor[j, k]
-            factor[i, j] = F.sqrt(rest) if i == j else rest / factor[j, j]
+                rest = rest - F.col(f"l{i}{k}") * F.col(f"l{j}{k}")
+            estimates = estimates.withColumn(f"l{i}{j}", F.sqrt(rest) if i == j else rest / F.col(f"l{j}{j}"))
+    return estimates
+
+
+def _distance(n: int) -> Column:
+    """Squared Mahalanobis distance of x0.. from the centre m0.., by the factor l00.. of its scatter."""
+    solved: list[Column] = []
+    for i in range(n):
         value = F.col(f"x{i}") - F.col(f"m{i}")
         for k in range(i):
-            value = value - factor[i, k] * solved[k]
-        solved.append(value / factor[i, i])
+            value = value - F.col(f"l{i}{k}") * solved[k]
+        solved.append(value / F.col(f"l{i}{i}"))
     return sum((v * v for v in solved[1:]), solved[0] * solved[0])
 
 
@@ -133,21 +137,21 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     quartiles = vectors.groupBy("part").agg(*(
         F.percentile_approx(f"x{i}", [0.25, 0.5, 0.75], 1000).alias(f"q{i}") for i in range(n)))
     floors = [F.lit(f * f) for f in VECTOR.values()]
-    estimate = written(quartiles.select(
+    estimate = written(_with_factor(quartiles.select(
         "part", *(F.get(f"q{i}", F.lit(1)).alias(f"m{i}") for i in range(n)),
         *((F.pow((F.get(f"q{i}", F.lit(2)) - F.get(f"q{i}", F.lit(0))) / 1.35, 2) + floors[i]
            if i == j else F.lit(0.0)).alias(f"c{i}{j}") for i in range(n) for j in range(i, n)),
-    ), "quality-estimate")
+    ), n), "quality-estimate")
     for _ in range(STEPS):
         placed = vectors.join(small_enough(estimate), "part").select(
             "part", *(f"x{i}" for i in range(n)), _distance(n).alias("d"))
         limits = written(placed.groupBy("part").agg(
             F.percentile_approx("d", USUAL_SHARE, 1000).alias("limit")), "quality-limits")
         usual = placed.join(small_enough(limits), "part").filter("d <= limit")
-        estimate = written(usual.groupBy("part").agg(
+        estimate = written(_with_factor(usual.groupBy("part").agg(
             *(F.avg(f"x{i}").alias(f"m{i}") for i in range(n)),
             *((F.covar_pop(f"x{i}", f"x{j}") * CONSISTENCY + (floors[i] if i == j else 0.0)).alias(f"c{i}{j}")
-              for i in range(n) for j in range(i, n))), "quality-estimate")
+              for i in range(n) for j in range(i, n))), n), "quality-estimate")
 
     # The smaller a group, the more it borrows of its language's scatter, and that of all others'.
     sizes = groups.groupBy("language").agg(F.sum("n").alias("n_language"))
@@ -161,9 +165,9 @@ def judge_quality(docs: DataFrame) -> DataFrame:
         return share * F.col(f"a_{c}") + (1 - share) * of_language
 
     # Vectors with no group are those of documents that failed already.
-    known = small_enough(written(together.select(
+    known = small_enough(written(_with_factor(together.select(
         "group", *((F.col(f"g{i}") + share * F.col(f"a_m{i}")).alias(f"m{i}") for i in range(n)),
-        *(mixed(f"c{i}{j}").alias(f"c{i}{j}") for i in range(n) for j in range(i, n))), "quality-groups"))
+        *(mixed(f"c{i}{j}").alias(f"c{i}{j}") for i in range(n) for j in range(i, n))), n), "quality-groups"))
     judged = docs.withColumn("_group", group).alias("d").join(known.alias("g"), F.expr("d._group = g.group"), "left").select(
         "d.*", *(F.when(~F.col("base_failed"), F.expr(e)).alias(f"x{i}") for i, e in enumerate(VECTOR)),
         *(f"g.{c}" for c in known.columns if c != "group"))

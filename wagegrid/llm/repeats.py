@@ -126,6 +126,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
 
     sifted = written(map_batches(
         docs, sift, "doc_id long, digest long, starts array<int>, edges array<long>"), "edges")
+    shared.destroy()
     # A copy of an earlier text is one passage, and no window has its source there.
     text = ["digest", F.size("starts").alias("n")]
     first = sifted.groupBy(*text).agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("last")).filter(
