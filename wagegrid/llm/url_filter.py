@@ -1,11 +1,11 @@
 """Filter pages by URL: explicit rules first, then a tree of path templates per host.
 
-Pages that a rule decides serve as labels for those that none does. Within a host, paths are
-read segment by segment. Numbers become wildcards, and so do the rare segments of a place that
-has very many, which leaves a tree of templates. Segments that rules tell from others at their
-place stay, so a host's growth does not mix blocked pages with others. Branches whose labels do not differ significantly
-from those of their host are merged. A template is rejected when the share of blocked pages
-among its labelled ones, smoothed towards a low prior, is above one half.
+Within a host, paths are read segment by segment. Numbers are variable, and so are segments that
+few other pages at the same place share; both become wildcards, which leaves a tree of templates.
+What the pages hold labels them: those with little text, or mostly repeated text, are poor. Branches
+whose share of poor pages does not differ significantly from their host's are merged. A template is
+rejected when the share of poor pages among its labelled ones, smoothed towards a low prior, is
+above one half.
 """
 
 from __future__ import annotations
@@ -13,16 +13,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wagegrid.llm.storage import written
+from wagegrid.llm.quality import once
+from wagegrid.llm.storage import join_repeated, remove_written, written
+from wagegrid.llm.text import words_of
 
 Rule = tuple[str, str, str]  # verdict, host, start of the path
 
-# A place in the tree with more different segments than this holds a variable one. Segments with
-# at least their even share of so many of the place's pages are no values of it.
-MAX_BRANCHES = 50
-# Paths are told apart by this many segments; all further ones count as one segment.
-DEPTH = 4
-PRIOR_BLOCKED, PRIOR_PAGES = 0.1, 5.0
+# A segment is fixed if at least this share of the other pages at its place have it too.
+FIXED_SHARE = 0.02
+# What lies further down a path than this counts as one segment.
+DEPTH = 8
+MIN_WORDS = 50
+PRIOR_POOR, PRIOR_PAGES = 0.1, 5.0
 MERGE_BELOW = 2.0  # standard errors
 
 
@@ -45,55 +47,72 @@ def matching_rule(host: Column, path: Column, rules: list[Rule]) -> tuple[Column
     return name, verdict
 
 
-def _with_templates(pages: DataFrame) -> DataFrame:
-    """Adds each page's template, walking down all hosts' trees one level at a time."""
-    segments = F.split(F.regexp_replace("path", "[0-9]+", "#"), "/", DEPTH + 1)
-    pages = pages.withColumn("segments", segments).withColumn("template", F.lit(""))
-    for level in range(1, DEPTH + 1):
-        pages = pages.withColumn("segment", F.get("segments", F.lit(level)))
-        branches = written(pages.filter("segment IS NOT NULL").groupBy("host", "template", "segment").agg(
-            F.count("*").alias("n"), F.count("ruled").alias("n_ruled")), "branches")
-        wide = branches.groupBy("host", "template").agg(
-            F.count("*").alias("branches"), F.sum("n").alias("pages"), F.sum("n_ruled").alias("ruled_pages"),
-        ).filter(F.col("branches") > MAX_BRANCHES)
-        # Where rules decide all pages, no other page can be mistaken for one of them.
-        fixed = branches.join(wide, ["host", "template"]).filter(
-            (F.col("n") * MAX_BRANCHES >= F.col("pages"))
-            | ((F.col("n_ruled") > 0) & (F.col("ruled_pages") < F.col("pages"))))
-        fixed = fixed.groupBy("host", "template").agg(F.collect_list("segment").alias("fixed"))
-        wide = wide.join(fixed, ["host", "template"], "left").select(
-            "host", "template", F.coalesce("fixed", F.array().cast("array<string>")).alias("fixed"))
-        step = F.when(~F.array_contains("fixed", F.col("segment")), "*").otherwise(F.col("segment"))
-        pages = pages.join(wide, ["host", "template"], "left").withColumn(
-            "template", F.concat("template", F.coalesce(F.concat(F.lit("/"), step), F.lit(""))),
-        ).drop("fixed")
-    return pages.drop("segments", "segment")
+def poor_content(html: Column) -> Column:
+    """Whether a page shows fewer than MIN_WORDS words, or more repeated than new text. Null for a
+    page that wasn't stored."""
+    shown = F.regexp_replace(html, r"(?is)<script\b.*?</script>|<style\b.*?</style>|<!--.*?-->|<[^>]*>", "\n")
+
+    def length(blocks: Column) -> Column:
+        return F.length(F.array_join(blocks, ""))
+
+    repeated = once(F.split(shown, r"\s*\n\s*"), lambda blocks: 2 * length(F.array_distinct(blocks)) < length(blocks))
+    return F.when(html.isNotNull(), (F.size(words_of(shown)) < MIN_WORDS) | repeated)
+
+
+def _with_templates(shapes: DataFrame) -> DataFrame:
+    """Adds each path's template, walking down all hosts' trees one level at a time. ``shapes`` has one
+    row for all paths of a host that differ in numbers only, and how many pages have them (n)."""
+    shapes = written(shapes.withColumns({"segments": F.split("shape", "/", DEPTH + 1), "template": F.lit("")}), "tree")
+    deepest = shapes.agg(F.max(F.size("segments"))).first()[0] or 0
+    for level in range(1, deepest):
+        above, shapes = shapes, shapes.withColumn("segment", F.get("segments", F.lit(level)))
+        branches = written(shapes.filter("segment IS NOT NULL").groupBy("host", "template", "segment").agg(
+            F.sum("n").alias("n")), "branches")
+        places = branches.groupBy("host", "template").agg(F.sum("n").alias("pages"))
+        # A page does not count as its own company: what occurs once is never fixed.
+        shared = F.try_divide(F.col("n") - 1, F.col("pages") - 1)
+        fixed = branches.join(places, ["host", "template"]).filter(shared >= FIXED_SHARE).select(
+            "host", "template", "segment", F.col("segment").alias("fixed"))
+        step = F.when(F.col("segment").isNull(), "").otherwise(F.concat(F.lit("/"), F.coalesce("fixed", F.lit("*"))))
+        shapes = written(shapes.join(fixed, ["host", "template", "segment"], "left").withColumn(
+            "template", F.concat("template", step)).drop("fixed", "segment"), "tree")
+        remove_written(branches)
+        remove_written(above)
+    return shapes.drop("segments")
+
+
+def template_verdicts(shapes: DataFrame) -> DataFrame:
+    """Adds template and judged (allow or block) to a table of host, shape, n, labelled and poor pages."""
+    shapes = _with_templates(shapes)
+    counts = [F.sum("labelled").alias("labelled"), F.sum("poor").alias("poor")]
+    branches = shapes.groupBy("host", "template").agg(*counts)
+    hosts = branches.groupBy("host").agg(F.sum("labelled").alias("host_labelled"), F.sum("poor").alias("host_poor"))
+    usual = F.try_divide("host_poor", "host_labelled")
+    error = F.sqrt(usual * (1 - usual) / F.col("labelled"))
+    # Branches without labels are judged like their host.
+    alike = (F.col("labelled") == 0) | (F.abs(F.try_divide("poor", "labelled") - usual) <= MERGE_BELOW * error)
+    merged = branches.join(hosts, "host").withColumn("branch", F.when(alike, "").otherwise(F.col("template")))
+    pooled = merged.groupBy("host", "branch").agg(*counts)
+    share = (F.col("poor") + PRIOR_POOR * PRIOR_PAGES) / (F.col("labelled") + PRIOR_PAGES)
+    judged = merged.select("host", "template", "branch").join(pooled, ["host", "branch"]).select(
+        "host", "template", F.when(share > 0.5, "block").otherwise("allow").alias("judged"))
+    return shapes.join(judged, ["host", "template"])
 
 
 def filter_urls(pages: DataFrame, rules: list[Rule]) -> DataFrame:
-    """Per page: host, path, rule (null if none fits), template and verdict (allow or block).
+    """Per page: host, path, rule (null if none fits), verdict (allow or block) and template.
 
-    ``pages`` needs page_id and url. A null url, or one without '://', has an empty host and path
-    and is judged like other pages without a host. Repeated rows each give a row.
+    ``pages`` needs page_id, url and html. A null url, or one without '://', has an empty host and path
+    and is judged like other pages without a host. A page whose html is null has no label. Repeated
+    rows each give a row.
     """
     host, path = url_parts(F.col("url"))
-    parts = pages.select("page_id", host.alias("host"), path.alias("path"))
+    parts = pages.select("page_id", host.alias("host"), path.alias("path"), poor_content(F.col("html")).alias("is_poor"))
+    shape = F.regexp_replace("path", "[0-9]+", "#")
+    pages = written(parts.withColumn("shape", shape).withColumn("place", F.struct("host", "shape")), "pages")
+    shapes = pages.groupBy("host", "shape").agg(
+        F.count("*").alias("n"), F.count("is_poor").alias("labelled"), F.count_if("is_poor").alias("poor"))
+    judged = written(template_verdicts(shapes).select(F.struct("host", "shape").alias("place"), "n", "template", "judged"), "templates")
     rule, ruled = matching_rule(F.col("host"), F.col("path"), rules)
-    pages = written(_with_templates(parts.withColumns({"rule": rule, "ruled": ruled})), "templates")
-
-    labelled, blocked = F.count("ruled").alias("labelled"), F.count_if(F.col("ruled") == "block").alias("blocked")
-    branches = pages.groupBy("host", "template").agg(labelled, blocked)
-    hosts = branches.groupBy("host").agg(
-        F.sum("labelled").alias("host_labelled"), F.sum("blocked").alias("host_blocked"))
-    usual = F.try_divide("host_blocked", "host_labelled")
-    error = F.sqrt(usual * (1 - usual) / F.greatest("labelled", F.lit(1)))
-    alike = (F.col("labelled") > 0) & (
-        F.abs(F.try_divide("blocked", "labelled") - usual) <= MERGE_BELOW * error)
-    merged = branches.join(hosts, "host").withColumn("branch", F.when(alike, "").otherwise(F.col("template")))
-    pooled = merged.groupBy("host", "branch").agg(
-        F.sum("labelled").alias("n"), F.sum("blocked").alias("n_blocked"))
-    share = (F.col("n_blocked") + PRIOR_BLOCKED * PRIOR_PAGES) / (F.col("n") + PRIOR_PAGES)
-    verdicts = merged.select("host", "template", "branch").join(pooled, ["host", "branch"]).select(
-        "host", "template", F.when(share > 0.5, "block").otherwise("allow").alias("judged"))
-    return pages.join(verdicts, ["host", "template"]).select(
-        "page_id", "host", "path", "rule", F.coalesce("ruled", "judged").alias("verdict"), "template")
+    return join_repeated(pages, judged, "place").select(
+        "page_id", "host", "path", rule.alias("rule"), F.coalesce(ruled, "judged").alias("verdict"), "template")
