@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tests.conftest import data_dir
 from wagegrid.llm import (
-    class_model, mixing, piece_codec, piece_model, quality, repeats, simhash, token_counts, token_files,
+    class_model, mixing, piece_codec, piece_model, quality, repeats, simhash, storage, token_counts, token_files,
 )
 
 BYTE_PAIRS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -89,11 +89,24 @@ def test_token_counts(odd):
 def test_count_of_every_prefix():
     model = piece_model.PieceModel(PIECES)
     text = "Some  words, and été 日本\nmore▁of them "
-    counts = token_counts.PrefixCounts(model, text)
+    counts = token_counts.PrefixCounts(token_counts.prefix_steps(model, text))
     assert [counts.of_prefix(i) for i in range(len(text) + 1)] == [
         len(model.processor.encode(text[:i])) for i in range(len(text) + 1)]
 
 
+def test_one_stored_table_answers_all_budgets(odd):
+    model = piece_model.PieceModel(PIECES)
+    prefixes = storage.written(token_counts.count_prefixes(odd, PIECES), "prefixes")
+    texts = {d: t or "" for d, t, *_ in ODD}
+    for limit in (1, 3, 50):
+        for row in token_counts.apply_budget(prefixes, limit).collect():
+            text = texts[row["doc_id"]]
+            counts = [len(model.processor.encode(text[:i])) for i in range(min(len(text), 400) + 1)]
+            assert row["over_limit"] == (len(model.processor.encode(text)) > limit)
+            if len(text) <= 400:
+                assert row["fit_chars"] == max(i for i, n in enumerate(counts) if n <= limit)
+
+
 @pytest.mark.parametrize("chunk_chars", [20, 100_000])
 def test_piece_ids(odd, chunk_chars):
     library = piece_model.PieceModel(PIECES).processor

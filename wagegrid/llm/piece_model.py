@@ -13,8 +13,10 @@ from __future__ import annotations
 
 import re
 from array import array
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import lru_cache
+from operator import sub
+from os.path import commonprefix
 
 SPACE = "▁"
 find_segments = re.compile(" *[^ ]+| +").findall
@@ -68,6 +70,8 @@ class PieceModel:
         self._apart: dict[tuple[str, str], bool] = {}
         self._encoded: dict[str, bytes] = {}
         self._chars = 0
+        self._steps: dict[str, bytes] = {}
+        self._step_chars = 0
 
     def apart(self, left: str, right: str) -> bool:
         """Whether the merge rules, run over the two pieces' characters, end in these two."""
@@ -97,10 +101,11 @@ class PieceModel:
         return [text[start:end] for start in range(max(0, end - self.longest), end)
                 if start == end - 1 or text[start:end] in self.ids]
 
-    def last_pieces(self, text: str) -> list[str]:
-        """For each prefix of a segment, from one character on, the last piece of its encoding."""
-        last: list[str] = []
-        for end in range(1, len(text) + 1):
+    def last_pieces(self, text: str, known: Sequence[str] = ()) -> list[str]:
+        """For each prefix of a segment, from one character on, the last piece of its encoding. Those of
+        the first prefixes may be known."""
+        last = [*known]
+        for end in range(len(last) + 1, len(text) + 1):
             last.append(next(
                 piece for piece in self.pieces_ending(text, end)
                 if self.apart(last[end - len(piece) - 1] if end > len(piece) else "", piece)))
@@ -114,13 +119,32 @@ class PieceModel:
         known = self.ids.get(piece)
         return [self.byte_ids[b] for b in piece.encode()] if known is None else [known]
 
-    def prefix_counts(self, text: str) -> list[int]:
-        """The number of ids of each prefix of a segment, from one character on."""
-        counts: list[int] = []
-        for end, piece in enumerate(self.last_pieces(text), 1):
-            start = end - len(piece)
-            counts.append((counts[start - 1] if start else 0) + self.size(piece))
-        return counts
+    def prefix_steps(self, segments: list[str]) -> bytes:
+        """By how much each character of the segments changes the number of ids of the text up to
+        there, as signed bytes. A segment's characters follow those of the one before."""
+        try:
+            return b"".join(map(self._steps.__getitem__, segments))
+        except KeyError:
+            self.remember_steps(set(segments))
+            return b"".join(map(self._steps.__getitem__, segments))
+
+    def remember_steps(self, segments: set[str]) -> None:
+        """Count the prefixes of those of the segments that are not remembered. In alphabetical order,
+        each shares its first prefixes with the one before."""
+        missing = segments.difference(self._steps)
+        self._step_chars += sum(map(len, missing))
+        if len(self._steps) + len(missing) > MAX_REMEMBERED or self._step_chars > MAX_REMEMBERED_CHARS:
+            self._steps.clear()
+            missing = segments
+            self._step_chars = sum(map(len, missing))
+        last, counts, before = [], [0], ""
+        for segment in sorted(missing):
+            same = len(commonprefix((before, segment)))
+            last, counts, before = self.last_pieces(segment, last[:same]), counts[:same + 1], segment
+            for end in range(same + 1, len(segment) + 1):
+                piece = last[end - 1]
+                counts.append(counts[end - len(piece)] + self.size(piece))
+            self._steps[segment] = array("b", map(sub, counts[1:], counts)).tobytes()
 
     def remember(self, segments: set[str]) -> None:
         """Have the library encode those of the segments that are not remembered, all at once.

@@ -1,79 +1,82 @@
-"""Exact token counts of every prefix of a text, and what follows from them.
+"""Exact token counts of every prefix of a text, stored once, and what follows from them.
 
-The number of tokens up to the end of a segment is the number up to its start plus its own.
-Kept for all segments, these sums answer how long a text is, how much of it fits a budget and
-how many tokens any prefix takes, without encoding the text again.
+One pass of dynamic programming over a text gives the number of tokens of each of its prefixes. They
+are kept as differences from one character to the next, a byte each. The stored table answers how
+long texts are, how much of them fits any budget and how many tokens any prefix takes, without the
+tokenizer.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_right
 from collections.abc import Iterator
-from itertools import accumulate
 
+import numpy as np
 from pyspark.sql import DataFrame
 
 from wagegrid.llm.piece_model import PieceModel, piece_model, segments_of
+from wagegrid.llm.storage import written
 from wagegrid.llm.text import map_batches
 
 
 class PrefixCounts:
-    """Token counts of all prefixes of one text."""
+    """Token counts of all prefixes of one text, from its stored steps."""
 
-    def __init__(self, model: PieceModel, text: str) -> None:
-        self.model, self.segments = model, segments_of(text)
-        self.counts = [0, *accumulate(len(ids) // 4 for ids in model.encode_segments(self.segments))]
+    def __init__(self, steps: bytes) -> None:
+        # The first step is that of the space which the model puts in front.
+        self.counts = np.frombuffer(steps, np.int8).cumsum(dtype=np.int64)
 
     @property
     def total(self) -> int:
-        return self.counts[-1]
+        return int(self.counts[-1]) if len(self.counts) else 0
 
     def of_prefix(self, n_chars: int) -> int:
         """Tokens of the text's first characters."""
-        if n_chars <= 0:
-            return 0
-        ends = [0, *accumulate(map(len, self.segments))]
-        full = bisect_right(ends, n_chars + 1) - 1  # one more for the space in front
-        part = n_chars + 1 - ends[full]
-        if full == len(self.segments) or not part:
-            return self.counts[full]
-        return self.counts[full] + self.model.prefix_counts(self.segments[full])[part - 1]
+        return int(self.counts[min(n_chars, len(self.counts) - 1)]) if n_chars > 0 and len(self.counts) else 0
 
     def fitting_chars(self, limit: int) -> int:
         """The length of the longest prefix within the limit."""
-        full = bisect_right(self.counts, limit) - 1
-        chars, left = sum(map(len, self.segments[:full])), limit - self.counts[full]
-        if full < len(self.segments) and left > 0:
-            # So many tokens cannot reach further than as many of the longest pieces.
-            counts = self.model.prefix_counts(self.segments[full][:left * self.model.longest])
-            chars += max((i for i, n in enumerate(counts, 1) if n <= left), default=0)
-        return max(0, chars - 1)  # without the space in front
+        fitting = np.flatnonzero(self.counts <= limit)
+        return int(fitting[-1]) if len(fitting) else 0
 
 
-def count_tokens(docs: DataFrame, model_path: str, limit: int) -> DataFrame:
-    """Per document: n_bytes, n_tokens, over_limit (more tokens than the limit) and fit_chars,
-    the length of the longest prefix that takes at most the limit.
+def prefix_steps(model: PieceModel, text: str) -> bytes:
+    return model.prefix_steps(segments_of(text))
+
+
+def count_prefixes(docs: DataFrame, model_path: str) -> DataFrame:
+    """doc_id, n_bytes and steps of each document: a table to store, for ``apply_budget`` and
+    ``PrefixCounts``.
 
-    ``docs`` needs doc_id and text; other columns are not read. A null text counts as empty:
-    no bytes, no tokens. Repeated rows each give a row.
+    ``docs`` needs doc_id and text; other columns are not read. A null text counts as empty: no bytes,
+    no steps. Repeated rows each give a row.
     """
 
     def count(batches: Iterator[dict[str, list]]) -> Iterator[dict[str, list]]:
         model = piece_model(model_path)
         for batch in batches:
-            model.remember({s for text in batch["text"] for s in segments_of(text or "")})
-            out: dict[str, list] = {k: [] for k in
-                                    ("doc_id", "n_bytes", "n_tokens", "over_limit", "fit_chars")}
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                text = text or ""
-                counts = PrefixCounts(model, text)
-                over = counts.total > limit
-                row = (doc_id, len(text.encode()), counts.total, over,
-                       counts.fitting_chars(limit) if over else len(text))
-                for values, value in zip(out.values(), row):
-                    values.append(value)
-            yield out
-
-    return map_batches(
-        docs.select("doc_id", "text"), count,
-        "doc_id long, n_bytes long, n_tokens long, over_limit boolean, fit_chars long")
+            texts = [text or "" for text in batch["text"]]
+            model.remember_steps({s for text in texts for s in segments_of(text)})
+            yield {"doc_id": batch["doc_id"], "n_bytes": [len(text.encode()) for text in texts],
+                   "steps": [prefix_steps(model, text) for text in texts]}
+
+    return map_batches(docs.select("doc_id", "text"), count, "doc_id long, n_bytes long, steps binary")
+
+
+def apply_budget(prefixes: DataFrame, limit: int) -> DataFrame:
+    """doc_id, n_bytes, n_tokens, over_limit (more tokens than the limit) and fit_chars, the length of the
+    longest prefix that takes at most the limit, from a stored table of ``count_prefixes``."""
+
+    def fit(batches: Iterator[dict[str, list]]) -> Iterator[dict[str, list]]:
+        for batch in batches:
+            counts = [PrefixCounts(steps) for steps in batch["steps"]]
+            totals = [its.total for its in counts]
+            yield {"doc_id": batch["doc_id"], "n_bytes": batch["n_bytes"], "n_tokens": totals,
+                   "over_limit": [total > limit for total in totals],
+                   "fit_chars": [its.fitting_chars(limit) for its in counts]}
+
+    return map_batches(prefixes, fit, "doc_id long, n_bytes long, n_tokens long, over_limit boolean, fit_chars long")
+
+
+def count_tokens(docs: DataFrame, model_path: str, limit: int) -> DataFrame:
+    """``apply_budget`` on the documents' prefix counts, which are stored on the way."""
+    return apply_budget(written(count_prefixes(docs, model_path), "prefix-counts"), limit)
