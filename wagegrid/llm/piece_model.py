@@ -67,6 +67,8 @@ class PieceModel:
             elif p.type == kinds.NORMAL:
                 self.bytes_of[i] = p.piece.replace(SPACE, " ").encode()
         self.longest = max(map(len, self.ids))
+        # Every ending of a piece, and whether it is a piece itself.
+        self._endings = {piece[i:]: piece[i:] in self.ids for piece in self.ids for i in range(len(piece))}
         self._apart: dict[tuple[str, str], bool] = {}
         self._encoded: dict[str, bytes] = {}
         self._chars = 0
@@ -98,17 +100,28 @@ class PieceModel:
 
     def pieces_ending(self, text: str, end: int) -> list[str]:
         """Pieces of the vocabulary, and any single character, that end there; longest first."""
-        return [text[start:end] for start in range(max(0, end - self.longest), end)
-                if start == end - 1 or text[start:end] in self.ids]
+        found = [text[end - 1:end]]
+        for start in range(end - 2, -1, -1):
+            piece = text[start:end]
+            whole = self._endings.get(piece)
+            if whole is None:
+                break
+            if whole:
+                found.append(piece)
+        found.reverse()
+        return found
 
     def last_pieces(self, text: str, known: Sequence[str] = ()) -> list[str]:
         """For each prefix of a segment, from one character on, the last piece of its encoding. Those of
         the first prefixes may be known."""
-        last = [*known]
+        last, apart = [*known], self._apart
         for end in range(len(last) + 1, len(text) + 1):
-            last.append(next(
-                piece for piece in self.pieces_ending(text, end)
-                if self.apart(last[end - len(piece) - 1] if end > len(piece) else "", piece)))
+            for piece in self.pieces_ending(text, end):
+                left = last[end - len(piece) - 1] if end > len(piece) else ""
+                fits = apart.get((left, piece))
+                if self.apart(left, piece) if fits is None else fits:
+                    last.append(piece)
+                    break
         return last
 
     def size(self, piece: str) -> int:
