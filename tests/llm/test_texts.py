@@ -131,6 +131,12 @@ def test_near_duplicates(spark):
     assert groups.tolist() == [found[i]["component_id"] for i in ids]
 
 
+def test_filed_fingerprints_are_not_sent_to_all_tasks(spark, capsys):
+    simhash.close_pairs(spark.range(100).withColumnRenamed("id", "fingerprint")).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_fingerprint_bits():
     import xxhash
 

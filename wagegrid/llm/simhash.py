@@ -72,8 +72,10 @@ def close_pairs(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     flip_a, flip_b = f"(({own}) ^ (a.slot DIV 2))", f"(({other}) ^ (b.slot DIV 2))"
     once = (f"CASE WHEN bit_count({flip_a} ^ {flip_b}) < 2 THEN {flip_a} = 0 "
             f"ELSE {flip_a} > 0 AND {flip_a} < {flip_b} END")
+    # Each fingerprint is filed 66 times, which size estimates miss: without the hint, Spark may take this
+    # table for a small one and gather it to send it to all tasks.
     return (
-        a.join(b, F.expr(f"a.slot = b.slot AND a.f < b.f AND bit_count(a.f ^ b.f) <= {max_bits} AND {once}"))
+        a.join(b.hint("merge"), F.expr(f"a.slot = b.slot AND a.f < b.f AND bit_count(a.f ^ b.f) <= {max_bits} AND {once}"))
         .select(F.col("a.f").alias("a"), F.col("b.f").alias("b")).distinct())
 
 
