@@ -165,6 +165,12 @@ def test_repeats(spark):
         assert (row["n_words"], row["n_removed"]) == (len(w), len(taken))
 
 
+def test_few_shared_anchors_take_little_room(spark, odd):
+    slices = repeats.shared_slots(odd)
+    assert sum(map(len, slices)) < 1 << 20
+    assert 0 < np.bitwise_count(repeats.unpacked(slices)).sum() < 100
+
+
 def test_passages_carry_the_words_of_their_source(spark, odd):
     """A passage found by hashes alone is taken out only if these digests are those of its own words."""
     claimed = spark.createDataFrame(

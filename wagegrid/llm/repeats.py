@@ -13,6 +13,7 @@ before they are taken out.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -71,8 +72,9 @@ def _seen_twice(slots: np.ndarray) -> np.ndarray:
     return np.concatenate([values, values[counts > 1]])
 
 
-def shared_slots(docs: DataFrame) -> np.ndarray:
-    """A bitmap of the slots whose anchors lie in more than one document."""
+def shared_slots(docs: DataFrame) -> list[bytes]:
+    """A bitmap of the slots whose anchors lie in more than one document, in compressed slices: few
+    slots take little room on their way to the tasks."""
 
     def collect(batches: Iterator[dict[str, list]]) -> Iterator[dict[str, list]]:
         held = np.zeros(0, np.uint32)
@@ -93,14 +95,23 @@ def shared_slots(docs: DataFrame) -> np.ndarray:
         values, counts = np.unique(held, return_counts=True)
         bits = np.zeros(size, bool)
         bits[values[counts > 1] % size] = True
-        return pd.DataFrame({"slice": rows["slice"][:1], "slots": [np.packbits(bits).tobytes()]})
+        return pd.DataFrame({"slice": rows["slice"][:1], "slots": [zlib.compress(np.packbits(bits).tobytes(), 1)]})
 
     schema = "slice int, slots binary"
     found = map_batches(docs.select("text"), collect, schema).groupBy("slice").applyInPandas(merge, schema)
-    bitmap = np.zeros((SLICES, size // 8), np.uint8)
+    bitmap = [zlib.compress(bytes(size // 8), 1)] * SLICES
     for row in found.toLocalIterator():
-        bitmap[row["slice"]] = np.frombuffer(row["slots"], np.uint8)
-    return bitmap.reshape(-1)
+        bitmap[row["slice"]] = bytes(row["slots"])
+    return bitmap
+
+
+def unpacked(slices: list[bytes]) -> np.ndarray:
+    """The whole bitmap, eight slots to a byte."""
+    size = (1 << SLOT_BITS) // SLICES // 8
+    bitmap = np.empty(size * len(slices), np.uint8)
+    for i, data in enumerate(slices):
+        bitmap[i * size:(i + 1) * size] = np.frombuffer(zlib.decompress(data), np.uint8)
+    return bitmap
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -111,7 +122,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(shared_slots(docs))
 
     def sift(batches: Iterator[dict[str, list]]) -> Iterator[dict[str, list]]:
-        bitmap = shared.value
+        bitmap = unpacked(shared.value)
         for batch in batches:
             out: dict[str, list] = {"doc_id": [], "digest": [], "starts": [], "edges": []}
             for doc_id, digest, text in zip(batch["doc_id"], batch["digest"], batch["text"]):
