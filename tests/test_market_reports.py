@@ -95,6 +95,18 @@ def test_skills_in_odd_texts(spark):
     assert skills.skill_demand(table.limit(0)).count() == 0
 
 
+def test_only_skills_leave_the_texts(spark, monkeypatch):
+    names = spark.createDataFrame([("sql",), ("data entry",), ("entry level work",)], "skill string")
+    texts = spark.createDataFrame([("mysql data entry level \n work sql sql data",), ("",)], "text string")
+    found = texts.select(skills.mentioned_skills(texts["text"], names)).collect()
+    assert sorted(sorted(r[0]) for r in found) == [[], ["data entry", "sql"]]
+    # Several passes over the texts count the same as one.
+    rows = [("SQL data", "Data entry", "sql, data entry,Excel", 5.0), ("Excel", "no data", None, 7.0), (None, None, "sql", None)]
+    table = spark.createDataFrame(rows, "title string, description string, skills_desc string, normalized_salary double")
+    monkeypatch.setattr(skills, "SKILLS_AT_ONCE", 1)
+    assert_same_rows(skills.skill_demand(table).collect(), [*skill_demand(rows)])
+
+
 @pytest.mark.parametrize("dataset", ["sf0.1", "odd"])
 def test_rolling_week_profile(spark, dataset):
     rows = duck_for(dataset).execute("""
