@@ -77,6 +77,18 @@ def test_direct_codes_give_any_value():
     assert codes.all().tolist() == [codes[i] for i in range(len(codes))] == values.tolist()
 
 
+def test_encoding_leaves_no_segments_behind(spark, odd):
+    """Python processes go on to other work, which needs the memory."""
+    piece_codec.encode_documents(odd, PIECES).count()
+    piece_codec.encode_documents(odd, PIECES).select(F.sum("n_tokens")).collect()
+
+    def held(batches):
+        for batch in batches:
+            yield batch.assign(id=len(piece_model.piece_model(PIECES)._encoded))
+
+    assert {r["id"] for r in spark.range(0, 16, 1, 16).mapInPandas(held, "id long").collect()} == {0}
+
+
 def test_token_counts(odd):
     model = piece_model.PieceModel(PIECES)
     for row in token_counts.count_tokens(odd, PIECES, 20).collect():

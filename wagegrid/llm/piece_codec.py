@@ -134,6 +134,7 @@ def encode_documents(docs: DataFrame, model_path: str, chunk_chars: int = 100_00
             ids = [model.encode(text) for text in batch["text"]]
             yield {"doc_id": batch["doc_id"], "n_tokens": [*map(len, ids)], "ids": _lists(ids),
                    "lossless": [model.decode(i) == t for i, t in zip(ids, batch["text"])]}
+        model.forget()
 
     schema = "doc_id long, n_tokens long, ids array<int>, lossless boolean"
     long_texts = _encode_long(docs.filter(~short), model_path, chunk_chars)

@@ -174,6 +174,11 @@ class PieceModel:
         self._encoded.update(zip(missing, (array("i", i).tobytes() for i in ids)))
         self._encoded[" "] = array("i", [self.ids[" "]]).tobytes()
 
+    def forget(self) -> None:
+        """Drop the remembered segments, for a process that goes on to other work."""
+        self._encoded = {}
+        self._chars = 0
+
     def encode_segments(self, segments: list[str]) -> list[bytes]:
         """The ids of each segment, as the bytes of an array of 4-byte integers."""
         try:

@@ -131,7 +131,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
                 starts = np.flatnonzero(known)
                 if len(starts):
                     for values, value in zip(out.values(), (
-                            doc_id, digest, starts.tolist(), windows[starts].view(np.int64).tolist())):
+                            doc_id, digest, starts.astype(np.int32), windows[starts].view(np.int64))):
                         values.append(value)
             yield out
 
