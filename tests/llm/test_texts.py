@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tests.conftest import data_dir
 from wagegrid.llm import (
-    class_model, mixing, piece_codec, piece_model, quality, repeats, simhash, storage, token_counts, token_files,
+    class_model, mixing, piece_codec, piece_model, quality, repeats, simhash, storage, text, token_counts, token_files,
 )
 
 BYTE_PAIRS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -177,6 +177,18 @@ def test_repeats(spark):
         assert (row["n_words"], row["n_removed"]) == (len(w), len(taken))
 
 
+def test_repeated_runs_stay_whole(spark, monkeypatch):
+    """A run of windows finds its source as one row, also if the rows of its anchor come in many batches."""
+    monkeypatch.setattr(repeats, "bound_batches", lambda spark, rows: text.bound_batches(spark, 1))
+    edges = np.arange(5, dtype=np.int64)
+    runs = [(doc_id, 0, 7, 10 * doc_id, edges[doc_id == 4:].tobytes()) for doc_id in (3, 1, 4, 2)]
+    found = repeats.with_sources(spark.createDataFrame(
+        runs, "doc_id long, digest long, anchor long, start int, edges binary")).collect()
+    assert {(r["doc_id"], r["start"], r["end"], r["source"], r["shift"]) for r in found} == {
+        (2, 20, 25, 1, -10), (3, 30, 35, 1, -20), (4, 40, 44, 1, -29)}
+    assert len(found) == 3
+
+
 def test_few_shared_anchors_take_little_room(spark, odd):
     slices = repeats.shared_slots(odd)
     assert sum(map(len, slices)) < 1 << 20

@@ -4,9 +4,10 @@ Windows of 13 words are the edges of a de Bruijn graph: each leads from its firs
 to its last twelve. A passage that documents share is a path of repeated edges. Most edges occur
 once, so they are sifted first: of the short word runs inside a window, the one with the smallest
 hash is its anchor, equal windows have equal anchors, and neighbouring windows mostly share one.
-Only windows whose anchor occurs in several documents can be repeated. These go into a join that
-finds each edge's source: the smallest doc_id it starts in, and where. Edges that follow each other
-in a document and in its source form a path without branches and are compacted to one passage.
+Only windows whose anchor occurs in several documents can be repeated. These are sent to their anchor's
+task, neighbours with the same anchor as one row. There each edge finds its source: the smallest doc_id
+it starts in, and where. Edges that follow each other in a document and in its source form a path
+without branches and are compacted to one passage.
 Edges are told apart by hashes, so the words of each passage are compared with those at its source
 before they are taken out.
 """
@@ -18,13 +19,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from wagegrid.llm.quality import once
 from wagegrid.llm.storage import remove_written, small_enough, written
-from wagegrid.llm.text import find_words, map_batches, words_of
+from wagegrid.llm.text import bound_batches, find_words, map_batches, words_of
 
 WINDOW_WORDS = 13
 ANCHOR_WORDS = 5
@@ -49,7 +52,7 @@ def _runs(hashes: np.ndarray, length: int) -> np.ndarray:
 
 
 def windows_of(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of each window of a text, and the slot of its anchor."""
+    """The hash of each window of a text, and that of its anchor."""
     from xxhash import xxh64_intdigest
 
     words = find_words(text or "")
@@ -62,8 +65,12 @@ def windows_of(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     least = anchors[:n].copy()
     for i in range(1, WINDOW_WORDS - ANCHOR_WORDS + 1):
         np.minimum(least, anchors[i:i + n], out=least)
-    # Small hashes win, so the slot comes from the lower bits.
-    return windows, least & np.uint64((1 << SLOT_BITS) - 1)
+    return windows, least
+
+
+def slots_of(anchors: np.ndarray) -> np.ndarray:
+    """The slot of each anchor. Small hashes win, so it comes from the lower bits."""
+    return anchors & np.uint64((1 << SLOT_BITS) - 1)
 
 
 def _seen_twice(slots: np.ndarray) -> np.ndarray:
@@ -79,7 +86,7 @@ def shared_slots(docs: DataFrame) -> list[bytes]:
     def collect(batches: Iterator[dict[str, list]]) -> Iterator[dict[str, list]]:
         held = np.zeros(0, np.uint32)
         for batch in batches:
-            new = [np.unique(windows_of(text)[1]).astype(np.uint32) for text in batch["text"]]
+            new = [np.unique(slots_of(windows_of(text)[1])).astype(np.uint32) for text in batch["text"]]
             held = _seen_twice(np.concatenate([held, *new]))
         held.sort()
         cuts = np.searchsorted(held, np.arange(1, SLICES) << (SLOT_BITS - SLICES.bit_length() + 1))
@@ -121,50 +128,111 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     docs = docs.filter("doc_id IS NOT NULL").select("doc_id", F.xxhash64("text").alias("digest"), "text")
     shared = docs.sparkSession.sparkContext.broadcast(shared_slots(docs))
 
-    def sift(batches: Iterator[dict[str, list]]) -> Iterator[dict[str, list]]:
+    def sift(batches: Iterator[dict[str, list]]) -> Iterator[dict[str, list | pa.Array]]:
         bitmap = unpacked(shared.value)
         for batch in batches:
-            out: dict[str, list] = {"doc_id": [], "digest": [], "starts": [], "edges": []}
-            for doc_id, digest, text in zip(batch["doc_id"], batch["digest"], batch["text"]):
-                windows, slots = windows_of(text)
-                known = bitmap[slots >> np.uint64(3)] >> (7 - (slots & np.uint64(7))).astype(np.uint8) & 1
-                starts = np.flatnonzero(known)
-                if len(starts):
-                    for values, value in zip(out.values(), (
-                            doc_id, digest, starts.astype(np.int32), windows[starts].view(np.int64))):
+            texts, edges, starts, anchors = [], [], [], []
+            for i, text in enumerate(batch["text"]):
+                windows, its_anchors = windows_of(text)
+                slots = slots_of(its_anchors)
+                known = np.flatnonzero(bitmap[slots >> np.uint64(3)] >> (7 - (slots & np.uint64(7))).astype(np.uint8) & 1)
+                if len(known):
+                    for values, value in zip((texts, edges, starts, anchors), (
+                            np.full(len(known), i), windows[known], known, its_anchors[known])):
                         values.append(value)
-            yield out
+            if texts:
+                yield packed(batch, *map(np.concatenate, (texts, edges, starts, anchors)))
+
+    def packed(batch: dict[str, list], text: np.ndarray, edges: np.ndarray, start: np.ndarray,
+               anchors: np.ndarray) -> dict[str, pa.Array]:
+        """A row for each run of windows with the same anchor. A text's first row counts all its windows."""
+        first = _starts(text, anchors, start - np.arange(len(start)))
+        its = text[first]
+        new = _starts(its)
+        n = np.zeros(len(first), np.int32)
+        n[new] = np.diff(np.append(first[new], len(text)))
+        counted = np.zeros(len(first), bool)
+        counted[new] = True
+        ends = (8 * np.append(first, len(text))).astype(np.int32)
+        return {
+            "doc_id": pa.array(batch["doc_id"], pa.int64()).take(pa.array(its)),
+            "digest": pa.array(batch["digest"], pa.int64()).take(pa.array(its)),
+            "n": pa.array(n, mask=~counted), "anchor": pa.array(anchors[first].view(np.int64)),
+            "start": pa.array(start[first].astype(np.int32)),
+            "edges": pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(ends), pa.py_buffer(edges)])}
 
     sifted = written(map_batches(
-        docs, sift, "doc_id long, digest long, starts array<int>, edges array<long>"), "edges")
+        docs, sift, "doc_id long, digest long, n int, anchor long, start int, edges binary"), "edges")
     shared.destroy()
     # A copy of an earlier text is one passage, and no window has its source there.
-    text = ["digest", F.size("starts").alias("n")]
-    first = sifted.groupBy(*text).agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("last")).filter(
+    texts, text = sifted.filter("n IS NOT NULL"), ["digest", "n"]
+    first = texts.groupBy(*text).agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("last")).filter(
         "source < last").drop("last")
     copies = written(
-        sifted.select("doc_id", *text).join(first, ["digest", "n"]).filter("doc_id > source").distinct(), "copies")
+        texts.select("doc_id", *text).join(first, text).filter("doc_id > source").distinct(), "copies")
     whole = copies.select("doc_id", "digest", F.lit(0).alias("start"), (F.col("n") + WINDOW_WORDS - 1).alias("length"),
                           "source", F.lit(0).alias("source_start"))
 
-    edges = sifted.join(small_enough(copies.select("doc_id", "digest")), ["doc_id", "digest"], "left_anti").select(
-        "doc_id", "digest", F.inline(F.arrays_zip("starts", "edges")).alias("start", "edge"))
-    sources = edges.groupBy("edge").agg(
-        F.min("doc_id").alias("source"), F.min_by("start", "doc_id").alias("source_start"),
-        F.max("doc_id").alias("last")).filter("source < last").drop("last")
-    moved = edges.join(sources, "edge").filter("source < doc_id").select(
-        "doc_id", "digest", "source", (F.col("source_start") - F.col("start")).alias("shift"), "start")
-    # Along a path, starts and their ranks grow together.
-    pair = ["doc_id", "digest", "source", "shift"]
-    path = F.col("start") - F.dense_rank().over(W.partitionBy(*pair).orderBy("start"))
-    parts = moved.withColumn("path", path).groupBy(*pair, "path").agg(
-        F.min("start").alias("start"), (F.max("start") - F.min("start") + WINDOW_WORDS).alias("length"))
+    runs = sifted.drop("n").join(small_enough(copies.select("doc_id", "digest")), ["doc_id", "digest"], "left_anti")
+    # Pieces of a passage follow each other here and at their source.
+    path = W.partitionBy("doc_id", "digest", "source", "shift").orderBy("start")
+    before = F.max("end").over(path.rowsBetween(W.unboundedPreceding, -1))
+    parts = with_sources(runs).withColumn("new", F.coalesce(F.col("start") > before, F.lit(True)).cast("int")).withColumn(
+        "path", F.sum("new").over(path.rowsBetween(W.unboundedPreceding, 0))).groupBy(
+        "doc_id", "digest", "source", "shift", "path").agg(
+        F.min("start").alias("start"), (F.max("end") - F.min("start") + WINDOW_WORDS - 1).alias("length"))
     found = written(whole.unionByName(parts.select(
         "doc_id", "digest", "start", "length", "source", (F.col("start") + F.col("shift")).alias("source_start"))), "passages")
     remove_written(sifted)
     return found
 
 
+def _starts(*columns: np.ndarray) -> np.ndarray:
+    """Where a row differs from the one before it."""
+    new = np.ones(len(columns[0]), bool)
+    new[1:] = np.any([c[1:] != c[:-1] for c in columns], axis=0)
+    return np.flatnonzero(new)
+
+
+def with_sources(runs: DataFrame) -> DataFrame:
+    """doc_id, digest, start, end, source and shift: stretches of windows that start in a document with
+    a smaller doc_id too, the smallest of these, and how much further on they start there.
+
+    Equal windows have equal anchors, so all windows of an anchor meet in one task, by doc_id. A task
+    remembers only the different windows of the anchor at hand.
+    """
+
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [np.zeros(0, np.int64)] * 4
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            doc_id, digest, anchor, start = (batch.column(c).to_numpy() for c in ("doc_id", "digest", "anchor", "start"))
+            edges = batch.column("edges")
+            sizes = pc.binary_length(edges).to_numpy() // 8
+            run = np.repeat(np.arange(len(sizes)), sizes)
+            place = start[run] + np.arange(len(run)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            rows = (np.frombuffer(b"".join(edges.to_pylist()), np.int64), doc_id[run], place, anchor[run])
+            edge, owner, at, anchors = (np.concatenate(pair) for pair in zip(held, rows))
+            # Rows come in order, so the first of equal windows has the smallest doc_id.
+            _, first, same = np.unique(edge, return_index=True, return_inverse=True)
+            source = first[same[len(held[0]):]]
+            kept = first[anchors[first] == anchor[-1]]
+            moved = np.flatnonzero(owner[source] < rows[1])
+            run, place, source, shift = run[moved], place[moved], owner[source[moved]], (at[source] - place)[moved]
+            new = _starts(run, source, shift, place - np.arange(len(place))) if len(moved) else moved
+            last = np.append(new[1:], len(moved))[:len(new)] - 1
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(x) for x in (doc_id[run[new]], digest[run[new]], place[new].astype(np.int32),
+                                       (place[last] + 1).astype(np.int32), source[new], shift[new].astype(np.int32))],
+                ["doc_id", "digest", "start", "end", "source", "shift"])
+            held = [x[kept] for x in (edge, owner, at, anchors)]
+
+    bound_batches(runs.sparkSession, 20_000)
+    return runs.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "start").mapInArrow(
+        match, "doc_id long, digest long, start int, end int, source long, shift int")
+
+
 def _digest(words: Column, start: Column, length: Column) -> Column:
     return F.sha2(F.array_join(F.slice(words, start + 1, length), " "), 256)
 
